@@ -192,3 +192,51 @@ def dangerous_site_hourly_series(incidents: DataFrame, more_than: int = DANGER_I
         F.count(F.lit(1)).alias("incidents"), hour_slots().alias("series")
     )
     return agg.where(F.col("incidents") > more_than).select(*SITE_KEY, "series")
+
+
+def merge_site_report(report: DataFrame, new_incidents: DataFrame) -> DataFrame:
+    """Fold a batch of new incidents into a site report.
+
+    Per key (``street1`` null read as ``''`` on both sides): casualties and
+    incidents add up, mean positions are re-weighted by incident counts, and
+    the ratio is recomputed.  Sites without new rows keep their values as they
+    were.  The batch is aggregated per site before the full outer join, so the
+    join is between two per-site tables.
+    """
+    old = (
+        report.withColumn("street1", text.site_street1(F.col("street1")))
+        .dropDuplicates(SITE_KEY)
+        .select(
+            *SITE_KEY,
+            F.col("casualties").alias("o_cas"),
+            F.col("incidents").alias("o_inc"),
+            F.col("latitude").alias("o_lat"),
+            F.col("longitude").alias("o_lon"),
+            F.col("casualties_per_incident").alias("o_ratio"),
+        )
+    )
+    new = keyed(new_incidents).groupBy(*SITE_KEY).agg(
+        F.sum("total").cast("long").alias("n_cas"),
+        F.count(F.lit(1)).alias("n_inc"),
+        F.sum("latitude").alias("n_lat"),
+        F.sum("longitude").alias("n_lon"),
+    )
+    merged = old.join(new, SITE_KEY, "full")
+    unchanged = F.col("n_inc").isNull()
+    incidents = F.coalesce(F.col("o_inc"), F.lit(0)) + F.coalesce(F.col("n_inc"), F.lit(0))
+    casualties = F.coalesce(F.col("o_cas"), F.lit(0)) + F.coalesce(F.col("n_cas"), F.lit(0))
+
+    def position(old_mean: str, new_sum: str) -> F.Column:
+        weighted = F.coalesce(F.col(old_mean) * F.col("o_inc"), F.lit(0.0)) + F.col(new_sum)
+        return F.when(unchanged, F.col(old_mean)).otherwise(weighted / incidents)
+
+    return merged.select(
+        *SITE_KEY,
+        casualties.cast("long").alias("casualties"),
+        incidents.cast("long").alias("incidents"),
+        position("o_lat", "n_lat").alias("latitude"),
+        position("o_lon", "n_lon").alias("longitude"),
+        F.when(unchanged, F.col("o_ratio"))
+        .otherwise(measures.casualty_ratio(casualties, incidents))
+        .alias("casualties_per_incident"),
+    )
