@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions import geo, text
+from crashlens.functions import geo, text, times
 
 ALERT_SQ_DISTANCE = 5e-7
 WARN_INCIDENTS = 50
@@ -229,9 +229,7 @@ def device_danger_exposure(alerts: DataFrame) -> DataFrame:
 def danger_windows(alerts: DataFrame) -> DataFrame:
     """Per device and clock hour, the DANGER and WARN alerts it raised."""
     flagged = alerts.where(F.col("level").isin("DANGER", "WARN"))
-    return flagged.groupBy(
-        "device_id", F.date_trunc("hour", F.col("observed_at")).alias("window_start")
-    ).agg(
+    return flagged.groupBy("device_id", times.hour_start(F.col("observed_at")).alias("window_start")).agg(
         F.count_if(F.col("level") == "DANGER").alias("danger"),
         F.count_if(F.col("level") == "WARN").alias("warn"),
     )

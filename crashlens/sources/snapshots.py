@@ -23,6 +23,11 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     fs, root, jvm = _fs_and_path(spark, table_dir)
     if not fs.exists(root):
