@@ -40,7 +40,7 @@ def kmeans_positions(incidents: DataFrame, k: int = 20, max_rounds: int = 100) -
     latitude, longitude, incidents, casualties`` per cluster.
     """
     spark = incidents.sparkSession
-    seeds = site_ops.top_sites(site_ops.by_site(incidents), site_ops.BY_INCIDENTS, k).collect()
+    seeds = site_ops.top_sites(site_ops.by_site(incidents), site_ops.by_incidents(), k).collect()
     centres = [(i + 1, float(r["latitude"]), float(r["longitude"])) for i, r in enumerate(seeds)]
     points = incidents.select("latitude", "longitude", "total").persist(StorageLevel.MEMORY_AND_DISK)
     previous: list[tuple[int, float, float]] | None = None

@@ -33,17 +33,29 @@ def grouped_measures(df: DataFrame, keys: Sequence[str | Column], value: Column
 
 
 # Sort orders of the standard reports.
-BY_BOROUGH_ORDER = [F.desc("casualties_per_incident"), F.asc("borough")]
-VULNERABLE_SHARE_ORDER = [F.desc_nulls_last("vulnerable_share"), F.asc("borough")]
-BY_FACTOR_ORDER = [F.desc("casualties"), F.asc("factor")]
-BY_HOUR_ORDER = [F.asc("hour")]
-BY_HOUR_AND_FACTOR_ORDER = [F.asc("hour"), F.desc("casualties"), F.asc("factor")]
-BOROUGH_HOUR_ORDER = [F.asc("borough"), F.asc("hour")]
+def by_borough_order() -> list[Column]:
+    return [F.desc("casualties_per_incident"), F.asc("borough")]
+
+def vulnerable_share_order() -> list[Column]:
+    return [F.desc_nulls_last("vulnerable_share"), F.asc("borough")]
+
+def by_factor_order() -> list[Column]:
+    return [F.desc("casualties"), F.asc("factor")]
+
+def by_hour_order() -> list[Column]:
+    return [F.asc("hour")]
+
+def by_hour_and_factor_order() -> list[Column]:
+    return [F.asc("hour"), F.desc("casualties"), F.asc("factor")]
+
+def borough_hour_order() -> list[Column]:
+    return [F.asc("borough"), F.asc("hour")]
+
 
 
 def by_borough(incidents: DataFrame) -> DataFrame:
     """Casualties, incidents and casualties per incident per borough (exact text)."""
-    return grouped_measures(incidents, ["borough"]).orderBy(*BY_BOROUGH_ORDER)
+    return grouped_measures(incidents, ["borough"]).orderBy(*by_borough_order())
 
 
 def vulnerable_share_by_borough(incidents: DataFrame) -> DataFrame:
@@ -56,11 +68,11 @@ def vulnerable_share_by_borough(incidents: DataFrame) -> DataFrame:
     )
     return agg.withColumn(
         "vulnerable_share", measures.casualty_ratio(F.col("vulnerable_casualties"), F.col("casualties"))
-    ).orderBy(*VULNERABLE_SHARE_ORDER)
+    ).orderBy(*vulnerable_share_order())
 
 
 def by_factor(incidents: DataFrame) -> DataFrame:
-    return grouped_measures(incidents, ["factor"]).orderBy(*BY_FACTOR_ORDER)
+    return grouped_measures(incidents, ["factor"]).orderBy(*by_factor_order())
 
 
 def vulnerable_incidents(incidents: DataFrame) -> DataFrame:
@@ -71,15 +83,15 @@ def vulnerable_incidents(incidents: DataFrame) -> DataFrame:
 def vulnerable_by_factor(incidents: DataFrame) -> DataFrame:
     """Pedestrian plus cyclist casualties by factor, over incidents that hurt one of them."""
     value = measures.vulnerable_casualties(F.col("pedestrians"), F.col("cyclists"))
-    return grouped_measures(vulnerable_incidents(incidents), ["factor"], value).orderBy(*BY_FACTOR_ORDER)
+    return grouped_measures(vulnerable_incidents(incidents), ["factor"], value).orderBy(*by_factor_order())
 
 
 def by_hour(incidents: DataFrame) -> DataFrame:
-    return grouped_measures(incidents, ["hour"]).orderBy(*BY_HOUR_ORDER)
+    return grouped_measures(incidents, ["hour"]).orderBy(*by_hour_order())
 
 
 def by_hour_and_factor(incidents: DataFrame) -> DataFrame:
-    return grouped_measures(incidents, ["hour", "factor"]).orderBy(*BY_HOUR_AND_FACTOR_ORDER)
+    return grouped_measures(incidents, ["hour", "factor"]).orderBy(*by_hour_and_factor_order())
 
 
 def factor_by_hour(hour_and_factor: DataFrame, factor: str) -> DataFrame:
@@ -100,7 +112,7 @@ def alcohol_by_hour(incidents: DataFrame) -> DataFrame:
 
 
 def borough_hour_severity(incidents: DataFrame) -> DataFrame:
-    return grouped_measures(incidents, ["borough", "hour"]).orderBy(*BOROUGH_HOUR_ORDER)
+    return grouped_measures(incidents, ["borough", "hour"]).orderBy(*borough_hour_order())
 
 
 def factor_share_by_borough(incidents: DataFrame) -> DataFrame:

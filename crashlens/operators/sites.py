@@ -14,8 +14,12 @@ from crashlens.functions import measures, text
 from crashlens.operators.reports import grouped_measures
 
 SITE_KEY = ["street0", "street1"]
-BY_SEVERITY = [F.desc("casualties_per_incident"), F.asc("street0"), F.asc("street1")]
-BY_INCIDENTS = [F.desc("incidents"), F.asc("street0"), F.asc("street1")]
+def by_severity() -> list[Column]:
+    return [F.desc("casualties_per_incident"), F.asc("street0"), F.asc("street1")]
+
+def by_incidents() -> list[Column]:
+    return [F.desc("incidents"), F.asc("street0"), F.asc("street1")]
+
 DANGER_INCIDENTS = 100
 
 
@@ -39,17 +43,17 @@ def _site_aggregate(incidents: DataFrame) -> DataFrame:
 def by_site(incidents: DataFrame) -> DataFrame:
     """Per site: casualties, incidents, mean position, casualties per incident;
     most severe first."""
-    return _site_aggregate(incidents).orderBy(*BY_SEVERITY)
+    return _site_aggregate(incidents).orderBy(*by_severity())
 
 
 def busiest_sites(sites: DataFrame) -> DataFrame:
     """All sites, most incidents first."""
-    return sites.orderBy(*BY_INCIDENTS)
+    return sites.orderBy(*by_incidents())
 
 
 def dangerous_sites(sites: DataFrame, more_than: int = DANGER_INCIDENTS) -> DataFrame:
     """Sites with strictly more than ``more_than`` incidents, most severe first."""
-    return sites.where(F.col("incidents") > more_than).orderBy(*BY_SEVERITY)
+    return sites.where(F.col("incidents") > more_than).orderBy(*by_severity())
 
 
 def top_sites(ranked: DataFrame, order: list[Column], n: int = 10) -> DataFrame:
@@ -63,8 +67,8 @@ def leading_sites(sites: DataFrame, more_than: int = DANGER_INCIDENTS) -> DataFr
 
     Both are top-1 selections over the same aggregate; at most two rows.
     """
-    busiest = top_sites(sites, BY_INCIDENTS, 1).select(F.lit("busiest").alias("ranking"), *sites.columns)
-    dangerous = top_sites(sites.where(F.col("incidents") > more_than), BY_SEVERITY, 1).select(
+    busiest = top_sites(sites, by_incidents(), 1).select(F.lit("busiest").alias("ranking"), *sites.columns)
+    dangerous = top_sites(sites.where(F.col("incidents") > more_than), by_severity(), 1).select(
         F.lit("dangerous").alias("ranking"), *sites.columns
     )
     return busiest.unionByName(dangerous)

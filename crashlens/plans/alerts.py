@@ -171,7 +171,7 @@ def site_report_from_raw(spark: SparkSession, tables_dir: str, report_dir: str |
     """
     incidents = cleaning.clean_collisions(read_table(spark, tables_dir, "collisions"), keep=())
     target = report_dir or new_work_dir(spark, "site_report")
-    files.write_report(sites.by_site(incidents), target, sites.BY_SEVERITY, single_file=False)
+    files.write_report(sites.by_site(incidents), target, sites.by_severity(), single_file=False)
     return read_site_report_csv(spark, target)
 
 

@@ -6,6 +6,7 @@ Both take input and output paths, so they run the same from the command line
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -73,19 +74,19 @@ def collision_etl(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return result.incidents
 
 
-# name, casualty column, sort order of each standard report.
-REPORT_ORDERS: dict[str, tuple[str, list[Column]]] = {
-    "by_borough": ("casualties", reports.BY_BOROUGH_ORDER),
-    "vulnerable_share_by_borough": ("vulnerable_casualties", reports.VULNERABLE_SHARE_ORDER),
-    "by_factor": ("casualties", reports.BY_FACTOR_ORDER),
-    "vulnerable_by_factor": ("casualties", reports.BY_FACTOR_ORDER),
-    "by_hour": ("casualties", reports.BY_HOUR_ORDER),
-    "by_hour_and_factor": ("casualties", reports.BY_HOUR_AND_FACTOR_ORDER),
-    "glare_by_hour": ("casualties", reports.BY_HOUR_ORDER),
-    "alcohol_by_hour": ("casualties", reports.BY_HOUR_ORDER),
-    "by_site": ("casualties", sites.BY_SEVERITY),
-    "busiest_sites": ("casualties", sites.BY_INCIDENTS),
-    "dangerous_sites": ("casualties", sites.BY_SEVERITY),
+# Per standard report: its casualty column and its sort order.
+REPORT_ORDERS: dict[str, tuple[str, Callable[[], list[Column]]]] = {
+    "by_borough": ("casualties", reports.by_borough_order),
+    "vulnerable_share_by_borough": ("vulnerable_casualties", reports.vulnerable_share_order),
+    "by_factor": ("casualties", reports.by_factor_order),
+    "vulnerable_by_factor": ("casualties", reports.by_factor_order),
+    "by_hour": ("casualties", reports.by_hour_order),
+    "by_hour_and_factor": ("casualties", reports.by_hour_and_factor_order),
+    "glare_by_hour": ("casualties", reports.by_hour_order),
+    "alcohol_by_hour": ("casualties", reports.by_hour_order),
+    "by_site": ("casualties", sites.by_severity),
+    "busiest_sites": ("casualties", sites.by_incidents),
+    "dangerous_sites": ("casualties", sites.by_severity),
 }
 
 
@@ -140,7 +141,7 @@ def run_incident_reports(
         frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, (_, order) in REPORT_ORDERS.items():
-            files.write_report(built[name], f"{output_dir}/{name}", order, single_file=single_file)
+            files.write_report(built[name], f"{output_dir}/{name}", order(), single_file=single_file)
     finally:
         for frame in shared:
             frame.unpersist()

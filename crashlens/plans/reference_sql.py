@@ -1,64 +1,83 @@
-"""Plain-SQL statements of the queries whose results are exactly defined.
+"""Queries paired with their plain-SQL statements, for checking one against the other.
 
 Each statement reads the tables registered as views under their own names
 (``collisions``, ``incidents``, ``probes``, ``site_stats``) and is written for
-DuckDB; the tests run both sides over the same files and compare the rows.
+DuckDB.  Streaming jobs are paired with the batch statement their final table
+must equal.
 """
 
 from __future__ import annotations
 
-from crashlens.plans import alerts, feed, reports, sites
+from crashlens.plans import alerts, analytics, feed, jobs, reports, sites, streams
 
-STATEMENTS = {
-    "borough_severity": reports.BOROUGH_SEVERITY_SQL,
-    "borough_vulnerable_share": reports.BOROUGH_VULNERABLE_SHARE_SQL,
-    "factor_severity": reports.FACTOR_SEVERITY_SQL,
-    "vulnerable_factor_severity": reports.VULNERABLE_FACTOR_SEVERITY_SQL,
-    "hour_severity": reports.HOUR_SEVERITY_SQL,
-    "hour_factor_severity": reports.HOUR_FACTOR_SEVERITY_SQL,
-    "glare_by_hour": reports.GLARE_BY_HOUR_SQL,
-    "alcohol_by_hour": reports.ALCOHOL_BY_HOUR_SQL,
-    "borough_hour_severity": reports.BOROUGH_HOUR_SEVERITY_SQL,
-    "factor_share_by_borough": reports.FACTOR_SHARE_BY_BOROUGH_SQL,
-    "report_consistency_check": reports.REPORT_CONSISTENCY_CHECK_SQL,
-    "vulnerable_incidents": reports.VULNERABLE_INCIDENTS_SQL,
-    "incident_row_count": reports.INCIDENT_ROW_COUNT_SQL,
-    "incident_numeric_profile": reports.INCIDENT_NUMERIC_PROFILE_SQL,
-    "incident_string_profile": reports.INCIDENT_STRING_PROFILE_SQL,
-    "factor_hour_series": reports.FACTOR_HOUR_SERIES_SQL,
-    "factor_hour_casualty_series": reports.FACTOR_HOUR_CASUALTY_SERIES_SQL,
-    "site_severity": sites.SITE_SEVERITY_SQL,
-    "busiest_sites": sites.BUSIEST_SITES_SQL,
-    "dangerous_sites": sites.DANGEROUS_SITES_SQL,
-    "top_busiest_sites": sites.TOP_BUSIEST_SITES_SQL,
-    "top_dangerous_sites": sites.TOP_DANGEROUS_SITES_SQL,
-    "leading_sites": sites.LEADING_SITES_SQL,
-    "leading_site_by_factor": sites.LEADING_SITE_BY_FACTOR_SQL,
-    "leading_site_by_hour": sites.LEADING_SITE_BY_HOUR_SQL,
-    "incidents_at_site": sites.INCIDENTS_AT_SITE_SQL,
-    "site_factor_breakdown": sites.SITE_FACTOR_BREAKDOWN_SQL,
-    "site_hour_breakdown": sites.SITE_HOUR_BREAKDOWN_SQL,
-    "split_site_candidates": sites.SPLIT_SITE_CANDIDATES_SQL,
-    "vulnerable_site_hotspots": sites.VULNERABLE_SITE_HOTSPOTS_SQL,
-    "borough_top_sites": sites.BOROUGH_TOP_SITES_SQL,
-    "dangerous_site_hourly_series": sites.DANGEROUS_SITE_HOURLY_SERIES_SQL,
-    "site_labels": sites.SITE_LABELS_SQL,
-    "raw_to_borough_severity": feed.RAW_TO_BOROUGH_SEVERITY_SQL,
-    "rejected_collisions": feed.REJECTED_COLLISIONS_SQL,
-    "factor_normalization": feed.FACTOR_NORMALIZATION_SQL,
-    "time_text_hours": feed.TIME_TEXT_HOURS_SQL,
-    "street_key_variants": feed.STREET_KEY_VARIANTS_SQL,
-    "collision_duplicate_report": feed.COLLISION_DUPLICATE_REPORT_SQL,
-    "collision_revision_history": feed.COLLISION_REVISION_HISTORY_SQL,
-    "collision_upsert_merge": feed.COLLISION_UPSERT_MERGE_SQL,
-    "late_collision_arrivals": feed.LATE_COLLISION_ARRIVALS_SQL,
-    "sites_within_range": alerts.SITES_WITHIN_RANGE_SQL,
-    "nearest_site": alerts.NEAREST_SITE_SQL,
-    "proximity_levels": alerts.PROXIMITY_LEVELS_SQL,
-    "nearby_danger_alerts": alerts.NEARBY_DANGER_ALERTS_SQL,
-    "alert_level_counts": alerts.ALERT_LEVEL_COUNTS_SQL,
-    "device_danger_exposure": alerts.DEVICE_DANGER_EXPOSURE_SQL,
-    "probe_position_links": alerts.PROBE_POSITION_LINKS_SQL,
-    "site_report_from_raw": alerts.SITE_REPORT_FROM_RAW_SQL,
-    "raw_to_site_alerts": alerts.RAW_TO_SITE_ALERTS_SQL,
+CHECKED = {
+    "borough_severity": (reports.borough_severity, reports.BOROUGH_SEVERITY_SQL),
+    "borough_vulnerable_share": (reports.borough_vulnerable_share, reports.BOROUGH_VULNERABLE_SHARE_SQL),
+    "factor_severity": (reports.factor_severity, reports.FACTOR_SEVERITY_SQL),
+    "vulnerable_factor_severity": (reports.vulnerable_factor_severity, reports.VULNERABLE_FACTOR_SEVERITY_SQL),
+    "hour_severity": (reports.hour_severity, reports.HOUR_SEVERITY_SQL),
+    "hour_factor_severity": (reports.hour_factor_severity, reports.HOUR_FACTOR_SEVERITY_SQL),
+    "glare_by_hour": (reports.glare_by_hour, reports.GLARE_BY_HOUR_SQL),
+    "alcohol_by_hour": (reports.alcohol_by_hour, reports.ALCOHOL_BY_HOUR_SQL),
+    "borough_hour_severity": (reports.borough_hour_severity, reports.BOROUGH_HOUR_SEVERITY_SQL),
+    "factor_share_by_borough": (reports.factor_share_by_borough, reports.FACTOR_SHARE_BY_BOROUGH_SQL),
+    "report_consistency_check": (reports.report_consistency_check, reports.REPORT_CONSISTENCY_CHECK_SQL),
+    "vulnerable_incidents": (reports.vulnerable_incidents, reports.VULNERABLE_INCIDENTS_SQL),
+    "incident_row_count": (reports.incident_row_count, reports.INCIDENT_ROW_COUNT_SQL),
+    "incident_numeric_profile": (reports.incident_numeric_profile, reports.INCIDENT_NUMERIC_PROFILE_SQL),
+    "incident_string_profile": (reports.incident_string_profile, reports.INCIDENT_STRING_PROFILE_SQL),
+    "factor_hour_series": (reports.factor_hour_series, reports.FACTOR_HOUR_SERIES_SQL),
+    "factor_hour_casualty_series": (reports.factor_hour_casualty_series, reports.FACTOR_HOUR_CASUALTY_SERIES_SQL),
+    "site_severity": (sites.site_severity, sites.SITE_SEVERITY_SQL),
+    "busiest_sites": (sites.busiest_sites, sites.BUSIEST_SITES_SQL),
+    "dangerous_sites": (sites.dangerous_sites, sites.DANGEROUS_SITES_SQL),
+    "top_busiest_sites": (sites.top_busiest_sites, sites.TOP_BUSIEST_SITES_SQL),
+    "top_dangerous_sites": (sites.top_dangerous_sites, sites.TOP_DANGEROUS_SITES_SQL),
+    "leading_sites": (sites.leading_sites, sites.LEADING_SITES_SQL),
+    "leading_site_by_factor": (sites.leading_site_by_factor, sites.LEADING_SITE_BY_FACTOR_SQL),
+    "leading_site_by_hour": (sites.leading_site_by_hour, sites.LEADING_SITE_BY_HOUR_SQL),
+    "incidents_at_site": (sites.incidents_at_site, sites.INCIDENTS_AT_SITE_SQL),
+    "site_factor_breakdown": (sites.site_factor_breakdown, sites.SITE_FACTOR_BREAKDOWN_SQL),
+    "site_hour_breakdown": (sites.site_hour_breakdown, sites.SITE_HOUR_BREAKDOWN_SQL),
+    "split_site_candidates": (sites.split_site_candidates, sites.SPLIT_SITE_CANDIDATES_SQL),
+    "vulnerable_site_hotspots": (sites.vulnerable_site_hotspots, sites.VULNERABLE_SITE_HOTSPOTS_SQL),
+    "borough_top_sites": (sites.borough_top_sites, sites.BOROUGH_TOP_SITES_SQL),
+    "dangerous_site_hourly_series": (sites.dangerous_site_hourly_series, sites.DANGEROUS_SITE_HOURLY_SERIES_SQL),
+    "site_labels": (sites.site_labels, sites.SITE_LABELS_SQL),
+    "raw_to_borough_severity": (feed.raw_to_borough_severity, feed.RAW_TO_BOROUGH_SEVERITY_SQL),
+    "rejected_collisions": (feed.rejected_collisions, feed.REJECTED_COLLISIONS_SQL),
+    "factor_normalization": (feed.factor_normalization, feed.FACTOR_NORMALIZATION_SQL),
+    "time_text_hours": (feed.time_text_hours, feed.TIME_TEXT_HOURS_SQL),
+    "street_key_variants": (feed.street_key_variants, feed.STREET_KEY_VARIANTS_SQL),
+    "collision_duplicate_report": (feed.collision_duplicate_report, feed.COLLISION_DUPLICATE_REPORT_SQL),
+    "collision_revision_history": (feed.collision_revision_history, feed.COLLISION_REVISION_HISTORY_SQL),
+    "collision_upsert_merge": (feed.collision_upsert_merge, feed.COLLISION_UPSERT_MERGE_SQL),
+    "late_collision_arrivals": (feed.late_collision_arrivals, feed.LATE_COLLISION_ARRIVALS_SQL),
+    "sites_within_range": (alerts.sites_within_range, alerts.SITES_WITHIN_RANGE_SQL),
+    "nearest_site": (alerts.nearest_site, alerts.NEAREST_SITE_SQL),
+    "proximity_levels": (alerts.proximity_levels, alerts.PROXIMITY_LEVELS_SQL),
+    "nearby_danger_alerts": (alerts.nearby_danger_alerts, alerts.NEARBY_DANGER_ALERTS_SQL),
+    "alert_level_counts": (alerts.alert_level_counts, alerts.ALERT_LEVEL_COUNTS_SQL),
+    "device_danger_exposure": (alerts.device_danger_exposure, alerts.DEVICE_DANGER_EXPOSURE_SQL),
+    "device_danger_windows": (alerts.device_danger_windows, alerts.DEVICE_DANGER_WINDOWS_SQL),
+    "probe_position_links": (alerts.probe_position_links, alerts.PROBE_POSITION_LINKS_SQL),
+    "site_report_from_raw": (alerts.site_report_from_raw, alerts.SITE_REPORT_FROM_RAW_SQL),
+    "raw_to_site_alerts": (alerts.raw_to_site_alerts, alerts.RAW_TO_SITE_ALERTS_SQL),
+    "collision_etl": (jobs.collision_etl, feed.CLEANED_ROWS_SQL),
+    "street_network_components": (analytics.street_network_components, analytics.STREET_NETWORK_COMPONENTS_SQL),
+    "heavy_hitter_sites": (analytics.heavy_hitter_sites, analytics.HEAVY_HITTER_SITES_SQL),
+    "site_report_upsert": (analytics.site_report_upsert, analytics.SITE_REPORT_UPSERT_SQL),
+    "streaming_collision_ingest": (streams.streaming_collision_ingest, feed.CLEANED_ROWS_SQL),
+    "streaming_collision_dedupe": (streams.streaming_collision_dedupe, streams.STREAMING_COLLISION_DEDUPE_SQL),
+    "streaming_daily_borough_counts": (
+        streams.streaming_daily_borough_counts,
+        streams.STREAMING_DAILY_BOROUGH_COUNTS_SQL,
+    ),
+    "streaming_site_counts": (streams.streaming_site_counts, sites.SITE_SEVERITY_SQL),
+    "streaming_borough_severity": (streams.streaming_borough_severity, reports.BOROUGH_SEVERITY_SQL),
+    "streaming_proximity_alerts": (streams.streaming_proximity_alerts, alerts.NEARBY_DANGER_ALERTS_SQL),
+    "streaming_device_danger_windows": (
+        streams.streaming_device_danger_windows,
+        alerts.DEVICE_DANGER_WINDOWS_SQL,
+    ),
 }

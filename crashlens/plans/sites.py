@@ -51,7 +51,7 @@ DANGEROUS_SITES_SQL = (
 
 
 def top_busiest_sites(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
-    return sites.top_sites(sites.by_site(_incidents(spark, tables_dir)), sites.BY_INCIDENTS, n)
+    return sites.top_sites(sites.by_site(_incidents(spark, tables_dir)), sites.by_incidents(), n)
 
 
 TOP_BUSIEST_SITES_SQL = _SITES_CTE + "SELECT * FROM s ORDER BY incidents DESC, street0, street1 LIMIT 50"
@@ -59,7 +59,7 @@ TOP_BUSIEST_SITES_SQL = _SITES_CTE + "SELECT * FROM s ORDER BY incidents DESC, s
 
 def top_dangerous_sites(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
     ranked = sites.dangerous_sites(sites.by_site(_incidents(spark, tables_dir)))
-    return sites.top_sites(ranked, sites.BY_SEVERITY, n)
+    return sites.top_sites(ranked, sites.by_severity(), n)
 
 
 TOP_DANGEROUS_SITES_SQL = (
@@ -130,7 +130,7 @@ def incidents_at_site(
     incidents = _incidents(spark, tables_dir)
     if street0 is not None:
         return sites.incidents_at_site(incidents, street0, street1 if street1 is not None else "")
-    busiest = sites.top_sites(sites.by_site(incidents), sites.BY_INCIDENTS, 1)
+    busiest = sites.top_sites(sites.by_site(incidents), sites.by_incidents(), 1)
     return sites.incidents_at_sites(incidents, busiest)
 
 
@@ -224,13 +224,13 @@ GROUP BY d.street0, d.street1
 
 def site_map_geojson(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
     """The ``n`` busiest sites as one GeoJSON FeatureCollection."""
-    return exports.feature_collection(sites.by_site(_incidents(spark, tables_dir)), sites.BY_INCIDENTS, n)
+    return exports.feature_collection(sites.by_site(_incidents(spark, tables_dir)), sites.by_incidents(), n)
 
 
 def dangerous_site_map_geojson(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
     """The ``n`` most severe sites with over 100 incidents as one FeatureCollection."""
     ranked = sites.dangerous_sites(sites.by_site(_incidents(spark, tables_dir)))
-    return exports.feature_collection(ranked, sites.BY_SEVERITY, n)
+    return exports.feature_collection(ranked, sites.by_severity(), n)
 
 
 def site_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
