@@ -40,7 +40,7 @@ class RiskModel:
 
 
 def train_risk_model(
-    incidents: DataFrame, num_features: int = 1 << 16, reg_param: float = 0.01, seed: int = 7, holdout: float = 0.2
+    incidents: DataFrame, num_features: int = 1 << 16, reg_param: float = 0.1, seed: int = 7, holdout: float = 0.2
 ) -> RiskModel:
     """Fit on a random ``1 - holdout`` share of rows; report ROC AUC on the rest."""
     frame = model_frame(incidents)

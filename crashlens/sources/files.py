@@ -61,20 +61,23 @@ def write_incidents(incidents: DataFrame, path: str, fmt: str = "csv", mode: str
 def read_incidents(spark: SparkSession, path: str, fmt: str = "csv", with_id: bool = False) -> DataFrame:
     """Load a cleaned table written by :func:`write_incidents`.
 
-    CSV readers turn empty fields into null, so ``street1`` is coalesced back
-    to ``''`` and an off-street site keeps one key across a round trip.
+    Columns are bound by header name (extra columns such as the record key are
+    ignored unless ``with_id``).  CSV readers turn empty fields into null, so
+    ``street1`` is coalesced back to ``''`` and an off-street site keeps one key
+    across a round trip.
     """
     schema = schemas.CLEANED if with_id else schemas.INCIDENTS
     if fmt == "parquet":
-        df = spark.read.parquet(path).select(*schema.fieldNames())
+        raw = spark.read.parquet(path)
     else:
-        df = (
-            spark.read.option("header", True)
-            .option("enforceSchema", False)
-            .schema(schema)
-            .csv(path)
-        )
-    return df.withColumn("street1", F.coalesce(F.col("street1"), F.lit("")))
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    columns = []
+    for field in schema.fields:
+        column = F.col(field.name)
+        if raw.schema[field.name].dataType != field.dataType:
+            column = column.try_cast(field.dataType)
+        columns.append(column.alias(field.name))
+    return raw.select(*columns).withColumn("street1", F.coalesce(F.col("street1"), F.lit("")))
 
 
 def write_report(
