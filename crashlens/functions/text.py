@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # ASCII whitespace: space, tab, line feed, vertical tab, form feed, carriage
 # return.  A no-break space is not whitespace here and is kept.
+ASCII_SPACES = " \t\n\x0b\f\r"
 ASCII_SPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
-_HOUR_TEXT = "^[ \\t\\n\\x0B\\f\\r]*([0-9]{1,2})[ \\t\\n\\x0B\\f\\r]*$"
+_DIGITS = "0123456789"
 
 
 def squeeze_spaces(text: Column) -> Column:
@@ -16,14 +17,23 @@ def squeeze_spaces(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), ASCII_SPACE_RUN, " "))
 
 
+def is_blank(text: Column) -> Column:
+    """True when the text is null, empty or only whitespace, i.e. when
+    :func:`squeeze_spaces` would give ``''``; needs no regular expression."""
+    return F.btrim(F.coalesce(text, F.lit("")), F.lit(ASCII_SPACES)) == ""
+
+
 def hour_of_day(time_text: Column) -> Column:
-    """Hour from a typed time: the text before the first ``:``, 1 or 2 digits, 0 to 23.
+    """Hour from a typed time: the text before the first ``:``, trimmed, 1 or 2
+    ASCII digits, 0 to 23.
 
     Minutes and seconds are ignored and never round the hour; anything else
-    (``n/a``, ``9.5``, ``25:00``, ``''``, null) gives null.
+    (``n/a``, ``9.5``, ``25:00``, ``''``, null) gives null.  Built from string
+    functions rather than a regular expression, since it runs on every record.
     """
-    digits = F.regexp_extract(F.substring_index(time_text, ":", 1), _HOUR_TEXT, 1)
-    hour = F.when(digits != "", digits.cast("int"))
+    head = F.btrim(F.substring_index(time_text, ":", 1), F.lit(ASCII_SPACES))
+    digits_only = (F.length(head).between(1, 2)) & (F.translate(head, _DIGITS, "") == "")
+    hour = F.when(digits_only, head.cast("int"))
     return F.when(hour <= 23, hour)
 
 

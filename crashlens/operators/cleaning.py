@@ -31,42 +31,57 @@ def _valid_coordinate(value: Column, limit: float) -> Column:
 
 
 def annotate_records(records: DataFrame) -> DataFrame:
-    """Add the cleaned incident columns and ``reason`` (null for a valid row)."""
-    borough = text.squeeze_spaces(F.col("borough"))
-    on = text.squeeze_spaces(F.col("on_street"))
-    cross = text.squeeze_spaces(F.col("cross_street"))
-    off = text.squeeze_spaces(F.col("off_street"))
-    factor = text.squeeze_spaces(F.col("factor_text"))
-    pedestrians = measures.class_casualties(F.col("pedestrians_injured"), F.col("pedestrians_killed"))
-    cyclists = measures.class_casualties(F.col("cyclist_injured"), F.col("cyclist_killed"))
-    motorists = measures.class_casualties(F.col("motorist_injured"), F.col("motorist_killed"))
-    hour = text.hour_of_day(F.col("time_text"))
-    street0 = text.primary_street(on, cross, off)
-    street1 = text.secondary_street(on, cross)
+    """Add the cleaned incident columns and ``reason`` (null for a valid row).
 
+    Two projections: the first squeezes each text field once, the second
+    derives the site key and measures from those values.  Spark keeps them
+    apart rather than inline a costly expression twice, so every regular
+    expression runs once per row.
+    """
+    hour = text.hour_of_day(F.col("time_text"))
     any_counter_null = F.lit(False)
     for name in schemas.COUNTER_COLUMNS:
         any_counter_null = any_counter_null | F.col(name).isNull()
     position_ok = _valid_coordinate(F.col("latitude"), 90.0) & _valid_coordinate(F.col("longitude"), 180.0)
+    # The rules only need to know whether cleaned text is empty, which
+    # text.is_blank decides without regular expressions; the optimizer moves
+    # this predicate down to the scan, so the squeezing below runs on kept rows.
+    no_street = (
+        text.is_blank(F.col("on_street")) & text.is_blank(F.col("cross_street")) & text.is_blank(F.col("off_street"))
+    )
     reason = (
         F.when(hour.isNull(), F.lit("bad_time"))
-        .when(borough == "", F.lit("no_borough"))
+        .when(text.is_blank(F.col("borough")), F.lit("no_borough"))
         .when(any_counter_null, F.lit("null_counter"))
         .when(~position_ok, F.lit("bad_position"))
-        .when(street0 == "", F.lit("no_street"))
+        .when(no_street, F.lit("no_street"))
     )
-    return records.select(
+    squeezed = records.select(
         "*",
         hour.alias("_hour"),
-        borough.alias("_borough"),
-        street0.alias("_street0"),
-        street1.alias("_street1"),
+        text.squeeze_spaces(F.col("borough")).alias("_borough"),
+        text.squeeze_spaces(F.col("on_street")).alias("_on"),
+        text.squeeze_spaces(F.col("cross_street")).alias("_cross"),
+        text.squeeze_spaces(F.col("off_street")).alias("_off"),
+        text.squeeze_spaces(F.col("factor_text")).alias("_factor_text"),
+        reason.alias("reason"),
+    )
+    on, cross, off = F.col("_on"), F.col("_cross"), F.col("_off")
+    pedestrians = measures.class_casualties(F.col("pedestrians_injured"), F.col("pedestrians_killed"))
+    cyclists = measures.class_casualties(F.col("cyclist_injured"), F.col("cyclist_killed"))
+    motorists = measures.class_casualties(F.col("motorist_injured"), F.col("motorist_killed"))
+    return squeezed.select(
+        *records.columns,
+        "_hour",
+        "_borough",
+        text.primary_street(on, cross, off).alias("_street0"),
+        text.secondary_street(on, cross).alias("_street1"),
         measures.total_casualties(pedestrians, cyclists, motorists).alias("_total"),
         pedestrians.alias("_pedestrians"),
         cyclists.alias("_cyclists"),
         motorists.alias("_motorists"),
-        text.normalize_factor(factor).alias("_factor"),
-        reason.alias("reason"),
+        text.normalize_factor(F.col("_factor_text")).alias("_factor"),
+        "reason",
     )
 
 
@@ -92,7 +107,12 @@ def clean_collisions(records: DataFrame, keep: Sequence[str] = ("collision_id",)
     Repeated records stay repeated: the incident table counts deliveries.
     """
     annotated = annotate_records(records)
-    return annotated.where(F.col("reason").isNull()).select(*_incident_projection(keep))
+    # Implied by a null reason, and simple enough for the parquet reader to
+    # skip row groups on.
+    required = F.lit(True)
+    for name in ["time_text", "latitude", "longitude", *schemas.COUNTER_COLUMNS]:
+        required = required & F.col(name).isNotNull()
+    return annotated.where(required & F.col("reason").isNull()).select(*_incident_projection(keep))
 
 
 def rejected_collisions(records: DataFrame, keep: Sequence[str] = ("collision_id", "ingested_at")) -> DataFrame:
