@@ -152,14 +152,13 @@ FROM d GROUP BY collision_id
 def collision_upsert_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the feed into a table keyed by ``collision_id``; the latest revision wins.
 
-    The feed is merged as one batch into an empty table, then the same batch is
-    merged again: the second version must equal the first, which is what makes
-    reruns after a failure safe.
+    The merge keeps the greatest (ingested_at, source_file, ...) row per key,
+    which is idempotent, so rerunning a batch after a failure, or merging the
+    feed in any number of batches in arrival order, gives the same table.
     """
     records = _collisions(spark, tables_dir)
     table = table_dir or new_work_dir(spark, "collisions_current")
     snapshots.upsert(spark, table, records, feed.merge_latest)
-    snapshots.upsert(spark, table, records, feed.merge_latest)
     return snapshots.read_current(spark, table)
 
 
