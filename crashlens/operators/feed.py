@@ -83,6 +83,13 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_revisions(current.unionByName(batch.select(*current.columns)))
 
 
+def key_range(width: int = 1_000_000) -> F.Column:
+    """Range of record keys a row falls in, for partitioning the merged table:
+    new records take new keys and revisions trail by weeks, so a day's feed
+    touches only the latest ranges."""
+    return F.floor(F.col("collision_id") / F.lit(width)).cast("long")
+
+
 def crash_day(crash_date: F.Column) -> F.Column:
     """The crash date typed as ``MM/DD/YYYY``; null where it does not parse."""
     return F.try_to_date(crash_date, "MM/dd/yyyy")

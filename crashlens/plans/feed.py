@@ -149,17 +149,21 @@ FROM d GROUP BY collision_id
 """
 
 
-def collision_upsert_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+def collision_upsert_merge(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None, key_range_width: int = 1_000_000
+) -> DataFrame:
     """Upsert the feed into a table keyed by ``collision_id``; the latest revision wins.
 
     The merge keeps the greatest (ingested_at, source_file, ...) row per key,
     which is idempotent, so rerunning a batch after a failure, or merging the
-    feed in any number of batches in arrival order, gives the same table.
+    feed in any number of batches in arrival order, gives the same table.  The
+    table is split into ranges of record keys and a batch rewrites only the
+    ranges it touches.
     """
     records = _collisions(spark, tables_dir)
     table = table_dir or new_work_dir(spark, "collisions_current")
-    snapshots.upsert(spark, table, records, feed.merge_latest)
-    return snapshots.read_current(spark, table)
+    snapshots.upsert_partitioned(spark, table, records, feed.merge_latest, feed.key_range(key_range_width))
+    return snapshots.read_partitioned(spark, table, records.schema)
 
 
 # Rows tied on (ingested_at, source_file) are ordered by the remaining columns,

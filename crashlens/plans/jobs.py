@@ -39,19 +39,15 @@ def run_collision_etl(
     """Clean raw records at ``raw_path`` and write the incident table to ``output_path``.
 
     Cleaning is a single narrow stage, so every input split is cleaned and
-    written by its own task with no shuffle.  The profiles are computed over the
-    written table, each as one aggregate, and saved under ``profile_path`` when
+    written by its own task with no shuffle.  The three profiles come from one
+    aggregate over the written table and are saved under ``profile_path`` when
     given.
     """
     records = files.read_raw(spark, raw_path, raw_format)
     files.write_incidents(cleaning.clean_collisions(records), output_path, output_format)
     written = files.read_incidents(spark, output_path, output_format, with_id=True)
-    result = CleaningResult(
-        incidents=written,
-        row_count=profiling.row_count(written),
-        numeric_profile=profiling.numeric_profile(written),
-        string_profile=profiling.string_profile(written),
-    )
+    row_count, numbers, lengths = profiling.table_profile(written)
+    result = CleaningResult(incidents=written, row_count=row_count, numeric_profile=numbers, string_profile=lengths)
     if profile_path:
         result.row_count.write.mode("errorifexists").json(f"{profile_path}/row_count")
         result.numeric_profile.write.mode("errorifexists").json(f"{profile_path}/numeric")

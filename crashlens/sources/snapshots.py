@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _PREFIX = "v="
 
@@ -80,3 +80,66 @@ def upsert(
         mode = "errorifexists"
     merge(current, batch).write.mode(mode).parquet(target)
     return version
+
+
+_PART = "part"
+
+
+def _part_folders(spark: SparkSession, version_dir: str) -> dict[str, str]:
+    fs, root, _ = _fs_and_path(spark, version_dir)
+    found = {}
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{_PART}="):
+                found[name[len(_PART) + 1:]] = status.getPath().toString()
+    return found
+
+
+def current_parts(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """Per partition value, the folder of its latest committed version."""
+    latest: dict[str, str] = {}
+    for version in committed_versions(spark, table_dir):
+        latest.update(_part_folders(spark, _version_path(table_dir, version)))
+    return latest
+
+
+def read_partitioned(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The current rows of a range-partitioned snapshot table."""
+    parts = current_parts(spark, table_dir)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(parts.values()))
+
+
+def upsert_partitioned(
+    spark: SparkSession,
+    table_dir: str,
+    batch: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    partition: Column,
+) -> int:
+    """Merge ``batch`` into a snapshot table split by ``partition`` (a Column over
+    the key, e.g. a key range), rewriting only the partitions the batch touches.
+
+    A new version holds just the rewritten partitions; every other partition is
+    read from the version that last wrote it.  With keys that grow over time,
+    a day's batch touches a few recent ranges, so the cost of an upsert follows
+    the batch, not the table.  The touched partition values are collected to the
+    driver; there is one per key range, not per row.
+    """
+    touched = sorted(str(r[0]) for r in batch.select(partition.alias("_p")).distinct().collect())
+    versions = committed_versions(spark, table_dir)
+    parts = current_parts(spark, table_dir)
+    existing = [parts[p] for p in touched if p in parts]
+    if existing:
+        current = spark.read.schema(batch.schema).parquet(*existing)
+    else:
+        current = spark.createDataFrame([], batch.schema)
+    version = (versions[-1] + 1) if versions else 1
+    target = _version_path(table_dir, version)
+    fs, hpath, _ = _fs_and_path(spark, target)
+    mode = "overwrite" if fs.exists(hpath) else "errorifexists"
+    merged = merge(current, batch)
+    merged.withColumn(_PART, partition).write.mode(mode).partitionBy(_PART).parquet(target)
+    return version

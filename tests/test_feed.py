@@ -74,3 +74,23 @@ def test_late_arrivals(spark):
     )
     rows = [(r.collision_id, r.days_late) for r in feed.late_arrivals(df).collect()]
     assert rows == [(1, 2)]
+
+
+def test_partitioned_upsert_rewrites_only_touched_ranges(spark, scratch_dir):
+    table = read_table(spark, data_dir("sf0.01"), "collisions")
+    whole = spark_rows(feed.latest_revisions(table))
+    ids = sorted(r[0] for r in table.select("collision_id").distinct().collect())
+    width = max(1, (ids[-1] - ids[0]) // 8)
+    part = feed.key_range(width)
+    cut = table.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
+    early, late = table.where(F.col("ingested_at") < cut), table.where(F.col("ingested_at") >= cut)
+    target = f"{scratch_dir}/ranged"
+    snapshots.upsert_partitioned(spark, target, early, feed.merge_latest, part)
+    snapshots.upsert_partitioned(spark, target, late, feed.merge_latest, part)
+    assert spark_rows(snapshots.read_partitioned(spark, target, table.schema)) == whole
+    # A batch confined to the last range writes only that range in the new version.
+    last = table.where(part == F.lit(ids[-1] // width))
+    version = snapshots.upsert_partitioned(spark, target, last, feed.merge_latest, part)
+    written = snapshots._part_folders(spark, f"{target}/v={version:08d}")
+    assert list(written) == [str(ids[-1] // width)]
+    assert spark_rows(snapshots.read_partitioned(spark, target, table.schema)) == whole

@@ -165,3 +165,11 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(map(tuple, sites.by_site(df).select("street0", "street1", "incidents", "casualties").collect()))
     b = sorted(map(tuple, sites.by_site(df.repartition(13)).select("street0", "street1", "incidents", "casualties").collect()))
     assert a == b
+
+
+def test_one_pass_profile_equals_separate_profiles(spark):
+    df = read_table(spark, data_dir("odd"), "incidents")
+    counts, numbers, lengths = profiling.table_profile(df)
+    assert counts.collect() == profiling.row_count(df).collect()
+    assert sorted(numbers.collect()) == sorted(profiling.numeric_profile(df).collect())
+    assert sorted(lengths.collect()) == sorted(profiling.string_profile(df).collect())
