@@ -86,31 +86,59 @@ REPORT_ORDERS: dict[str, tuple[str, Callable[[], list[Column]]]] = {
 }
 
 
-def _roll_up(hour_and_factor: DataFrame, key: str) -> DataFrame:
-    agg = hour_and_factor.groupBy(key).agg(
-        F.sum("casualties").cast("long").alias("casualties"), F.sum("incidents").cast("long").alias("incidents")
-    )
-    return agg.withColumn(
-        "casualties_per_incident", measures.casualty_ratio(F.col("casualties"), F.col("incidents"))
-    )
+def _ratio(df: DataFrame, numerator: str, denominator: str, name: str) -> DataFrame:
+    return df.withColumn(name, measures.casualty_ratio(F.col(numerator), F.col(denominator)))
 
 
 def build_reports(incidents: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    """The eleven reports from one incident table, sharing work between them.
+    """The eleven reports from three aggregations over one incident table.
+
+    * per borough: casualties, incidents and vulnerable casualties, which give
+      both borough reports;
+    * per hour and factor: the same plus the vulnerable-only sums, rolled up to
+      the factor and hour reports, sliced for glare and alcohol, and rolled up
+      to the vulnerable-by-factor report;
+    * per site: the site report and its two rankings.
 
-    The hour-by-factor aggregate is computed once and rolled up into the
-    factor and hour reports and sliced into the glare and alcohol reports; the
-    site aggregate is computed once for the three site reports.  Returns the
-    reports and the intermediate frames to persist.
+    Returns the reports and the three aggregates, which the caller persists.
     """
-    hour_and_factor = reports.grouped_measures(incidents, ["hour", "factor"])
+    vulnerable = measures.vulnerable_casualties(F.col("pedestrians"), F.col("cyclists"))
+    hurt = (F.col("pedestrians") > 0) | (F.col("cyclists") > 0)
+    boroughs = incidents.groupBy("borough").agg(
+        F.sum("total").cast("long").alias("casualties"),
+        F.count(F.lit(1)).alias("incidents"),
+        F.sum(vulnerable).cast("long").alias("vulnerable_casualties"),
+    )
+    cells = incidents.groupBy("hour", "factor").agg(
+        F.sum("total").cast("long").alias("casualties"),
+        F.count(F.lit(1)).alias("incidents"),
+        F.sum(F.when(hurt, vulnerable).otherwise(F.lit(0))).cast("long").alias("v_casualties"),
+        F.count_if(hurt).alias("v_incidents"),
+    )
     by_site = sites.by_site(incidents)
+
+    def roll_up(key: str, cas: str = "casualties", inc: str = "incidents") -> DataFrame:
+        agg = cells.groupBy(key).agg(
+            F.sum(cas).cast("long").alias("casualties"), F.sum(inc).cast("long").alias("incidents")
+        )
+        return _ratio(agg, "casualties", "incidents", "casualties_per_incident")
+
+    hour_and_factor = _ratio(
+        cells.select("hour", "factor", "casualties", "incidents"), "casualties", "incidents", "casualties_per_incident"
+    )
     built = {
-        "by_borough": reports.by_borough(incidents),
-        "vulnerable_share_by_borough": reports.vulnerable_share_by_borough(incidents),
-        "by_factor": _roll_up(hour_and_factor, "factor"),
-        "vulnerable_by_factor": reports.vulnerable_by_factor(incidents),
-        "by_hour": _roll_up(hour_and_factor, "hour"),
+        "by_borough": _ratio(
+            boroughs.select("borough", "casualties", "incidents"), "casualties", "incidents", "casualties_per_incident"
+        ),
+        "vulnerable_share_by_borough": _ratio(
+            boroughs.select("borough", "vulnerable_casualties", "casualties"),
+            "vulnerable_casualties",
+            "casualties",
+            "vulnerable_share",
+        ),
+        "by_factor": roll_up("factor"),
+        "vulnerable_by_factor": roll_up("factor", "v_casualties", "v_incidents").where(F.col("incidents") > 0),
+        "by_hour": roll_up("hour"),
         "by_hour_and_factor": hour_and_factor,
         "glare_by_hour": reports.factor_by_hour(hour_and_factor, "glare"),
         "alcohol_by_hour": reports.factor_by_hour(hour_and_factor, "alcohol involvement"),
@@ -118,7 +146,7 @@ def build_reports(incidents: DataFrame) -> tuple[dict[str, DataFrame], list[Data
         "busiest_sites": sites.busiest_sites(by_site),
         "dangerous_sites": sites.dangerous_sites(by_site),
     }
-    return built, [hour_and_factor, by_site]
+    return built, [boroughs, cells, by_site]
 
 
 def run_incident_reports(
@@ -126,12 +154,14 @@ def run_incident_reports(
 ) -> DataFrame:
     """Write the eleven reports as CSV folders under ``output_dir``.
 
-    The incident table is persisted once and every report reads it from
-    memory (spilling to disk if needed); the shared aggregates are persisted
-    too.  Returns one row per report with the rows and casualties written, read
-    back from the files.
+    The incident table is read once: only the columns the reports use are
+    persisted (spilling to disk if needed), and the three shared aggregates are
+    persisted too, so the eleven writes run over small tables.  Returns one
+    row per report with the rows and casualties written, read back from the
+    files.
     """
-    cached = sites.keyed(incidents).persist(StorageLevel.MEMORY_AND_DISK)
+    used = ["hour", "borough", "latitude", "longitude", "street0", "street1", "total", "pedestrians", "cyclists", "factor"]
+    cached = sites.keyed(incidents).select(*used).persist(StorageLevel.MEMORY_AND_DISK)
     built, shared = build_reports(cached)
     for frame in shared:
         frame.persist(StorageLevel.MEMORY_AND_DISK)

@@ -173,3 +173,24 @@ def test_one_pass_profile_equals_separate_profiles(spark):
     assert counts.collect() == profiling.row_count(df).collect()
     assert sorted(numbers.collect()) == sorted(profiling.numeric_profile(df).collect())
     assert sorted(lengths.collect()) == sorted(profiling.string_profile(df).collect())
+
+
+def test_shared_report_build_equals_single_reports(spark):
+    from crashlens.plans import jobs
+
+    df = sites.keyed(read_table(spark, data_dir("odd"), "incidents"))
+    built, _ = jobs.build_reports(df)
+    singles = {
+        "by_borough": reports.by_borough(df),
+        "vulnerable_share_by_borough": reports.vulnerable_share_by_borough(df),
+        "by_factor": reports.by_factor(df),
+        "vulnerable_by_factor": reports.vulnerable_by_factor(df),
+        "by_hour": reports.by_hour(df),
+        "by_hour_and_factor": reports.by_hour_and_factor(df),
+        "glare_by_hour": reports.glare_by_hour(df),
+        "alcohol_by_hour": reports.alcohol_by_hour(df),
+        "by_site": sites.by_site(df),
+    }
+    for name, single in singles.items():
+        assert built[name].columns == single.columns, name
+        assert sorted(map(tuple, built[name].collect())) == sorted(map(tuple, single.collect())), name
