@@ -237,3 +237,14 @@ def danger_windows(alerts: DataFrame) -> DataFrame:
 
 def probe_position_links(probes: DataFrame) -> DataFrame:
     return probes.select("probe_id", geo.position_link(F.col("latitude"), F.col("longitude")).alias("link"))
+
+
+def site_alert_counts(alerts: DataFrame) -> DataFrame:
+    """Per site that is some probe's nearest site: how many probes it put at each level."""
+    matched = alerts.where(F.col("street0").isNotNull())
+    return matched.groupBy("street0", text.site_street1(F.col("street1")).alias("street1")).agg(
+        F.count(F.lit(1)).alias("probes"),
+        F.count_if(F.col("level") == "DANGER").alias("danger"),
+        F.count_if(F.col("level") == "WARN").alias("warn"),
+        F.count_if(F.col("level") == "SAFE").alias("safe"),
+    )

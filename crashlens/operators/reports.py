@@ -166,3 +166,20 @@ def report_consistency(incidents: DataFrame, site_key: Sequence[Column]) -> Data
         ).alias("consistent"),
     )
     return checked.where(F.col("report").isNotNull())
+
+
+def borough_month_trend(cleaned_with_dates: DataFrame) -> DataFrame:
+    """Casualties and incidents per borough and crash month, with the change in
+    incidents from the borough's previous month that has rows.
+
+    ``cleaned_with_dates`` is the cleaned feed with a ``crash_day`` date.  The
+    window runs over the aggregated (borough, month) rows, a few hundred per
+    borough at most, never over raw rows.
+    """
+    monthly = cleaned_with_dates.groupBy("borough", F.trunc("crash_day", "month").alias("month")).agg(
+        F.sum("total").cast("long").alias("casualties"), F.count(F.lit(1)).alias("incidents")
+    )
+    previous = F.lag("incidents").over(Window.partitionBy("borough").orderBy("month"))
+    return monthly.select(
+        "borough", "month", "casualties", "incidents", (F.col("incidents") - previous).alias("incident_change")
+    )

@@ -233,3 +233,20 @@ SELECT p.probe_id,
 FROM probes p LEFT JOIN best b USING (probe_id)
 """
 )
+
+
+def site_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site of the site report that is some probe's nearest site, the
+    probes it put at each alert level."""
+    return proximity.site_alert_counts(_alerts(spark, tables_dir))
+
+
+SITE_ALERT_COUNTS_SQL = (
+    _PAIRS_CTE
+    + """
+SELECT street0, coalesce(street1, '') AS street1, count(*) AS probes,
+       count(*) FILTER (WHERE level = 'DANGER') AS danger, count(*) FILTER (WHERE level = 'WARN') AS warn,
+       count(*) FILTER (WHERE level = 'SAFE') AS safe
+FROM n WHERE street0 IS NOT NULL GROUP BY street0, coalesce(street1, '')
+"""
+)

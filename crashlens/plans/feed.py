@@ -7,6 +7,7 @@ queries build on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.operators import cleaning, feed, profiling, reports
 from crashlens.session import new_work_dir
@@ -196,3 +197,25 @@ SELECT collision_id, crash_day, ingested_at,
        CAST(date_diff('day', crash_day, CAST(ingested_at AS DATE)) AS INTEGER) AS days_late
 FROM d WHERE crash_day IS NOT NULL AND date_diff('day', crash_day, CAST(ingested_at AS DATE)) > 1
 """
+
+
+def borough_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly casualties and incidents per borough from the cleaned feed, with
+    the change from the previous month."""
+    cleaned = cleaning.clean_collisions(_collisions(spark, tables_dir), keep=("crash_date",))
+    dated = cleaned.withColumn("crash_day", feed.crash_day(F.col("crash_date"))).where(F.col("crash_day").isNotNull())
+    return reports.borough_month_trend(dated)
+
+
+BOROUGH_MONTH_TREND_SQL = (
+    CLEANING_SQL
+    + """,
+m AS (
+  SELECT b AS borough, date_trunc('month', CAST(try_strptime(crash_date, '%m/%d/%Y') AS DATE)) AS month,
+         CAST(sum(tot) AS BIGINT) AS casualties, count(*) AS incidents
+  FROM r WHERE reason IS NULL AND try_strptime(crash_date, '%m/%d/%Y') IS NOT NULL GROUP BY ALL)
+SELECT borough, CAST(month AS DATE) AS month, casualties, incidents,
+       incidents - lag(incidents) OVER (PARTITION BY borough ORDER BY month) AS incident_change
+FROM m
+"""
+)

@@ -64,6 +64,8 @@ CHECKED = {
     "site_report_from_raw": (alerts.site_report_from_raw, alerts.SITE_REPORT_FROM_RAW_SQL),
     "raw_to_site_alerts": (alerts.raw_to_site_alerts, alerts.RAW_TO_SITE_ALERTS_SQL),
     "collision_etl": (jobs.collision_etl, feed.CLEANED_ROWS_SQL),
+    "borough_month_trend": (feed.borough_month_trend, feed.BOROUGH_MONTH_TREND_SQL),
+    "site_alert_counts": (alerts.site_alert_counts, alerts.SITE_ALERT_COUNTS_SQL),
     "street_network_components": (analytics.street_network_components, analytics.STREET_NETWORK_COMPONENTS_SQL),
     "heavy_hitter_sites": (analytics.heavy_hitter_sites, analytics.HEAVY_HITTER_SITES_SQL),
     "site_report_upsert": (analytics.site_report_upsert, analytics.SITE_REPORT_UPSERT_SQL),
