@@ -172,3 +172,11 @@ def test_hot_site_in_site_breakdown(spark):
     rows = [incident(street0="HOT", factor="glare")] * 300 + [incident(street0="COLD", factor="rain")]
     got = {(r.street0, r.factor): r.incidents for r in sites.site_factor_breakdown(incidents(spark, rows)).collect()}
     assert got == {("HOT", "glare"): 300, ("COLD", "rain"): 1}
+
+
+def test_estimates_within_tolerance_at_larger_scale(spark):
+    df = read_table(spark, data_dir("sf0.1"), "incidents")
+    keyed = sites.keyed(df)
+    exact = {r.borough: r.n for r in keyed.groupBy("borough").agg(F.countDistinct("street0", "street1").alias("n")).collect()}
+    for r in sketches.approx_sites_by_borough(df).collect():
+        assert r.sites_estimate == pytest.approx(exact[r.borough], rel=0.05)
