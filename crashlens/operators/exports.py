@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import labels, text
-from crashlens.operators.sites import hour_slots, keyed
+from crashlens.operators.sites import hour_slots
 
 
 def hourly_series(hour_and_factor: DataFrame, measure: str = "incidents") -> DataFrame:
@@ -80,13 +80,3 @@ def keyed_sites(sites: DataFrame) -> DataFrame:
     """Site report rows with a missing ``street1`` read as ``''``."""
     return sites.withColumn("street1", text.site_street1(F.col("street1")))
 
-
-__all__ = [
-    "hourly_series",
-    "factor_hour_series",
-    "site_labels",
-    "site_features",
-    "feature_collection",
-    "keyed_sites",
-    "keyed",
-]

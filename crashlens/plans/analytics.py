@@ -104,3 +104,27 @@ SELECT coalesce(o.street0, n.street0) AS street0, coalesce(o.street1, n.street1)
             ELSE CAST(coalesce(o.cas, 0) + n.cas AS DOUBLE) / (coalesce(o.inc, 0) + n.inc) END AS casualties_per_incident
 FROM o FULL JOIN n ON o.street0 = n.street0 AND o.street1 = n.street1
 """
+
+
+# Site keys are compared as street0 || chr(1) || street1, which orders like the
+# (street0, street1) pair for names without control characters.
+HOTSPOT_ZONES_SQL = """
+WITH RECURSIVE k AS (
+  SELECT DISTINCT street0, coalesce(street1, '') AS street1, incidents, latitude, longitude,
+         street0 || chr(1) || coalesce(street1, '') AS key
+  FROM site_stats WHERE incidents > 100),
+l AS (
+  SELECT a.key AS x, b.key AS y FROM k a JOIN k b
+    ON (a.latitude - b.latitude) * (a.latitude - b.latitude)
+       + (a.longitude - b.longitude) * (a.longitude - b.longitude) < 2e-6
+   AND a.key <> b.key),
+reach(s, t) AS (
+  SELECT key, key FROM k
+  UNION
+  SELECT reach.s, l.y FROM reach JOIN l ON reach.t = l.x),
+z AS (SELECT s AS key, min(t) AS zone_key FROM reach GROUP BY s)
+SELECT k.street0, k.street1, zk.street0 AS zone_street0, zk.street1 AS zone_street1,
+       count(*) OVER (PARTITION BY z.zone_key) AS zone_sites,
+       CAST(sum(k.incidents) OVER (PARTITION BY z.zone_key) AS BIGINT) AS zone_incidents
+FROM k JOIN z ON k.key = z.key JOIN k zk ON zk.key = z.zone_key
+"""

@@ -191,3 +191,29 @@ def incident_reports(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Build and write the eleven standard reports from the ``incidents`` table."""
     out = output_dir or new_work_dir(spark, "incident_reports")
     return run_incident_reports(spark, read_table(spark, tables_dir, "incidents"), out)
+
+
+# The rows written per report and their casualty totals, stated over the
+# incident table directly.
+INCIDENT_REPORTS_SQL = """
+WITH i AS (SELECT *, coalesce(street1, '') AS s1 FROM incidents),
+s AS (SELECT street0, s1, count(*) AS n, sum(total) AS c FROM i GROUP BY street0, s1)
+SELECT 'by_borough' AS report, (SELECT count(DISTINCT borough) FROM i) AS row_count,
+       CAST((SELECT sum(total) FROM i) AS BIGINT) AS casualties
+UNION ALL SELECT 'vulnerable_share_by_borough', (SELECT count(DISTINCT borough) FROM i),
+       CAST((SELECT sum(pedestrians + cyclists) FROM i) AS BIGINT)
+UNION ALL SELECT 'by_factor', (SELECT count(DISTINCT factor) FROM i), CAST((SELECT sum(total) FROM i) AS BIGINT)
+UNION ALL SELECT 'vulnerable_by_factor', (SELECT count(DISTINCT factor) FROM i WHERE pedestrians > 0 OR cyclists > 0),
+       CAST((SELECT sum(pedestrians + cyclists) FROM i WHERE pedestrians > 0 OR cyclists > 0) AS BIGINT)
+UNION ALL SELECT 'by_hour', (SELECT count(DISTINCT hour) FROM i), CAST((SELECT sum(total) FROM i) AS BIGINT)
+UNION ALL SELECT 'by_hour_and_factor', (SELECT count(*) FROM (SELECT DISTINCT hour, factor FROM i)),
+       CAST((SELECT sum(total) FROM i) AS BIGINT)
+UNION ALL SELECT 'glare_by_hour', (SELECT count(DISTINCT hour) FROM i WHERE factor = 'glare'),
+       CAST((SELECT sum(total) FROM i WHERE factor = 'glare') AS BIGINT)
+UNION ALL SELECT 'alcohol_by_hour', (SELECT count(DISTINCT hour) FROM i WHERE factor = 'alcohol involvement'),
+       CAST((SELECT sum(total) FROM i WHERE factor = 'alcohol involvement') AS BIGINT)
+UNION ALL SELECT 'by_site', (SELECT count(*) FROM s), CAST((SELECT sum(c) FROM s) AS BIGINT)
+UNION ALL SELECT 'busiest_sites', (SELECT count(*) FROM s), CAST((SELECT sum(c) FROM s) AS BIGINT)
+UNION ALL SELECT 'dangerous_sites', (SELECT count(*) FROM s WHERE n > 100),
+       CAST((SELECT sum(c) FROM s WHERE n > 100) AS BIGINT)
+"""

@@ -68,6 +68,8 @@ CHECKED = {
     "site_alert_counts": (alerts.site_alert_counts, alerts.SITE_ALERT_COUNTS_SQL),
     "street_network_components": (analytics.street_network_components, analytics.STREET_NETWORK_COMPONENTS_SQL),
     "heavy_hitter_sites": (analytics.heavy_hitter_sites, analytics.HEAVY_HITTER_SITES_SQL),
+    "hotspot_zones": (analytics.hotspot_zones, analytics.HOTSPOT_ZONES_SQL),
+    "incident_reports": (jobs.incident_reports, jobs.INCIDENT_REPORTS_SQL),
     "site_report_upsert": (analytics.site_report_upsert, analytics.SITE_REPORT_UPSERT_SQL),
     "streaming_collision_ingest": (streams.streaming_collision_ingest, feed.CLEANED_ROWS_SQL),
     "streaming_collision_dedupe": (streams.streaming_collision_dedupe, streams.STREAMING_COLLISION_DEDUPE_SQL),

@@ -4,7 +4,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.operators import proximity
 from crashlens.sources.tables import read_table
