@@ -1,5 +1,5 @@
 """Proximity-alert queries over probes and a site report, as functions of
-(spark, tables_dir), with brute-force reference SQL."""
+(spark, tables_dir), with brute-force plain-SQL statements."""
 
 from __future__ import annotations
 

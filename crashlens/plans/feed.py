@@ -1,6 +1,6 @@
 """Queries over the raw collision feed, as functions of (spark, tables_dir).
 
-``CLEANING_SQL`` restates the cleaning rules in plain SQL; the other reference
+``CLEANING_SQL`` restates the cleaning rules in plain SQL; the other
 queries build on it.
 """
 

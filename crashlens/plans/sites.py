@@ -1,5 +1,5 @@
 """Site queries over the incident table and the site report, as functions of
-(spark, tables_dir), with reference SQL where the result is exactly stated."""
+(spark, tables_dir), with plain-SQL statements where the result is exactly stated."""
 
 from __future__ import annotations
 

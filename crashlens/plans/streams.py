@@ -65,7 +65,7 @@ def streaming_device_danger_windows(spark: SparkSession, tables_dir: str) -> Dat
     return alerts.read_danger_windows(spark, f"{work}/windows")
 
 
-# Reference SQL: a streaming job's final table equals the batch result.
+# Plain-SQL statements: a streaming job's final table equals the batch result.
 def _daily_counts_sql() -> str:
     from crashlens.plans.feed import CLEANING_SQL
 

@@ -25,6 +25,7 @@ EXPORT_HEADER = [
 
 def test_raw_csv_with_export_headers(spark, scratch_dir):
     path = os.path.join(scratch_dir, "raw.csv")
+    # Two made-up export rows; the second has a bad time and a non-numeric counter.
     with open(path, "w", newline="") as f:
         w = csv.writer(f)
         w.writerow(EXPORT_HEADER)
