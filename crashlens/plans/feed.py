@@ -1,7 +1,7 @@
 """Queries over the raw collision feed, as functions of (spark, tables_dir).
 
-``CLEANING_SQL`` restates the cleaning rules in plain SQL; the other
-queries build on it.
+``CLEANING_SQL`` restates the cleaning rules in plain SQL; the other statements
+build on it.
 """
 
 from __future__ import annotations

@@ -117,3 +117,21 @@ def test_cleaning_plan_has_no_shuffle(spark):
     plan = cleaning.clean_collisions(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_swapping_street_names_keeps_the_site(spark):
+    import random
+
+    # Made-up street names with odd spacing, case, apostrophes and non-ASCII letters.
+    rng = random.Random(3)
+    pieces = ["ELM", "oak", "O'HARA", "PEÑA", "9", "10", "AVE", "st", " ", "\t", "  ", " ", "É", "z"]
+    pairs = []
+    for i in range(300):
+        a = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 4)))
+        b = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 4)))
+        pairs.append({"on_street": a, "cross_street": b, "off_street": "1 PIER RD"})
+        pairs.append({"on_street": b, "cross_street": a, "off_street": "1 PIER RD"})
+    rows = cleaning.clean_collisions(records(spark, *pairs)).orderBy("collision_id").collect()
+    keys = {r.collision_id: (r.street0, r.street1) for r in rows}
+    for i in range(0, len(pairs), 2):
+        assert keys.get(i + 1) == keys.get(i + 2)

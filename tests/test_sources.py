@@ -92,3 +92,16 @@ def test_cleaning_job_from_csv_and_reports(spark, scratch_dir):
         assert summary[name][1] == total
     assert summary["busiest_sites"] == summary["by_site"]
     assert sorted(os.listdir(os.path.join(scratch_dir, "reports"))) == sorted(summary)
+
+
+def test_command_line_jobs(spark, scratch_dir):
+    from crashlens.__main__ import main
+
+    raw = read_table(spark, data_dir("sf0.001"), "collisions")
+    raw_csv = os.path.join(scratch_dir, "raw")
+    raw.write.option("header", True).csv(raw_csv)
+    main(["etl", raw_csv, os.path.join(scratch_dir, "clean"), "--raw-format", "csv"])
+    main(["reports", os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "reports")])
+    assert len(os.listdir(os.path.join(scratch_dir, "reports"))) == 11
+    by_borough = spark.read.option("header", True).csv(os.path.join(scratch_dir, "reports", "by_borough"))
+    assert by_borough.count() == cleaning.clean_collisions(raw).select("borough").distinct().count()
