@@ -3,7 +3,8 @@
 Each merge reads the current snapshot, merges the batch into it with a
 DataFrame function, and writes the result as the next snapshot.  A snapshot
 counts only once Spark's ``_SUCCESS`` marker is in it, so a job that dies
-mid-write leaves the previous snapshot current and a rerun starts from it.
+mid-write leaves the previous snapshot current and a rerun starts from it,
+writing a new version folder; nothing already written is overwritten.
 Paths go through Hadoop's FileSystem API, so the same code runs on local disk,
 HDFS or object stores.
 """
@@ -41,6 +42,19 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(versions)
 
 
+def _next_version(spark: SparkSession, table_dir: str) -> int:
+    """One past every version folder present, committed or not, so a folder left
+    by an attempt that died is never written into again."""
+    fs, root, _ = _fs_and_path(spark, table_dir)
+    highest = 0
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+                highest = max(highest, int(name[len(_PREFIX):]))
+    return highest + 1
+
+
 def _version_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/{_PREFIX}{version:08d}"
 
@@ -69,16 +83,8 @@ def upsert(
         current = spark.read.parquet(_version_path(table_dir, versions[-1]))
     else:
         current = spark.createDataFrame([], batch.schema)
-    version = (versions[-1] + 1) if versions else 1
-    target = _version_path(table_dir, version)
-    fs, hpath, _ = _fs_and_path(spark, target)
-    if fs.exists(hpath):
-        # An earlier attempt died before committing this version; its partial
-        # files are ours to replace.
-        mode = "overwrite"
-    else:
-        mode = "errorifexists"
-    merge(current, batch).write.mode(mode).parquet(target)
+    version = _next_version(spark, table_dir)
+    merge(current, batch).write.mode("errorifexists").parquet(_version_path(table_dir, version))
     return version
 
 
@@ -129,17 +135,15 @@ def upsert_partitioned(
     driver; there is one per key range, not per row.
     """
     touched = sorted(str(r[0]) for r in batch.select(partition.alias("_p")).distinct().collect())
-    versions = committed_versions(spark, table_dir)
     parts = current_parts(spark, table_dir)
     existing = [parts[p] for p in touched if p in parts]
     if existing:
         current = spark.read.schema(batch.schema).parquet(*existing)
     else:
         current = spark.createDataFrame([], batch.schema)
-    version = (versions[-1] + 1) if versions else 1
-    target = _version_path(table_dir, version)
-    fs, hpath, _ = _fs_and_path(spark, target)
-    mode = "overwrite" if fs.exists(hpath) else "errorifexists"
+    version = _next_version(spark, table_dir)
     merged = merge(current, batch)
-    merged.withColumn(_PART, partition).write.mode(mode).partitionBy(_PART).parquet(target)
+    merged.withColumn(_PART, partition).write.mode("errorifexists").partitionBy(_PART).parquet(
+        _version_path(table_dir, version)
+    )
     return version

@@ -94,3 +94,18 @@ def test_partitioned_upsert_rewrites_only_touched_ranges(spark, scratch_dir):
     written = snapshots._part_folders(spark, f"{target}/v={version:08d}")
     assert list(written) == [str(ids[-1] // width)]
     assert spark_rows(snapshots.read_partitioned(spark, target, table.schema)) == whole
+
+
+def test_dead_attempt_is_skipped_not_overwritten(spark, scratch_dir):
+    import os
+
+    table = read_table(spark, data_dir("sf0.001"), "collisions")
+    target = f"{scratch_dir}/current"
+    snapshots.upsert(spark, target, table, feed.merge_latest)
+    # A version folder without a commit marker, as a job that died would leave.
+    os.makedirs(f"{target}/v=00000002")
+    open(f"{target}/v=00000002/part-partial.parquet", "w").close()
+    version = snapshots.upsert(spark, target, table, feed.merge_latest)
+    assert version == 3
+    assert os.path.exists(f"{target}/v=00000002/part-partial.parquet")
+    assert spark_rows(snapshots.read_current(spark, target)) == spark_rows(feed.latest_revisions(table))
