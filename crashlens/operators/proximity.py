@@ -81,15 +81,12 @@ def sites_within(probes: DataFrame, sites: DataFrame, max_sq_distance: float = A
     )
 
 
-def nearest_site(probes: DataFrame, sites: DataFrame, max_sq_distance: float = ALERT_SQ_DISTANCE) -> DataFrame:
-    """Per probe, the nearest site in range; site columns null when there is none.
+def site_candidates(sites: DataFrame, max_sq_distance: float = ALERT_SQ_DISTANCE) -> DataFrame:
+    """Per grid cell, the sites any position in that cell could be in range of.
 
-    Candidates of a cell are gathered into one array per cell (bounded by the
-    number of sites within a few hundred metres), the probes are left-joined to
-    their cell's array, and the nearest candidate is taken per row with
-    ``array_min`` over (sq_distance, street0, street1 as '') -- no per-probe
-    aggregation, so the probe side stays as it was partitioned.  All probe
-    columns are kept.
+    One row per cell with an array of candidate sites; its size is bounded by
+    how many sites lie within about three cell widths, not by the feed volume.
+    Long-running jobs build it once and reuse it.
     """
     width = geo.cell_width(max_sq_distance)
     s = _site_cells(sites, width)
@@ -101,7 +98,26 @@ def nearest_site(probes: DataFrame, sites: DataFrame, max_sq_distance: float = A
         F.col("latitude").alias("site_latitude"),
         F.col("longitude").alias("site_longitude"),
     )
-    per_cell = s.groupBy("_cy", "_cx").agg(F.collect_list(candidate).alias("_sites"))
+    return s.groupBy("_cy", "_cx").agg(F.collect_list(candidate).alias("_sites"))
+
+
+def nearest_site(
+    probes: DataFrame,
+    sites: DataFrame | None,
+    max_sq_distance: float = ALERT_SQ_DISTANCE,
+    candidates: DataFrame | None = None,
+) -> DataFrame:
+    """Per probe, the nearest site in range; site columns null when there is none.
+
+    Candidates of a cell are gathered into one array per cell (see
+    :func:`site_candidates`, or pass a prepared ``candidates`` table built with
+    the same radius), the probes are left-joined to their cell's array, and the
+    nearest candidate is taken per row with ``array_min`` over (sq_distance,
+    street0, street1 as '') -- no per-probe aggregation, so the probe side stays
+    as it was partitioned.  All probe columns are kept.
+    """
+    width = geo.cell_width(max_sq_distance)
+    per_cell = candidates if candidates is not None else site_candidates(sites, max_sq_distance)
     p = _probe_cells(probes, width)
     joined = p.join(per_cell, ["_cy", "_cx"], "left")
 
@@ -150,17 +166,18 @@ def alert_message(level: Column) -> Column:
 
 def proximity_alerts(
     probes: DataFrame,
-    sites: DataFrame,
+    sites: DataFrame | None,
     max_sq_distance: float = ALERT_SQ_DISTANCE,
     warn: int = WARN_INCIDENTS,
     danger: int = DANGER_INCIDENTS,
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Nearest-site columns plus ``level`` and ``message`` for every probe.
 
     The level follows the nearest site's incident count only, so a nearer
     quiet site masks a farther busy one.
     """
-    nearest = nearest_site(probes, sites, max_sq_distance)
+    nearest = nearest_site(probes, sites, max_sq_distance, candidates)
     level = alert_level(F.col("incidents"), warn, danger)
     return nearest.withColumn("level", level).withColumn("message", alert_message(F.col("level")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,11 +46,15 @@ def proximity_alerts(
     """Alert each arriving probe against the site report and append the alerts.
 
     Each probe is matched on its own (a stream-static join to the per-cell site
-    arrays), so the job keeps no state and out-of-order probes are alerted like
-    any other; the file sink makes every probe's alert appear exactly once.
+    arrays, built once per run and kept in memory), so the job keeps no state
+    and out-of-order probes are alerted like any other; the file sink makes
+    every probe's alert appear exactly once.
     """
     probes = feed_stream(spark, probe_folder, schemas.PROBES, file_glob, files_per_batch)
-    alerts = proximity.proximity_alerts(probes.select("probe_id", "latitude", "longitude"), site_report)
+    candidates = proximity.site_candidates(site_report).persist(StorageLevel.MEMORY_AND_DISK)
+    alerts = proximity.proximity_alerts(
+        probes.select("probe_id", "latitude", "longitude"), None, candidates=candidates
+    )
     query = start(
         alerts.select(*ALERT_COLUMNS).writeStream.format("parquet").option("path", output_dir),
         checkpoint_dir,
@@ -57,6 +62,7 @@ def proximity_alerts(
     )
     if until_caught_up:
         run(query)
+        candidates.unpersist()
 
 
 def device_danger_windows(
@@ -76,8 +82,9 @@ def device_danger_windows(
     hour) beyond it, so probes that many days out of order still count.
     """
     probes = feed_stream(spark, probe_folder, schemas.PROBES, file_glob, files_per_batch)
+    candidates = proximity.site_candidates(site_report).persist(StorageLevel.MEMORY_AND_DISK)
     alerts = proximity.proximity_alerts(
-        probes.select("probe_id", "device_id", "observed_at", "latitude", "longitude"), site_report
+        probes.select("probe_id", "device_id", "observed_at", "latitude", "longitude"), None, candidates=candidates
     )
     flagged = alerts.where(F.col("level").isin("DANGER", "WARN")).withColumn(
         "window_start", times.hour_start(F.col("observed_at"))
@@ -98,6 +105,7 @@ def device_danger_windows(
     )
     if until_caught_up:
         run(query)
+        candidates.unpersist()
 
 
 def read_danger_windows(spark: SparkSession, table_dir: str) -> DataFrame:
