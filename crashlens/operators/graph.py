@@ -41,11 +41,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge points from a node to a centre that points nowhere,
-    and every node has one centre: then each centre is its component's least node."""
-    centres = edges.select(F.col("y").alias("node")).distinct()
-    leaves = edges.groupBy(F.col("x").alias("node")).agg(F.count(F.lit(1)).alias("n"))
-    overlap = centres.join(leaves, "node", "left_semi")
-    return overlap.isEmpty() and leaves.where(F.col("n") > 1).isEmpty()
+    and every node has one centre: then each centre is its component's least node.
+
+    One job: per node, how many edges leave it and whether any edge enters it.
+    """
+    roles = edges.select(F.col("x").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("y").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    bad = per_node.agg(F.count_if((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("into") > 0)))).first()[0]
+    return bad == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
