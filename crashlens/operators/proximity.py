@@ -81,15 +81,27 @@ def sites_within(probes: DataFrame, sites: DataFrame, max_sq_distance: float = A
     )
 
 
-def site_candidates(sites: DataFrame, max_sq_distance: float = ALERT_SQ_DISTANCE) -> DataFrame:
+MAX_CANDIDATES = 4096
+
+
+def site_candidates(
+    sites: DataFrame, max_sq_distance: float = ALERT_SQ_DISTANCE, max_candidates: int = MAX_CANDIDATES
+) -> DataFrame:
     """Per grid cell, the sites any position in that cell could be in range of.
 
-    One row per cell with an array of candidate sites; its size is bounded by
-    how many sites lie within about three cell widths, not by the feed volume.
-    Long-running jobs build it once and reuse it.
+    Rows are ``(_cy, _cx, _chunk, _chunks, _sites)``: a cell's candidates are
+    gathered into one array, or, when a cell holds more than
+    ``max_candidates`` sites, split by a hash of the site key into ``_chunks``
+    arrays of about that size, so no row grows with the data.  Long-running
+    jobs build this table once and reuse it.
     """
     width = geo.cell_width(max_sq_distance)
     s = _site_cells(sites, width)
+    sizes = s.groupBy("_cy", "_cx").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(float(max_candidates))).cast("int").alias("_chunks")
+    )
+    key = F.xxhash64(F.col("street0"), text.site_street1(F.col("street1")))
+    chunked = s.join(sizes, ["_cy", "_cx"]).withColumn("_chunk", F.pmod(key, F.col("_chunks")).cast("int"))
     candidate = F.struct(
         F.col("street0"),
         F.col("street1"),
@@ -98,7 +110,24 @@ def site_candidates(sites: DataFrame, max_sq_distance: float = ALERT_SQ_DISTANCE
         F.col("latitude").alias("site_latitude"),
         F.col("longitude").alias("site_longitude"),
     )
-    return s.groupBy("_cy", "_cx").agg(F.collect_list(candidate).alias("_sites"))
+    return chunked.groupBy("_cy", "_cx", "_chunk", "_chunks").agg(F.collect_list(candidate).alias("_sites"))
+
+
+def _best_in(sites: Column, max_sq_distance: float) -> Column:
+    """The nearest in-range site of an array of candidates, as a struct ordered
+    by (sq_distance, street0, street1 as ''); null when none is in range."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+
+    def score(site: Column) -> Column:
+        return F.struct(
+            geo.squared_distance(lat, lon, site["site_latitude"], site["site_longitude"]).alias("sq_distance"),
+            site["street0"].alias("street0"),
+            text.site_street1(site["street1"]).alias("_key1"),
+            site.alias("site"),
+        )
+
+    scored = F.transform(F.coalesce(sites, F.array()), score)
+    return F.array_min(F.filter(scored, lambda c: c["sq_distance"] < F.lit(max_sq_distance)))
 
 
 def nearest_site(
@@ -109,33 +138,36 @@ def nearest_site(
 ) -> DataFrame:
     """Per probe, the nearest site in range; site columns null when there is none.
 
-    Candidates of a cell are gathered into one array per cell (see
+    Probes are left-joined to their cell's first candidate array (see
     :func:`site_candidates`, or pass a prepared ``candidates`` table built with
-    the same radius), the probes are left-joined to their cell's array, and the
-    nearest candidate is taken per row with ``array_min`` over (sq_distance,
-    street0, street1 as '') -- no per-probe aggregation, so the probe side stays
-    as it was partitioned.  All probe columns are kept.
+    the same radius) and the nearest candidate is taken per row with
+    ``array_min`` -- no per-probe aggregation, so the probe side stays as it was
+    partitioned.  Only when some cell was split into chunks (checked once on
+    the small candidate table) do the probes of those cells also meet their
+    other chunks, with the minimum taken per probe for those probes alone.
+    All probe columns are kept.
     """
     width = geo.cell_width(max_sq_distance)
     per_cell = candidates if candidates is not None else site_candidates(sites, max_sq_distance)
-    p = _probe_cells(probes, width)
-    joined = p.join(per_cell, ["_cy", "_cx"], "left")
-
-    lat, lon = F.col("latitude"), F.col("longitude")
-
-    def score(site: Column) -> Column:
-        return F.struct(
-            geo.squared_distance(lat, lon, site["site_latitude"], site["site_longitude"]).alias("sq_distance"),
-            site["street0"].alias("street0"),
-            text.site_street1(site["street1"]).alias("_key1"),
-            site.alias("site"),
+    first = per_cell.where(F.col("_chunk") == 0).select("_cy", "_cx", "_chunks", "_sites")
+    joined = _probe_cells(probes, width).join(first, ["_cy", "_cx"], "left")
+    best = joined.withColumn("_best", _best_in(F.col("_sites"), max_sq_distance))
+    split = per_cell.agg(F.max("_chunks")).first()[0]
+    if split is not None and split > 1:
+        single = best.where(F.coalesce(F.col("_chunks"), F.lit(1)) <= 1)
+        others = (
+            best.where(F.col("_chunks") > 1)
+            .withColumn("_chunk", F.explode(F.sequence(F.lit(1), F.col("_chunks") - 1)))
+            .drop("_sites")
+            .join(per_cell.select("_cy", "_cx", "_chunk", "_sites"), ["_cy", "_cx", "_chunk"], "left")
+            .withColumn("_other", _best_in(F.col("_sites"), max_sq_distance))
         )
-
-    scored = F.transform(F.coalesce(F.col("_sites"), F.array()), score)
-    in_range = F.filter(scored, lambda c: c["sq_distance"] < F.lit(max_sq_distance))
-    best = F.array_min(in_range)
-    out = joined.withColumn("_best", best)
-    return out.select(
+        merged = others.groupBy("probe_id").agg(
+            F.min(F.least(F.col("_best"), F.col("_other"))).alias("_best"),
+            *[F.first(c).alias(c) for c in probes.columns if c != "probe_id"],
+        )
+        best = single.select(*probes.columns, "_best").unionByName(merged.select(*probes.columns, "_best"))
+    return best.select(
         *probes.columns,
         F.col("_best.site.street0").alias("street0"),
         F.col("_best.site.street1").alias("street1"),

@@ -53,7 +53,7 @@ def streaming_proximity_alerts(spark: SparkSession, tables_dir: str) -> DataFram
     work = new_work_dir(spark, "stream_alerts")
     site_report = read_table(spark, tables_dir, "site_stats")
     alerts.proximity_alerts(spark, tables_dir, site_report, f"{work}/alerts", f"{work}/checkpoint", _glob("probes"))
-    return spark.read.parquet(f"{work}/alerts")
+    return alerts.read_alerts(spark, f"{work}/alerts")
 
 
 def streaming_device_danger_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,3 +57,25 @@ def read_reduced(
     if not snapshots.exists(spark, table_dir):
         return spark.createDataFrame([], schema)
     return reduce(spark.read.parquet(table_dir).select(*schema.fieldNames()))
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """Every batch's rows once: per batch, one committed attempt (partial
+    attempts from failed runs are ignored)."""
+    fs, root, jvm = snapshots._fs_and_path(spark, table_dir)
+    paths = []
+    if fs.exists(root):
+        for batch in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
+            if not (batch.isDirectory() and batch.getPath().getName().startswith("batch=")):
+                continue
+            attempts = sorted(
+                (a for a in fs.listStatus(batch.getPath()) if a.isDirectory()),
+                key=lambda st: st.getPath().getName(),
+            )
+            for attempt in attempts:
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                    paths.append(attempt.getPath().toString())
+                    break
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens import schemas
-from crashlens.functions import times
 from crashlens.operators import proximity
 from crashlens.sources import changelog
 from crashlens.streaming.runner import feed_stream, run, start
@@ -33,6 +32,20 @@ DANGER_WINDOWS = T.StructType(
 )
 
 
+ALERTS = T.StructType(
+    [
+        T.StructField("probe_id", T.LongType()),
+        T.StructField("level", T.StringType()),
+        T.StructField("message", T.StringType()),
+        T.StructField("street0", T.StringType()),
+        T.StructField("street1", T.StringType()),
+        T.StructField("sq_distance", T.DoubleType()),
+        T.StructField("incidents", T.LongType()),
+        T.StructField("casualties_per_incident", T.DoubleType()),
+    ]
+)
+
+
 def proximity_alerts(
     spark: SparkSession,
     probe_folder: str,
@@ -45,26 +58,32 @@ def proximity_alerts(
 ) -> None:
     """Alert each arriving probe against the site report and append the alerts.
 
-    Each probe is matched on its own (a stream-static join to the per-cell site
-    arrays, built once per run and kept in memory), so the job keeps no state
-    and out-of-order probes are alerted like any other; the file sink makes
-    every probe's alert appear exactly once.
+    Each micro-batch of probes runs the batch alert operator against the
+    per-cell site candidates, built once per run and kept in memory; probes are
+    matched on their own, so the job keeps no state and out-of-order probes
+    are alerted like any other.  Each batch is written once under its batch
+    id, so after restarts every probe's alert appears exactly once.
     """
     probes = feed_stream(spark, probe_folder, schemas.PROBES, file_glob, files_per_batch)
     candidates = proximity.site_candidates(site_report).persist(StorageLevel.MEMORY_AND_DISK)
-    alerts = proximity.proximity_alerts(
-        probes.select("probe_id", "latitude", "longitude"), None, candidates=candidates
-    )
-    query = start(
-        alerts.select(*ALERT_COLUMNS).writeStream.format("parquet").option("path", output_dir),
-        checkpoint_dir,
-        until_caught_up,
-    )
+    write = changelog.batch_writer(output_dir)
+
+    def alert_batch(batch: DataFrame, batch_id: int) -> None:
+        alerts = proximity.proximity_alerts(
+            batch.select("probe_id", "latitude", "longitude"), None, candidates=candidates
+        )
+        write(alerts.select(*ALERT_COLUMNS), batch_id)
+
+    query = start(probes.writeStream.foreachBatch(alert_batch), checkpoint_dir, until_caught_up)
     if until_caught_up:
         run(query)
         candidates.unpersist()
 
 
+def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    return changelog.read_batches(spark, output_dir, ALERTS)
+
+
 def device_danger_windows(
     spark: SparkSession,
     probe_folder: str,
@@ -73,40 +92,33 @@ def device_danger_windows(
     checkpoint_dir: str,
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
-    late_days: int = 30,
     until_caught_up: bool = True,
 ) -> None:
     """Hourly DANGER and WARN counts per device from the probe stream.
 
-    An hour's state is kept until the watermark passes ``late_days`` (plus an
-    hour) beyond it, so probes that many days out of order still count.
+    Each micro-batch alerts its probes and writes its own counts per device and
+    clock hour; the table is the sum of those partial counts, so a probe that
+    arrives days out of order still adds to its hour, and the job holds no
+    state that grows with time.
     """
     probes = feed_stream(spark, probe_folder, schemas.PROBES, file_glob, files_per_batch)
     candidates = proximity.site_candidates(site_report).persist(StorageLevel.MEMORY_AND_DISK)
-    alerts = proximity.proximity_alerts(
-        probes.select("probe_id", "device_id", "observed_at", "latitude", "longitude"), None, candidates=candidates
-    )
-    flagged = alerts.where(F.col("level").isin("DANGER", "WARN")).withColumn(
-        "window_start", times.hour_start(F.col("observed_at"))
-    )
-    watermarked = flagged.withColumn("_event_hour", F.col("window_start").cast("timestamp")).withWatermark(
-        "_event_hour", f"{late_days * 24 + 1} hours"
-    )
-    counts = watermarked.groupBy("device_id", "window_start", "_event_hour").agg(
-        F.count_if(F.col("level") == "DANGER").alias("danger"),
-        F.count_if(F.col("level") == "WARN").alias("warn"),
-    )
-    query = start(
-        counts.select(*DANGER_WINDOWS.fieldNames()).writeStream.outputMode("update").foreachBatch(
-            changelog.batch_writer(table_dir)
-        ),
-        checkpoint_dir,
-        until_caught_up,
-    )
+    write = changelog.batch_writer(table_dir)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        alerts = proximity.proximity_alerts(
+            batch.select("probe_id", "device_id", "observed_at", "latitude", "longitude"), None, candidates=candidates
+        )
+        write(proximity.danger_windows(alerts).select(*DANGER_WINDOWS.fieldNames()), batch_id)
+
+    query = start(probes.writeStream.foreachBatch(count_batch), checkpoint_dir, until_caught_up)
     if until_caught_up:
         run(query)
         candidates.unpersist()
 
 
 def read_danger_windows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return changelog.read_latest(spark, table_dir, ["device_id", "window_start"], DANGER_WINDOWS)
+    partial = changelog.read_batches(spark, table_dir, DANGER_WINDOWS)
+    return partial.groupBy("device_id", "window_start").agg(
+        F.sum("danger").cast("long").alias("danger"), F.sum("warn").cast("long").alias("warn")
+    )

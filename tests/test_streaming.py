@@ -94,7 +94,7 @@ def test_stream_alerts_once_per_probe_across_restarts(spark, scratch_dir):
         arrive(chunk, probe_dir, i)
         alerts.proximity_alerts(spark, probe_dir, report, f"{scratch_dir}/alerts", f"{scratch_dir}/ck_alerts")
         alerts.device_danger_windows(spark, probe_dir, report, f"{scratch_dir}/windows", f"{scratch_dir}/ck_windows")
-    got = spark.read.parquet(f"{scratch_dir}/alerts")
+    got = alerts.read_alerts(spark, f"{scratch_dir}/alerts")
     expected = proximity.proximity_alerts(probes.select("probe_id", "latitude", "longitude"), report).select(
         *alerts.ALERT_COLUMNS
     )
