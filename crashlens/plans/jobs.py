@@ -7,6 +7,7 @@ Both take input and output paths, so they run the same from the command line
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -150,7 +151,7 @@ def build_reports(incidents: DataFrame) -> tuple[dict[str, DataFrame], list[Data
 
 
 def run_incident_reports(
-    spark: SparkSession, incidents: DataFrame, output_dir: str, single_file: bool = True
+    spark: SparkSession, incidents: DataFrame, output_dir: str, single_file: bool = True, parallel_writes: int = 4
 ) -> DataFrame:
     """Write the eleven reports as CSV folders under ``output_dir``.
 
@@ -166,8 +167,18 @@ def run_incident_reports(
     for frame in shared:
         frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, (_, order) in REPORT_ORDERS.items():
+        # Fill the three shared aggregates first (one pass over the input
+        # each), then submit the eleven small writes as concurrent jobs.
+        for frame in shared:
+            frame.count()
+
+        def write(name: str) -> None:
+            order = REPORT_ORDERS[name][1]
             files.write_report(built[name], f"{output_dir}/{name}", order(), single_file=single_file)
+
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            for done in [pool.submit(write, name) for name in REPORT_ORDERS]:
+                done.result()
     finally:
         for frame in shared:
             frame.unpersist()
