@@ -87,29 +87,44 @@ def null_profile(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(rows))
 
 
-def table_profile(
+def profile_aggregates(
     df: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS, text: Sequence[str] = TEXT_COLUMNS
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Row count, numeric profile and text profile from a single scan.
-
-    One aggregate computes every figure; its one result row comes to the driver
-    and the three small profile tables are built from it.
-    """
+) -> list:
+    """Every figure of the three profiles as aggregate expressions, for one
+    aggregate or for an ``Observation`` attached to another action."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in numeric:
         aggs += [F.min(c).cast("double").alias(f"min_{c}"), F.max(c).cast("double").alias(f"max_{c}")]
     for c in text:
         length = F.length(F.coalesce(F.col(c), F.lit("")))
         aggs += [F.min(length).alias(f"minlen_{c}"), F.max(length).alias(f"maxlen_{c}")]
-    row = df.agg(*aggs).first()
-    spark = df.sparkSession
-    counts = spark.createDataFrame([(row["rows"],)], "row_count bigint")
+    return aggs
+
+
+def profile_tables(
+    spark, schema, figures, numeric: Sequence[str] = NUMERIC_COLUMNS, text: Sequence[str] = TEXT_COLUMNS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The row count, numeric and text profiles as small tables, from the
+    figures of :func:`profile_aggregates` (a row or a dict)."""
+    counts = spark.createDataFrame([(figures["rows"],)], "row_count bigint")
     numbers = spark.createDataFrame(
-        [(c, df.schema[c].dataType.simpleString(), row[f"min_{c}"], row[f"max_{c}"]) for c in numeric],
+        [(c, schema[c].dataType.simpleString(), figures[f"min_{c}"], figures[f"max_{c}"]) for c in numeric],
         "column_name string, data_type string, min_value double, max_value double",
     )
     lengths = spark.createDataFrame(
-        [(c, row[f"minlen_{c}"], row[f"maxlen_{c}"]) for c in text],
+        [(c, figures[f"minlen_{c}"], figures[f"maxlen_{c}"]) for c in text],
         "column_name string, min_length int, max_length int",
     )
     return counts, numbers, lengths
+
+
+def table_profile(
+    df: DataFrame, numeric: Sequence[str] = NUMERIC_COLUMNS, text: Sequence[str] = TEXT_COLUMNS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Row count, numeric profile and text profile from a single scan.
+
+    One aggregate computes every figure; its one result row comes to the driver
+    and the three small profile tables are built from it.
+    """
+    row = df.agg(*profile_aggregates(df, numeric, text)).first()
+    return profile_tables(df.sparkSession, df.schema, row, numeric, text)

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import measures
@@ -40,14 +40,18 @@ def run_collision_etl(
     """Clean raw records at ``raw_path`` and write the incident table to ``output_path``.
 
     Cleaning is a single narrow stage, so every input split is cleaned and
-    written by its own task with no shuffle.  The three profiles come from one
-    aggregate over the written table and are saved under ``profile_path`` when
-    given.
+    written by its own task with no shuffle.  The three profiles are observed
+    during that same write (Spark collects the aggregates as the rows go out),
+    so profiling costs no second pass; they are saved under ``profile_path``
+    when given.
     """
     records = files.read_raw(spark, raw_path, raw_format)
-    files.write_incidents(cleaning.clean_collisions(records), output_path, output_format)
+    cleaned = cleaning.clean_collisions(records)
+    observation = Observation("incident_profile")
+    observed = cleaned.observe(observation, *profiling.profile_aggregates(cleaned))
+    files.write_incidents(observed, output_path, output_format)
     written = files.read_incidents(spark, output_path, output_format, with_id=True)
-    row_count, numbers, lengths = profiling.table_profile(written)
+    row_count, numbers, lengths = profiling.profile_tables(spark, written.schema, observation.get)
     result = CleaningResult(incidents=written, row_count=row_count, numeric_profile=numbers, string_profile=lengths)
     if profile_path:
         result.row_count.write.mode("errorifexists").json(f"{profile_path}/row_count")

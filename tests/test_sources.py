@@ -105,3 +105,14 @@ def test_command_line_jobs(spark, scratch_dir):
     assert len(os.listdir(os.path.join(scratch_dir, "reports"))) == 11
     by_borough = spark.read.option("header", True).csv(os.path.join(scratch_dir, "reports", "by_borough"))
     assert by_borough.count() == cleaning.clean_collisions(raw).select("borough").distinct().count()
+
+
+def test_observed_profile_equals_profile_of_written_table(spark, scratch_dir):
+    from crashlens.operators import profiling
+
+    result = jobs.run_collision_etl(spark, os.path.join(data_dir("odd"), "collisions.parquet"),
+                                    os.path.join(scratch_dir, "clean"), raw_format="parquet")
+    counts, numbers, lengths = profiling.table_profile(result.incidents)
+    assert result.row_count.collect() == counts.collect()
+    assert sorted(result.numeric_profile.collect()) == sorted(numbers.collect())
+    assert sorted(result.string_profile.collect()) == sorted(lengths.collect())
