@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from crashlens import schemas
 from crashlens.operators import proximity
@@ -55,7 +56,7 @@ def proximity_alerts(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     until_caught_up: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Alert each arriving probe against the site report and append the alerts.
 
     Each micro-batch of probes runs the batch alert operator against the
@@ -78,6 +79,7 @@ def proximity_alerts(
     if until_caught_up:
         run(query)
         candidates.unpersist()
+    return query
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def device_danger_windows(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     until_caught_up: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Hourly DANGER and WARN counts per device from the probe stream.
 
     Each micro-batch alerts its probes and writes its own counts per device and
@@ -115,6 +117,7 @@ def device_danger_windows(
     if until_caught_up:
         run(query)
         candidates.unpersist()
+    return query
 
 
 def read_danger_windows(spark: SparkSession, table_dir: str) -> DataFrame:

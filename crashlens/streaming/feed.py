@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from crashlens import schemas
 from crashlens.operators import cleaning, feed
@@ -30,7 +31,7 @@ def ingest_collisions(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     until_caught_up: bool = True,
-) -> None:
+) -> list[StreamingQuery]:
     """Clean arriving feed files and append valid rows to the incident table,
     rejected raw rows (with their reason) to the quarantine.
 
@@ -51,6 +52,7 @@ def ingest_collisions(
     )
     if until_caught_up:
         run(valid, rejected)
+    return [valid, rejected]
 
 
 def dedupe_collisions(
@@ -61,7 +63,7 @@ def dedupe_collisions(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     until_caught_up: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Keep each record's first arrival (least ingested_at, then source_file).
 
     A streaming aggregation keeps, per record key, the least row seen so far in
@@ -77,6 +79,7 @@ def dedupe_collisions(
     )
     if until_caught_up:
         run(query)
+    return query
 
 
 def read_deduped(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -92,7 +95,7 @@ def daily_borough_counts(
     files_per_batch: int | None = None,
     late_days: int = 400,
     until_caught_up: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Running casualties and incidents per crash day and borough, late rows included.
 
     Rows are cleaned as in the batch job; the state of a day is kept until the
@@ -117,6 +120,7 @@ def daily_borough_counts(
     )
     if until_caught_up:
         run(query)
+    return query
 
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from crashlens import schemas
 from crashlens.functions import measures
@@ -39,7 +40,7 @@ def site_counts(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     until_caught_up: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Keep per-site sums current as incidents arrive.
 
     The state holds one row per site (bounded by the street network), kept
@@ -59,6 +60,7 @@ def site_counts(
     )
     if until_caught_up:
         run(query)
+    return query
 
 
 def read_site_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def borough_severity(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     until_caught_up: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Keep per-borough casualties and incidents current as incidents arrive."""
     incidents = feed_stream(spark, folder, schemas.INCIDENTS, file_glob, files_per_batch)
     sums = incidents.groupBy("borough").agg(
@@ -96,6 +98,7 @@ def borough_severity(
     )
     if until_caught_up:
         run(query)
+    return query
 
 
 def read_borough_severity(spark: SparkSession, table_dir: str) -> DataFrame:

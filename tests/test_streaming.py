@@ -101,3 +101,19 @@ def test_stream_alerts_once_per_probe_across_restarts(spark, scratch_dir):
     assert spark_rows(got) == spark_rows(expected)
     batch_windows = proximity.danger_windows(proximity.proximity_alerts(probes, report))
     assert spark_rows(alerts.read_danger_windows(spark, f"{scratch_dir}/windows")) == spark_rows(batch_windows)
+
+
+def test_continuous_run_returns_stoppable_queries(spark, scratch_dir):
+    table = read_table(spark, data_dir("sf0.001"), "collisions")
+    feed_dir = os.path.join(scratch_dir, "feed")
+    arrive(table, feed_dir, 0)
+    queries = feed_jobs.ingest_collisions(spark, feed_dir, f"{scratch_dir}/incidents", f"{scratch_dir}/quarantine",
+                                          f"{scratch_dir}/ck", until_caught_up=False)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    got = spark.read.parquet(f"{scratch_dir}/incidents")
+    assert spark_rows(got) == spark_rows(cleaning.clean_collisions(table))
