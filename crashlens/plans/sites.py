@@ -4,8 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.operators import exports, sites
+from crashlens.session import new_work_dir
+from crashlens.sources import files
 from crashlens.sources.tables import read_table
 
 
@@ -222,15 +225,25 @@ GROUP BY d.street0, d.street1
 """
 
 
-def site_map_geojson(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
-    """The ``n`` busiest sites as one GeoJSON FeatureCollection."""
-    return exports.feature_collection(sites.by_site(_incidents(spark, tables_dir)), sites.by_incidents(), n)
+def _written_collection(spark: SparkSession, collection: DataFrame, path: str | None, name: str) -> DataFrame:
+    target = path or new_work_dir(spark, name)
+    files.write_geojson(collection, target)
+    return spark.read.text(target).select(F.col("value").alias("geojson"))
 
 
-def dangerous_site_map_geojson(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
-    """The ``n`` most severe sites with over 100 incidents as one FeatureCollection."""
+def site_map_geojson(spark: SparkSession, tables_dir: str, n: int = 50, path: str | None = None) -> DataFrame:
+    """The ``n`` busiest sites as one GeoJSON FeatureCollection, written as a
+    GeoJSON text file; returns the document as written."""
+    collection = exports.feature_collection(sites.by_site(_incidents(spark, tables_dir)), sites.by_incidents(), n)
+    return _written_collection(spark, collection, path, "site_map")
+
+
+def dangerous_site_map_geojson(spark: SparkSession, tables_dir: str, n: int = 50, path: str | None = None) -> DataFrame:
+    """The ``n`` most severe sites with over 100 incidents as one FeatureCollection,
+    written as a GeoJSON text file; returns the document as written."""
     ranked = sites.dangerous_sites(sites.by_site(_incidents(spark, tables_dir)))
-    return exports.feature_collection(ranked, sites.by_severity(), n)
+    collection = exports.feature_collection(ranked, sites.by_severity(), n)
+    return _written_collection(spark, collection, path, "dangerous_site_map")
 
 
 def site_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
