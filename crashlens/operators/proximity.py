@@ -297,3 +297,27 @@ def site_alert_counts(alerts: DataFrame) -> DataFrame:
         F.count_if(F.col("level") == "WARN").alias("warn"),
         F.count_if(F.col("level") == "SAFE").alias("safe"),
     )
+
+
+def device_site_exposure(
+    probes: DataFrame,
+    sites: DataFrame,
+    more_than: int = DANGER_INCIDENTS,
+    max_sq_distance: float = ALERT_SQ_DISTANCE,
+) -> DataFrame:
+    """Per device and calendar day, how many distinct busy sites (more than
+    ``more_than`` incidents) its positions came within range of, nearest or not.
+
+    Built on the grid range join; the distinct (device, day, site) triples are
+    combined map-side before the shuffle, so a device that sends a large share
+    of all positions costs no more than its distinct sites.
+    """
+    busy = sites.where(F.col("incidents") > more_than)
+    pairs = sites_within(probes.select("probe_id", "latitude", "longitude"), busy, max_sq_distance)
+    dated = pairs.join(probes.select("probe_id", "device_id", F.to_date("observed_at").alias("day")), "probe_id")
+    seen = dated.groupBy("device_id", "day", "street0", text.site_street1(F.col("street1")).alias("street1")).agg(
+        F.count(F.lit(1)).alias("positions")
+    )
+    return seen.groupBy("device_id", "day").agg(
+        F.count(F.lit(1)).alias("busy_sites"), F.sum("positions").cast("long").alias("positions_in_range")
+    )

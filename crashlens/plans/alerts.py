@@ -250,3 +250,21 @@ SELECT street0, coalesce(street1, '') AS street1, count(*) AS probes,
 FROM n WHERE street0 IS NOT NULL GROUP BY street0, coalesce(street1, '')
 """
 )
+
+
+def device_site_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day, the distinct sites with over 100 incidents its
+    positions came within range of, and how many positions were in range."""
+    return proximity.device_site_exposure(_probes(spark, tables_dir), _site_report(spark, tables_dir))
+
+
+DEVICE_SITE_EXPOSURE_SQL = """
+WITH pairs AS (
+  SELECT p.device_id, CAST(p.observed_at AS DATE) AS day, s.street0, coalesce(s.street1, '') AS street1
+  FROM probes p JOIN site_stats s
+    ON (p.latitude - s.latitude) * (p.latitude - s.latitude)
+       + (p.longitude - s.longitude) * (p.longitude - s.longitude) < 5e-7
+  WHERE s.incidents > 100 AND NOT isnan(p.latitude) AND NOT isnan(p.longitude))
+SELECT device_id, day, count(DISTINCT (street0, street1)) AS busy_sites, count(*) AS positions_in_range
+FROM pairs GROUP BY device_id, day
+"""

@@ -66,6 +66,7 @@ CHECKED = {
     "collision_etl": (jobs.collision_etl, feed.CLEANED_ROWS_SQL),
     "borough_month_trend": (feed.borough_month_trend, feed.BOROUGH_MONTH_TREND_SQL),
     "site_alert_counts": (alerts.site_alert_counts, alerts.SITE_ALERT_COUNTS_SQL),
+    "device_site_exposure": (alerts.device_site_exposure, alerts.DEVICE_SITE_EXPOSURE_SQL),
     "street_network_components": (analytics.street_network_components, analytics.STREET_NETWORK_COMPONENTS_SQL),
     "heavy_hitter_sites": (analytics.heavy_hitter_sites, analytics.HEAVY_HITTER_SITES_SQL),
     "hotspot_zones": (analytics.hotspot_zones, analytics.HOTSPOT_ZONES_SQL),
