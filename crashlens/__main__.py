@@ -4,6 +4,8 @@ Jobs:
   etl RAW OUT [--raw-format csv|parquet] [--format csv|parquet] [--profile DIR]
   reports CLEANED OUT [--format csv|parquet]
   alerts PROBES SITES OUT       (parquet in, parquet out)
+
+Spark's web UI is off unless ``--ui`` is given before the job name.
 """
 
 from __future__ import annotations
@@ -34,9 +36,13 @@ def main(argv: list[str] | None = None) -> None:
     alr.add_argument("probes")
     alr.add_argument("sites")
     alr.add_argument("out")
+    parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off by default)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"crashlens-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"crashlens-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     if args.job == "etl":
         result = jobs.run_collision_etl(spark, args.raw, args.out, args.raw_format, args.format, args.profile)
         result.row_count.show()
