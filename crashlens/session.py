@@ -16,12 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one only if unset."""
+    """The session's checkpoint folder.
+
+    When none is set, a local session gets a fresh temporary folder; a cluster
+    session is refused, since a folder on the driver's disk is not visible to
+    the executors.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="crashlens-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
