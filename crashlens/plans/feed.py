@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from crashlens import schemas
 from crashlens.operators import cleaning, feed, profiling, reports
 from crashlens.session import new_work_dir
 from crashlens.sources import snapshots
@@ -219,3 +221,19 @@ SELECT borough, CAST(month AS DATE) AS month, casualties, incidents,
 FROM m
 """
 )
+
+
+def _null_profile_arm(field) -> str:
+    name = field.name
+    text = isinstance(field.dataType, T.StringType)
+    floating = isinstance(field.dataType, T.DoubleType)
+    blanks = f"count(*) FILTER (WHERE regexp_full_match({name}, '[\\t\\n\\v\\f\\r ]*'))" if text else "0"
+    nans = f"count(*) FILTER (WHERE isnan({name}))" if floating else "0"
+    return (
+        f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
+        f"CAST({blanks} AS BIGINT) AS blanks, CAST({nans} AS BIGINT) AS nans FROM collisions"
+    )
+
+
+# One arm per column of the feed, in schema order.
+RAW_COLUMN_NULL_PROFILE_SQL = "\nUNION ALL ".join(_null_profile_arm(f) for f in schemas.COLLISIONS.fields)

@@ -49,6 +49,7 @@ CHECKED = {
     "factor_normalization": (feed.factor_normalization, feed.FACTOR_NORMALIZATION_SQL),
     "time_text_hours": (feed.time_text_hours, feed.TIME_TEXT_HOURS_SQL),
     "street_key_variants": (feed.street_key_variants, feed.STREET_KEY_VARIANTS_SQL),
+    "raw_column_null_profile": (feed.raw_column_null_profile, feed.RAW_COLUMN_NULL_PROFILE_SQL),
     "collision_duplicate_report": (feed.collision_duplicate_report, feed.COLLISION_DUPLICATE_REPORT_SQL),
     "collision_revision_history": (feed.collision_revision_history, feed.COLLISION_REVISION_HISTORY_SQL),
     "collision_upsert_merge": (feed.collision_upsert_merge, feed.COLLISION_UPSERT_MERGE_SQL),
