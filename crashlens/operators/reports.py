@@ -32,27 +32,31 @@ def grouped_measures(df: DataFrame, keys: Sequence[str | Column], value: Column
     )
 
 
-# Sort orders of the standard reports.
+# Sort orders of the standard reports; ties always fall back to the group keys.
 def by_borough_order() -> list[Column]:
     return [F.desc("casualties_per_incident"), F.asc("borough")]
 
+
 def vulnerable_share_order() -> list[Column]:
     return [F.desc_nulls_last("vulnerable_share"), F.asc("borough")]
 
+
 def by_factor_order() -> list[Column]:
     return [F.desc("casualties"), F.asc("factor")]
 
+
 def by_hour_order() -> list[Column]:
     return [F.asc("hour")]
 
+
 def by_hour_and_factor_order() -> list[Column]:
     return [F.asc("hour"), F.desc("casualties"), F.asc("factor")]
 
+
 def borough_hour_order() -> list[Column]:
     return [F.asc("borough"), F.asc("hour")]
 
 
-
 def by_borough(incidents: DataFrame) -> DataFrame:
     """Casualties, incidents and casualties per incident per borough (exact text)."""
     return grouped_measures(incidents, ["borough"]).orderBy(*by_borough_order())

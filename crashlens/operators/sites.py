@@ -14,14 +14,18 @@ from crashlens.functions import measures, text
 from crashlens.operators.reports import grouped_measures
 
 SITE_KEY = ["street0", "street1"]
+DANGER_INCIDENTS = 100
+
+
 def by_severity() -> list[Column]:
+    """Most casualties per incident first; ties by site key."""
     return [F.desc("casualties_per_incident"), F.asc("street0"), F.asc("street1")]
 
+
 def by_incidents() -> list[Column]:
+    """Most incidents first; ties by site key."""
     return [F.desc("incidents"), F.asc("street0"), F.asc("street1")]
 
-DANGER_INCIDENTS = 100
-
 
 def keyed(incidents: DataFrame) -> DataFrame:
     """Incidents with ``street1`` read as ``''`` where missing."""
