@@ -20,6 +20,7 @@ from crashlens.sources import files
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job in a session of its own."""
     parser = argparse.ArgumentParser(prog="crashlens")
     sub = parser.add_subparsers(dest="job", required=True)
     etl = sub.add_parser("etl", help="clean raw collision records into the incident table")

@@ -34,6 +34,7 @@ def cell_width(max_sq_distance: float) -> float:
 
 
 def grid_cell(coordinate: Column, width: float) -> Column:
+    """Index of the grid cell of ``width`` degrees a coordinate falls in (floor, so negatives work)."""
     return F.floor(coordinate / F.lit(width)).cast("long")
 
 

@@ -12,6 +12,7 @@ def class_casualties(injured: Column, killed: Column) -> Column:
 
 
 def total_casualties(pedestrians: Column, cyclists: Column, motorists: Column) -> Column:
+    """All casualties of a collision; null when any class is null, so such rows fail cleaning."""
     return pedestrians + cyclists + motorists
 
 

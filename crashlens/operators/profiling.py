@@ -18,6 +18,7 @@ _BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """Number of rows, repeats included, as a one-row table."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -189,6 +189,7 @@ def alert_level(incidents: Column, warn: int = WARN_INCIDENTS, danger: int = DAN
 
 
 def alert_message(level: Column) -> Column:
+    """The fixed message shown for each alert level."""
     return (
         F.when(level == "DANGER", F.lit(DANGER_MESSAGE))
         .when(level == "WARN", F.lit(WARN_MESSAGE))
@@ -285,6 +286,7 @@ def danger_windows(alerts: DataFrame) -> DataFrame:
 
 
 def probe_position_links(probes: DataFrame) -> DataFrame:
+    """A map-search link per probe position (null for a missing or NaN coordinate)."""
     return probes.select("probe_id", geo.position_link(F.col("latitude"), F.col("longitude")).alias("link"))
 
 

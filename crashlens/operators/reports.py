@@ -34,26 +34,32 @@ def grouped_measures(df: DataFrame, keys: Sequence[str | Column], value: Column
 
 # Sort orders of the standard reports; ties always fall back to the group keys.
 def by_borough_order() -> list[Column]:
+    """Most casualties per incident first."""
     return [F.desc("casualties_per_incident"), F.asc("borough")]
 
 
 def vulnerable_share_order() -> list[Column]:
+    """Largest pedestrian and cyclist share first, boroughs without casualties last."""
     return [F.desc_nulls_last("vulnerable_share"), F.asc("borough")]
 
 
 def by_factor_order() -> list[Column]:
+    """Most casualties first."""
     return [F.desc("casualties"), F.asc("factor")]
 
 
 def by_hour_order() -> list[Column]:
+    """Hour of day ascending."""
     return [F.asc("hour")]
 
 
 def by_hour_and_factor_order() -> list[Column]:
+    """Hour ascending, then most casualties first."""
     return [F.asc("hour"), F.desc("casualties"), F.asc("factor")]
 
 
 def borough_hour_order() -> list[Column]:
+    """Borough, then hour ascending."""
     return [F.asc("borough"), F.asc("hour")]
 
 
@@ -76,6 +82,7 @@ def vulnerable_share_by_borough(incidents: DataFrame) -> DataFrame:
 
 
 def by_factor(incidents: DataFrame) -> DataFrame:
+    """Casualties, incidents and their ratio per contributing factor (exact text)."""
     return grouped_measures(incidents, ["factor"]).orderBy(*by_factor_order())
 
 
@@ -91,10 +98,12 @@ def vulnerable_by_factor(incidents: DataFrame) -> DataFrame:
 
 
 def by_hour(incidents: DataFrame) -> DataFrame:
+    """Casualties, incidents and their ratio per hour of day that has rows."""
     return grouped_measures(incidents, ["hour"]).orderBy(*by_hour_order())
 
 
 def by_hour_and_factor(incidents: DataFrame) -> DataFrame:
+    """Casualties, incidents and their ratio per (hour, factor) pair that has rows."""
     return grouped_measures(incidents, ["hour", "factor"]).orderBy(*by_hour_and_factor_order())
 
 
@@ -108,14 +117,17 @@ def factor_by_hour(hour_and_factor: DataFrame, factor: str) -> DataFrame:
 
 
 def glare_by_hour(incidents: DataFrame) -> DataFrame:
+    """The hour-by-factor rows for collisions caused by glare."""
     return factor_by_hour(by_hour_and_factor(incidents), "glare")
 
 
 def alcohol_by_hour(incidents: DataFrame) -> DataFrame:
+    """The hour-by-factor rows for collisions involving alcohol."""
     return factor_by_hour(by_hour_and_factor(incidents), "alcohol involvement")
 
 
 def borough_hour_severity(incidents: DataFrame) -> DataFrame:
+    """Casualties, incidents and their ratio per (borough, hour) pair that has rows."""
     return grouped_measures(incidents, ["borough", "hour"]).orderBy(*borough_hour_order())
 
 

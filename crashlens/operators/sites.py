@@ -119,10 +119,12 @@ def incidents_at_sites(incidents: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def site_factor_breakdown(incidents: DataFrame) -> DataFrame:
+    """Casualties, incidents and their ratio per site and factor; the hot site is combined map-side like any other."""
     return grouped_measures(keyed(incidents), [*SITE_KEY, "factor"])
 
 
 def site_hour_breakdown(incidents: DataFrame) -> DataFrame:
+    """Casualties, incidents and their ratio per site and hour of day."""
     return grouped_measures(keyed(incidents), [*SITE_KEY, "hour"])
 
 

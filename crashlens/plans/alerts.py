@@ -21,6 +21,7 @@ def _site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sites_within_range(spark: SparkSession, tables_dir: str, max_sq_distance: float = 5e-7) -> DataFrame:
+    """Every (probe, site) pair closer than the alert radius."""
     pairs = proximity.sites_within(_probes(spark, tables_dir), _site_report(spark, tables_dir), max_sq_distance)
     return pairs.select("probe_id", "street0", "street1", "sq_distance")
 
@@ -51,6 +52,7 @@ SITES_WITHIN_RANGE_SQL = _PAIRS_CTE + "SELECT probe_id, street0, street1, sq_dis
 
 
 def nearest_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per probe, the nearest site within the alert radius, or null site columns."""
     nearest = proximity.nearest_site(
         _probes(spark, tables_dir).select("probe_id", "latitude", "longitude"), _site_report(spark, tables_dir)
     )
@@ -79,6 +81,7 @@ def _alerts(spark: SparkSession, tables_dir: str, probe_columns: tuple[str, ...]
 
 
 def proximity_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per probe, DANGER, WARN or SAFE by its nearest site's incident count."""
     return _alerts(spark, tables_dir).select("probe_id", "level", "street0", "street1", "sq_distance", "incidents")
 
 
@@ -86,6 +89,7 @@ PROXIMITY_LEVELS_SQL = _PAIRS_CTE + "SELECT probe_id, level, street0, street1, s
 
 
 def nearby_danger_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per probe, the alert level and message with the nearest site's details."""
     return _alerts(spark, tables_dir).select(
         "probe_id", "level", "message", "street0", "street1", "sq_distance", "incidents", "casualties_per_incident"
     )
@@ -102,10 +106,12 @@ NEARBY_DANGER_ALERTS_SQL = (
 
 
 def alert_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per probe, the alert message and, unless SAFE, its JSON details."""
     return proximity.alert_payloads(_alerts(spark, tables_dir))
 
 
 def alert_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many probes fall in each alert level (always three rows)."""
     return proximity.alert_level_counts(_alerts(spark, tables_dir))
 
 
@@ -120,6 +126,7 @@ GROUP BY l.level
 
 
 def device_danger_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, its probes, WARN and DANGER counts and first DANGER time."""
     return proximity.device_danger_exposure(_alerts(spark, tables_dir, ("device_id", "observed_at")))
 
 
@@ -151,6 +158,7 @@ FROM n WHERE level IN ('DANGER', 'WARN') GROUP BY ALL
 
 
 def probe_position_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A map-search link for each probe's position."""
     return proximity.probe_position_links(_probes(spark, tables_dir))
 
 
@@ -176,6 +184,7 @@ def site_report_from_raw(spark: SparkSession, tables_dir: str, report_dir: str |
 
 
 def read_site_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load a site report written as CSV with a header, ``street1`` back to ``''``."""
     from crashlens import schemas
 
     report = (

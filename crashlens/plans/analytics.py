@@ -50,14 +50,17 @@ def incident_position_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_sites_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sites per borough (HyperLogLog++, 1% relative error)."""
     return sketches.approx_sites_by_borough(_incidents(spark, tables_dir))
 
 
 def approx_site_incident_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of incidents per site."""
     return sketches.approx_site_incident_quantiles(_incidents(spark, tables_dir))
 
 
 def heavy_hitter_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites holding at least one percent of all incidents, with their share."""
     return sketches.heavy_hitter_sites(_incidents(spark, tables_dir))
 
 

@@ -95,6 +95,7 @@ REJECTED_COLLISIONS_SQL = CLEANING_SQL + "SELECT collision_id, ingested_at, reas
 
 
 def factor_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw factor text with its normalised factor and row count."""
     return cleaning.factor_normalization(_collisions(spark, tables_dir))
 
 
@@ -104,6 +105,7 @@ FACTOR_NORMALIZATION_SQL = (
 
 
 def time_text_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw time text with the hour it yields (or null) and row count."""
     return cleaning.time_text_hours(_collisions(spark, tables_dir))
 
 
@@ -111,6 +113,7 @@ TIME_TEXT_HOURS_SQL = CLEANING_SQL + "SELECT time_text, any_value(hr) AS hour, c
 
 
 def street_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cleaned site key, how many raw street spellings feed it."""
     return cleaning.street_key_variants(_collisions(spark, tables_dir))
 
 
@@ -125,10 +128,12 @@ FROM r WHERE reason IS NULL GROUP BY st0, st1
 
 
 def raw_column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw column, its nulls, blank texts and NaNs over all rows."""
     return profiling.null_profile(_collisions(spark, tables_dir))
 
 
 def collision_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records delivered more than once as exact copies, with the copy count."""
     return feed.duplicate_deliveries(_collisions(spark, tables_dir))
 
 
@@ -139,6 +144,7 @@ FROM (SELECT *, count(*) AS copies FROM collisions GROUP BY ALL) WHERE copies >
 
 
 def collision_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per record key, deliveries, versions, first and last arrival and whether counts changed."""
     return feed.revision_history(_collisions(spark, tables_dir))
 
 
@@ -189,6 +195,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def late_collision_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that reached the feed more than a day after the crash date."""
     return feed.late_arrivals(_collisions(spark, tables_dir))
 
 

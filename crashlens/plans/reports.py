@@ -45,6 +45,7 @@ ORDER BY vulnerable_share DESC NULLS LAST, borough
 
 
 def factor_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Casualties, incidents and their ratio per contributing factor."""
     return reports.by_factor(_incidents(spark, tables_dir))
 
 
@@ -56,6 +57,7 @@ FROM incidents GROUP BY factor ORDER BY casualties DESC, factor
 
 
 def vulnerable_factor_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pedestrian and cyclist casualties by factor over incidents that hurt one of them."""
     return reports.vulnerable_by_factor(_incidents(spark, tables_dir))
 
 
@@ -68,6 +70,7 @@ GROUP BY factor ORDER BY casualties DESC, factor
 
 
 def hour_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Casualties, incidents and their ratio per hour of day."""
     return reports.by_hour(_incidents(spark, tables_dir))
 
 
@@ -79,6 +82,7 @@ FROM incidents GROUP BY hour ORDER BY hour
 
 
 def hour_factor_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Casualties, incidents and their ratio per hour and factor."""
     return reports.by_hour_and_factor(_incidents(spark, tables_dir))
 
 
@@ -90,6 +94,7 @@ FROM incidents GROUP BY hour, factor ORDER BY hour, casualties DESC, factor
 
 
 def glare_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly casualties and incidents of collisions caused by glare."""
     return reports.glare_by_hour(_incidents(spark, tables_dir))
 
 
@@ -101,6 +106,7 @@ FROM incidents WHERE factor = 'glare' GROUP BY hour, factor ORDER BY hour
 
 
 def alcohol_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly casualties and incidents of collisions involving alcohol."""
     return reports.alcohol_by_hour(_incidents(spark, tables_dir))
 
 
@@ -112,6 +118,7 @@ FROM incidents WHERE factor = 'alcohol involvement' GROUP BY hour, factor ORDER
 
 
 def borough_hour_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Casualties, incidents and their ratio per borough and hour."""
     return reports.borough_hour_severity(_incidents(spark, tables_dir))
 
 
@@ -123,6 +130,7 @@ FROM incidents GROUP BY borough, hour ORDER BY borough, hour
 
 
 def factor_share_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each factor's share of its borough's incidents."""
     return reports.factor_share_by_borough(_incidents(spark, tables_dir))
 
 
@@ -154,6 +162,7 @@ FROM r, t
 
 
 def vulnerable_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incidents in which a pedestrian or cyclist was hurt, unchanged."""
     return reports.vulnerable_incidents(_incidents(spark, tables_dir))
 
 
@@ -163,6 +172,7 @@ SELECT * FROM incidents WHERE pedestrians > 0 OR cyclists > 0
 
 
 def incident_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of rows of the incident table."""
     return profiling.row_count(_incidents(spark, tables_dir))
 
 
@@ -170,6 +180,7 @@ INCIDENT_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM incidents"
 
 
 def incident_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, least and greatest value of each numeric incident column."""
     return profiling.numeric_profile(_incidents(spark, tables_dir))
 
 
@@ -185,6 +196,7 @@ UNION ALL SELECT 'motorists', 'int', min(motorists), max(motorists) FROM inciden
 
 
 def incident_string_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest and longest value of each text incident column."""
     return profiling.string_profile(_incidents(spark, tables_dir))
 
 

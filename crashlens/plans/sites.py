@@ -38,6 +38,7 @@ SITE_SEVERITY_SQL = _SITES_CTE + "SELECT * FROM s ORDER BY casualties_per_incide
 
 
 def busiest_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sites, most incidents first."""
     return sites.busiest_sites(sites.by_site(_incidents(spark, tables_dir)))
 
 
@@ -45,6 +46,7 @@ BUSIEST_SITES_SQL = _SITES_CTE + "SELECT * FROM s ORDER BY incidents DESC, stree
 
 
 def dangerous_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites with more than 100 incidents, most casualties per incident first."""
     return sites.dangerous_sites(sites.by_site(_incidents(spark, tables_dir)))
 
 
@@ -54,6 +56,7 @@ DANGEROUS_SITES_SQL = (
 
 
 def top_busiest_sites(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """The ``n`` sites with most incidents."""
     return sites.top_sites(sites.by_site(_incidents(spark, tables_dir)), sites.by_incidents(), n)
 
 
@@ -61,6 +64,7 @@ TOP_BUSIEST_SITES_SQL = _SITES_CTE + "SELECT * FROM s ORDER BY incidents DESC, s
 
 
 def top_dangerous_sites(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """The ``n`` most severe sites among those with more than 100 incidents."""
     ranked = sites.dangerous_sites(sites.by_site(_incidents(spark, tables_dir)))
     return sites.top_sites(ranked, sites.by_severity(), n)
 
@@ -148,6 +152,7 @@ WHERE EXISTS (SELECT 1 FROM b WHERE b.street0 = i.street0 AND b.street1 = coales
 
 
 def site_factor_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and factor, casualties, incidents and their ratio."""
     return sites.site_factor_breakdown(_incidents(spark, tables_dir))
 
 
@@ -159,6 +164,7 @@ FROM incidents GROUP BY street0, coalesce(street1, ''), factor
 
 
 def site_hour_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and hour of day, casualties, incidents and their ratio."""
     return sites.site_hour_breakdown(_incidents(spark, tables_dir))
 
 
@@ -170,6 +176,7 @@ FROM incidents GROUP BY street0, coalesce(street1, ''), hour
 
 
 def split_site_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crossings recorded under both name orders, with each order's row count."""
     return sites.split_site_candidates(_incidents(spark, tables_dir))
 
 
@@ -183,6 +190,7 @@ WHERE a.street0 > a.street1
 
 
 def vulnerable_site_hotspots(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """The ``n`` sites with most pedestrian and cyclist casualties."""
     return sites.vulnerable_site_hotspots(_incidents(spark, tables_dir), n)
 
 
@@ -197,6 +205,7 @@ ORDER BY vulnerable_casualties DESC, incidents DESC, street0, street1 LIMIT 50
 
 
 def borough_top_sites(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` busiest sites within each borough, ranked."""
     return sites.borough_top_sites(_incidents(spark, tables_dir), n)
 
 
@@ -211,6 +220,7 @@ SELECT borough, rank, street0, street1, incidents, casualties FROM r WHERE rank
 
 
 def dangerous_site_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site with over 100 incidents, its incidents in each hour of the day."""
     return sites.dangerous_site_hourly_series(_incidents(spark, tables_dir))
 
 

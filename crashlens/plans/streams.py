@@ -18,6 +18,7 @@ def _glob(name: str) -> str:
 
 
 def streaming_collision_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the collisions table through cleaning; returns the appended incident table."""
     work = new_work_dir(spark, "stream_ingest")
     feed.ingest_collisions(
         spark, tables_dir, f"{work}/incidents", f"{work}/quarantine", f"{work}/checkpoint", _glob("collisions")
@@ -26,30 +27,35 @@ def streaming_collision_ingest(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def streaming_collision_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the collisions table through first-arrival dedupe; returns the deduped table."""
     work = new_work_dir(spark, "stream_dedupe")
     feed.dedupe_collisions(spark, tables_dir, f"{work}/first", f"{work}/checkpoint", _glob("collisions"))
     return feed.read_deduped(spark, f"{work}/first")
 
 
 def streaming_daily_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the collisions table into daily borough counts; returns the final counts."""
     work = new_work_dir(spark, "stream_daily")
     feed.daily_borough_counts(spark, tables_dir, f"{work}/counts", f"{work}/checkpoint", _glob("collisions"))
     return feed.read_daily_counts(spark, f"{work}/counts")
 
 
 def streaming_site_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the incidents table into running site counts; returns the site report."""
     work = new_work_dir(spark, "stream_sites")
     incidents.site_counts(spark, tables_dir, f"{work}/sites", f"{work}/checkpoint", _glob("incidents"))
     return incidents.read_site_counts(spark, f"{work}/sites")
 
 
 def streaming_borough_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the incidents table into running borough counts; returns the report."""
     work = new_work_dir(spark, "stream_boroughs")
     incidents.borough_severity(spark, tables_dir, f"{work}/boroughs", f"{work}/checkpoint", _glob("incidents"))
     return incidents.read_borough_severity(spark, f"{work}/boroughs")
 
 
 def streaming_proximity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the probes table through the alert job; returns the alerts written."""
     work = new_work_dir(spark, "stream_alerts")
     site_report = read_table(spark, tables_dir, "site_stats")
     alerts.proximity_alerts(spark, tables_dir, site_report, f"{work}/alerts", f"{work}/checkpoint", _glob("probes"))
@@ -57,6 +63,7 @@ def streaming_proximity_alerts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def streaming_device_danger_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the probes table into hourly device alert counts; returns the counts."""
     work = new_work_dir(spark, "stream_windows")
     site_report = read_table(spark, tables_dir, "site_stats")
     alerts.device_danger_windows(

@@ -25,11 +25,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop-compatible file system."""
     fs, hpath, _ = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers of the snapshots whose write committed, ascending."""
     fs, root, jvm = _fs_and_path(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -60,6 +62,7 @@ def _version_path(table_dir: str, version: int) -> str:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The latest committed snapshot, or None before the first one."""
     versions = committed_versions(spark, table_dir)
     if not versions:
         return None

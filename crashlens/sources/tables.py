@@ -8,6 +8,7 @@ from crashlens import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a named table's parquet file in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -83,6 +83,7 @@ def proximity_alerts(
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts written so far, one committed attempt per batch."""
     return changelog.read_batches(spark, output_dir, ALERTS)
 
 
@@ -121,6 +122,7 @@ def device_danger_windows(
 
 
 def read_danger_windows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current hourly counts per device: the batches' partial counts added up."""
     partial = changelog.read_batches(spark, table_dir, DANGER_WINDOWS)
     return partial.groupBy("device_id", "window_start").agg(
         F.sum("danger").cast("long").alias("danger"), F.sum("warn").cast("long").alias("warn")

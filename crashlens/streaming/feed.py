@@ -83,6 +83,7 @@ def dedupe_collisions(
 
 
 def read_deduped(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current first arrival per record key."""
     return changelog.read_reduced(spark, table_dir, schemas.COLLISIONS, feed.first_arrivals)
 
 
@@ -124,4 +125,5 @@ def daily_borough_counts(
 
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current counts per crash day and borough."""
     return changelog.read_latest(spark, table_dir, ["crash_day", "borough"], DAILY_COUNTS)

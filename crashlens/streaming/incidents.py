@@ -102,6 +102,7 @@ def borough_severity(
 
 
 def read_borough_severity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current borough report from the latest sums."""
     latest = changelog.read_latest(spark, table_dir, ["borough"], BOROUGH_SUMS)
     return latest.withColumn(
         "casualties_per_incident", measures.casualty_ratio(F.col("casualties"), F.col("incidents"))
