@@ -94,8 +94,18 @@ def hotspot_zones(
         .dropDuplicates(["street0", "street1"])
         .withColumn("key", F.struct("street0", "street1"))
     )
-    links = close_pairs(members.select("key", "latitude", "longitude"), max_sq_distance)
-    labels = graph.connected_components(links.select(F.col("a").alias("x"), F.col("b").alias("y")))
+    # Members at exactly the same position are always linked; each position is
+    # collapsed to its least member, the others join it as a star, and only
+    # distinct positions are paired, so coincident sites add edges linearly,
+    # not as all pairs.
+    usable = members.where(geo.usable_position(F.col("latitude"), F.col("longitude")))
+    places = usable.groupBy("latitude", "longitude").agg(F.min("key").alias("place"))
+    stars = usable.join(places, ["latitude", "longitude"]).where(F.col("key") != F.col("place")).select(
+        F.col("key").alias("x"), F.col("place").alias("y")
+    )
+    near = close_pairs(places.select(F.col("place").alias("key"), "latitude", "longitude"), max_sq_distance)
+    links = stars.unionByName(near.select(F.col("a").alias("x"), F.col("b").alias("y")))
+    labels = graph.connected_components(links)
     zoned = members.join(labels.select(F.col("node").alias("key"), "component"), "key", "left").withColumn(
         "component", F.coalesce(F.col("component"), F.col("key"))
     )

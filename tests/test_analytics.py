@@ -91,6 +91,8 @@ def test_hotspot_zones_match_brute_force(spark):
     for i in range(60):
         lat, lon = 40.7 + rng.uniform(-0.01, 0.01), -73.9 + rng.uniform(-0.01, 0.01)
         rows.append(site(f"S{i:02d}", "" if i % 7 == 0 else "X", rng.choice([100, 101, 150, 300]), lat, lon))
+    # Several made-up busy sites at exactly one shared position.
+    rows += [site(f"C{i}", "X", 200, 40.705, -73.905) for i in range(6)]
     got = {(r.street0, r.street1): (r.zone_street0, r.zone_street1, r.zone_sites, r.zone_incidents)
            for r in networks.hotspot_zones(site_report(spark, rows)).collect()}
     members = [(r[0], r[1], r[3], r[4], r[5]) for r in rows if r[3] > 100]
