@@ -36,8 +36,8 @@ def test_existing_checkpoint_folder_is_used():
 
 
 def test_configured_folder_is_used():
-    s = _Session("yarn", conf={"spark.checkpoint.dir": "s3a://bucket/ck"})
-    assert session.checkpoint_root(s) == "s3a://bucket/ck"
+    s = _Session("yarn", conf={"spark.checkpoint.dir": "hdfs:///shared/other-ck"})
+    assert session.checkpoint_root(s) == "hdfs:///shared/other-ck"
 
 
 def test_cluster_without_folder_is_refused():
