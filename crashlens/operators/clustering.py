@@ -102,6 +102,9 @@ def kmeans_positions(incidents: DataFrame, k: int = 20, max_rounds: int = 100) -
     finally:
         points.unpersist()
     return spark.createDataFrame(
-        [(int(cid), float(lat), float(lon), int(n), int(c)) for cid, (lat, lon), n, c in zip(ids, centres, counts, casualties)],
+        [
+            (int(cid), float(lat), float(lon), int(n), int(c))
+            for cid, (lat, lon), n, c in zip(ids, centres, counts, casualties)
+        ],
         "cluster_id int, latitude double, longitude double, incidents bigint, casualties bigint",
     )

@@ -68,7 +68,8 @@ def feature_collection(sites: DataFrame, order: list[Column], n: int = 50) -> Da
     """
     top = sites.orderBy(*order).limit(n)
     ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
-    gathered = ranked.agg(F.sort_array(F.collect_list(F.struct(F.col("_rank"), feature_struct().alias("f")))).alias("_fs"))
+    ranked_features = F.collect_list(F.struct(F.col("_rank"), feature_struct().alias("f")))
+    gathered = ranked.agg(F.sort_array(ranked_features).alias("_fs"))
     collection = F.struct(
         F.lit("FeatureCollection").alias("type"),
         F.transform(F.col("_fs"), lambda x: x["f"]).alias("features"),

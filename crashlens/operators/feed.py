@@ -63,9 +63,8 @@ def latest_revisions(records: DataFrame) -> DataFrame:
     """
     lead = ["ingested_at", "source_file"]
     best = records.groupBy("collision_id").agg(F.max(_ranked_row(records, lead)).alias("_row"))
-    return best.select("collision_id", *[F.col(f"_row.{c}").alias(c) for c in records.columns if c != "collision_id"]).select(
-        *records.columns
-    )
+    rest = [F.col(f"_row.{c}").alias(c) for c in records.columns if c != "collision_id"]
+    return best.select("collision_id", *rest).select(*records.columns)
 
 
 def first_arrivals(records: DataFrame) -> DataFrame:
@@ -73,9 +72,8 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     the least ``source_file``."""
     lead = ["ingested_at", "source_file"]
     best = records.groupBy("collision_id").agg(F.min(_ranked_row(records, lead)).alias("_row"))
-    return best.select("collision_id", *[F.col(f"_row.{c}").alias(c) for c in records.columns if c != "collision_id"]).select(
-        *records.columns
-    )
+    rest = [F.col(f"_row.{c}").alias(c) for c in records.columns if c != "collision_id"]
+    return best.select("collision_id", *rest).select(*records.columns)
 
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -115,7 +115,9 @@ def weighted_pagerank(
     # A zero-weight edge from each node to itself carries its current score
     # through the same join, so each round reads the previous scores once and
     # the plan grows linearly with the rounds between cuts.
-    own = nodes.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))
+    own = nodes.select(
+        F.col("node").alias("u"), F.col("node").alias("v"), F.lit(0.0).alias("p"), F.lit(True).alias("own")
+    )
     transitions = materialize(transitions.unionByName(own), "pagerank_edges").persist(StorageLevel.MEMORY_AND_DISK)
     teleport = (1.0 - damping) / n
     scores = nodes.select("node", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("previous"))

@@ -62,7 +62,8 @@ def close_pairs(points: DataFrame, max_sq_distance: float) -> DataFrame:
     here = _cells(usable, width).select(
         F.col("key").alias("a"), F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"), "_cy", "_cx"
     )
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    neighbours = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in neighbours])
     around = (
         _cells(usable, width)
         .select("key", "latitude", "longitude", "_cy", "_cx", F.explode(offsets).alias("_o"))

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens import schemas
 from crashlens.functions import measures
 from crashlens.operators import cleaning, profiling, reports, sites
 from crashlens.session import new_work_dir
@@ -165,7 +166,7 @@ def run_incident_reports(
     row per report with the rows and casualties written, read back from the
     files.
     """
-    used = ["hour", "borough", "latitude", "longitude", "street0", "street1", "total", "pedestrians", "cyclists", "factor"]
+    used = [c for c in schemas.INCIDENT_COLUMNS if c != "motorists"]
     cached = sites.keyed(incidents).select(*used).persist(StorageLevel.MEMORY_AND_DISK)
     built, shared = build_reports(cached)
     for frame in shared:
