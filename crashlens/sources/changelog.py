@@ -40,16 +40,62 @@ def _committed(spark: SparkSession, batch_dir: str) -> bool:
     return False
 
 
+_COMPACTED = "compacted-"
+
+
+def _committed_attempts(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
+    """(batch, attempt name, path) of every committed attempt, by batch."""
+    fs, root, jvm = snapshots._fs_and_path(spark, table_dir)
+    found = []
+    if not fs.exists(root):
+        return found
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch=") and name[6:].isdigit()):
+            continue
+        for attempt in fs.listStatus(batch.getPath()):
+            if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                found.append((int(name[6:]), attempt.getPath().getName(), attempt.getPath().toString()))
+    return sorted(found)
+
+
+def _live_paths(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed attempts still needed: the newest compaction and every batch after it."""
+    attempts = _committed_attempts(spark, table_dir)
+    compactions = [batch for batch, name, _ in attempts if name.startswith(f"attempt={_COMPACTED}")]
+    if not compactions:
+        return [path for _, _, path in attempts]
+    base = max(compactions)
+    newest = max(path for batch, name, path in attempts if batch == base and name.startswith(f"attempt={_COMPACTED}"))
+    return [newest] + [path for batch, _, path in attempts if batch > base]
+
+
 def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], schema) -> DataFrame:
     """The current table: per key, the row from the greatest batch."""
-    if not snapshots.exists(spark, table_dir):
+    paths = _live_paths(spark, table_dir)
+    if not paths:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(table_dir)
+    log = spark.read.option("basePath", table_dir).parquet(*paths)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(F.max(F.struct(F.col("batch"), *[F.col(c) for c in values])).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], schema) -> int | None:
+    """Write the current table as a committed attempt of the latest batch, so
+    later reads start from it instead of every batch before it.  Nothing is
+    removed; returns the batch the compaction belongs to (None if empty)."""
+    attempts = _committed_attempts(spark, table_dir)
+    if not attempts:
+        return None
+    last = max(batch for batch, _, _ in attempts)
+    current = read_latest(spark, table_dir, keys, schema)
+    current.write.mode("errorifexists").parquet(
+        f"{table_dir.rstrip('/')}/batch={last}/attempt={_COMPACTED}{uuid.uuid4().hex}"
+    )
+    return last
+
+
 def read_reduced(
     spark: SparkSession, table_dir: str, schema, reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

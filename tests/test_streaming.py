@@ -117,3 +117,22 @@ def test_continuous_run_returns_stoppable_queries(spark, scratch_dir):
             query.stop()
     got = spark.read.parquet(f"{scratch_dir}/incidents")
     assert spark_rows(got) == spark_rows(cleaning.clean_collisions(table))
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch_dir):
+    from crashlens.sources import changelog
+
+    incident_rows = read_table(spark, data_dir("odd"), "incidents")
+    incident_dir = os.path.join(scratch_dir, "incidents_in")
+    chunks = split_into_files(incident_rows, incident_dir, 3, "latitude")
+    for i, chunk in enumerate(chunks[:2]):
+        arrive(chunk, incident_dir, i)
+        incident_jobs.site_counts(spark, incident_dir, f"{scratch_dir}/sites", f"{scratch_dir}/ck")
+    before = spark_rows(incident_jobs.read_site_counts(spark, f"{scratch_dir}/sites"))
+    assert changelog.compact(spark, f"{scratch_dir}/sites", ["street0", "street1"], incident_jobs.SITE_SUMS) == 1
+    assert spark_rows(incident_jobs.read_site_counts(spark, f"{scratch_dir}/sites")) == before
+    arrive(chunks[2], incident_dir, 2)
+    incident_jobs.site_counts(spark, incident_dir, f"{scratch_dir}/sites", f"{scratch_dir}/ck")
+    assert spark_rows(incident_jobs.read_site_counts(spark, f"{scratch_dir}/sites")) == spark_rows(
+        sites.by_site(incident_rows)
+    )
