@@ -71,6 +71,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         current = materialize(_small_star(_large_star(current)), "components")
         if _is_star_forest(current):
             break
+    else:
+        raise RuntimeError(f"components have not converged after {max_rounds} rounds")
     nodes = _both_ways(edges).select(F.col("u").alias("node")).distinct()
     labelled = nodes.join(current.select(F.col("x").alias("node"), F.col("y").alias("component")), "node", "left")
     return labelled.select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
