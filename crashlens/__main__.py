@@ -3,7 +3,8 @@
 Jobs:
   etl RAW OUT [--raw-format csv|parquet] [--format csv|parquet] [--profile DIR]
   reports CLEANED OUT [--format csv|parquet]
-  alerts PROBES SITES OUT       (parquet in, parquet out)
+  alerts PROBES SITES OUT [--sites-format csv|parquet]   (probes and output are parquet)
+  map SITES OUT [--sites-format csv|parquet] [--top N]   (GeoJSON of the busiest sites)
 
 Spark's web UI is off unless ``--ui`` is given before the job name.
 """
@@ -14,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from crashlens.operators import proximity
+from crashlens.operators import exports, proximity, sites
 from crashlens.plans import jobs
 from crashlens.sources import files
 
@@ -37,6 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     alr.add_argument("probes")
     alr.add_argument("sites")
     alr.add_argument("out")
+    alr.add_argument("--sites-format", default="csv", choices=["csv", "parquet"])
+    mapped = sub.add_parser("map", help="write a saved site report's busiest sites as GeoJSON")
+    mapped.add_argument("sites")
+    mapped.add_argument("out")
+    mapped.add_argument("--sites-format", default="csv", choices=["csv", "parquet"])
+    mapped.add_argument("--top", type=int, default=50)
     parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off by default)")
     args = parser.parse_args(argv)
 
@@ -54,8 +61,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_incident_reports(spark, incidents, args.out).show()
     elif args.job == "alerts":
         probes = spark.read.parquet(args.probes)
-        site_report = spark.read.parquet(args.sites)
+        site_report = files.read_site_report(spark, args.sites, args.sites_format)
         proximity.alert_payloads(proximity.proximity_alerts(probes, site_report)).write.parquet(args.out)
+    elif args.job == "map":
+        site_report = files.read_site_report(spark, args.sites, args.sites_format)
+        files.write_geojson(exports.feature_collection(site_report, sites.by_incidents(), args.top), args.out)
 
 
 if __name__ == "__main__":

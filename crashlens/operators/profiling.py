@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.functions import text
+
 NUMERIC_COLUMNS = ["hour", "latitude", "longitude", "total", "pedestrians", "cyclists", "motorists"]
 TEXT_COLUMNS = ["borough", "street0", "street1", "factor"]
-_BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         c = F.col(field.name)
         aggs.append(F.count_if(c.isNull()).alias(f"n_{field.name}"))
         if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(c.rlike(_BLANK)).alias(f"b_{field.name}"))
+            aggs.append(F.count_if(c.isNotNull() & text.is_blank(c)).alias(f"b_{field.name}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"b_{field.name}"))
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):

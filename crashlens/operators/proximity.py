@@ -14,7 +14,7 @@ splitting when it is too large, so the probe side is never shuffled needlessly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import geo, text, times
@@ -91,17 +91,20 @@ def site_candidates(
 
     Rows are ``(_cy, _cx, _chunk, _chunks, _sites)``: a cell's candidates are
     gathered into one array, or, when a cell holds more than
-    ``max_candidates`` sites, split by a hash of the site key into ``_chunks``
-    arrays of about that size, so no row grows with the data.  Long-running
+    ``max_candidates`` sites, split in the order of their keys into ``_chunks``
+    arrays of that size, so no row grows with the data.  Long-running
     jobs build this table once and reuse it.
     """
     width = geo.cell_width(max_sq_distance)
     s = _site_cells(sites, width)
-    sizes = s.groupBy("_cy", "_cx").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(float(max_candidates))).cast("int").alias("_chunks")
+    cell = Window.partitionBy("_cy", "_cx")
+    number = F.row_number().over(cell.orderBy("street0", "street1"))
+    chunked = s.withColumns(
+        {
+            "_chunk": F.floor((number - 1) / max_candidates).cast("int"),
+            "_chunks": F.ceil(F.count(F.lit(1)).over(cell) / F.lit(float(max_candidates))).cast("int"),
+        }
     )
-    key = F.xxhash64(F.col("street0"), text.site_street1(F.col("street1")))
-    chunked = s.join(sizes, ["_cy", "_cx"]).withColumn("_chunk", F.pmod(key, F.col("_chunks")).cast("int"))
     candidate = F.struct(
         F.col("street0"),
         F.col("street1"),
@@ -144,7 +147,7 @@ def nearest_site(
     ``array_min`` -- no per-probe aggregation, so the probe side stays as it was
     partitioned.  Only when some cell was split into chunks (checked once on
     the small candidate table) do the probes of those cells also meet their
-    other chunks, with the minimum taken per probe for those probes alone.
+    other chunks, with the minimum taken per probe row for those alone.
     All probe columns are kept.
     """
     width = geo.cell_width(max_sq_distance)
@@ -157,14 +160,15 @@ def nearest_site(
         single = best.where(F.coalesce(F.col("_chunks"), F.lit(1)) <= 1)
         others = (
             best.where(F.col("_chunks") > 1)
+            .withColumn("_row", F.monotonically_increasing_id())
             .withColumn("_chunk", F.explode(F.sequence(F.lit(1), F.col("_chunks") - 1)))
             .drop("_sites")
             .join(per_cell.select("_cy", "_cx", "_chunk", "_sites"), ["_cy", "_cx", "_chunk"], "left")
             .withColumn("_other", _best_in(F.col("_sites"), max_sq_distance))
         )
-        merged = others.groupBy("probe_id").agg(
+        merged = others.groupBy("_row").agg(
             F.min(F.least(F.col("_best"), F.col("_other"))).alias("_best"),
-            *[F.first(c).alias(c) for c in probes.columns if c != "probe_id"],
+            *[F.first(c).alias(c) for c in probes.columns],
         )
         best = single.select(*probes.columns, "_best").unionByName(merged.select(*probes.columns, "_best"))
     return best.select(

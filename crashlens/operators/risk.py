@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import text
+from crashlens.session import new_work_dir
 
 FEATURES = ["hour_text", "borough", "factor", "site"]
 
@@ -42,16 +43,23 @@ class RiskModel:
 def train_risk_model(
     incidents: DataFrame, num_features: int = 1 << 16, reg_param: float = 0.1, seed: int = 7, holdout: float = 0.2
 ) -> RiskModel:
-    """Fit on a random ``1 - holdout`` share of rows; report ROC AUC on the rest."""
+    """Fit on a ``1 - holdout`` share of rows, chosen by a hash of each row; report ROC AUC on the rest.
+
+    The fitted pipeline is saved and loaded again: a fresh one carries its
+    training session along, which can hold objects that don't serialise.
+    """
     frame = model_frame(incidents)
-    train, test = frame.randomSplit([1.0 - holdout, holdout], seed)
+    share = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in incidents.columns]), F.lit(10_000)) / 10_000
+    train, test = frame.where(share >= holdout), frame.where(share < holdout)
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=num_features),
             LogisticRegression(featuresCol="features", labelCol="hurt", regParam=reg_param, maxIter=50),
         ]
     )
-    model = pipeline.fit(train)
+    path = new_work_dir(incidents.sparkSession, "risk_model")
+    pipeline.fit(train).write().save(path)
+    model = PipelineModel.load(path)
     auc = None
     if holdout > 0:
         evaluator = BinaryClassificationEvaluator(labelCol="hurt", rawPredictionCol="rawPrediction")

@@ -180,17 +180,7 @@ def site_report_from_raw(spark: SparkSession, tables_dir: str, report_dir: str |
     incidents = cleaning.clean_collisions(read_table(spark, tables_dir, "collisions"), keep=())
     target = report_dir or new_work_dir(spark, "site_report")
     files.write_report(sites.by_site(incidents), target, sites.by_severity(), single_file=False)
-    return read_site_report_csv(spark, target)
-
-
-def read_site_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load a site report written as CSV with a header, ``street1`` back to ``''``."""
-    from crashlens import schemas
-
-    report = (
-        spark.read.option("header", True).option("enforceSchema", False).schema(schemas.SITES).csv(path)
-    )
-    return report.withColumn("street1", F.coalesce(F.col("street1"), F.lit("")))
+    return files.read_site_report(spark, target).orderBy(*sites.by_severity())
 
 
 _RAW_SITES_SQL_TAIL = """,

@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.operators import clustering, networks, risk, sketches, sites
 from crashlens.session import new_work_dir
@@ -80,12 +81,16 @@ def casualty_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_report_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Fold the ``incidents`` table, as a batch of new rows, into the existing
-    ``site_stats`` report, kept as a snapshot table; returns the new snapshot."""
+    ``site_stats`` report, kept as a snapshot table; returns the new snapshot.
+
+    A batch is known by its rows' hashes, so a rerun doesn't count it twice."""
     table = table_dir or new_work_dir(spark, "site_report")
     report = read_table(spark, tables_dir, "site_stats")
     if not snapshots.committed_versions(spark, table):
         snapshots.upsert(spark, table, report, lambda current, batch: batch)
-    snapshots.upsert(spark, table, _incidents(spark, tables_dir), sites.merge_site_report)
+    batch = _incidents(spark, tables_dir)
+    rows = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    snapshots.upsert(spark, table, batch, sites.merge_site_report, batch_id=f"{rows[0]}_{rows[1]}")
     return snapshots.read_current(spark, table)
 
 

@@ -14,7 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens import schemas
 from crashlens.functions import measures
 from crashlens.operators import cleaning, profiling, reports, sites
 from crashlens.session import new_work_dir
@@ -156,19 +155,18 @@ def build_reports(incidents: DataFrame) -> tuple[dict[str, DataFrame], list[Data
 
 
 def run_incident_reports(
-    spark: SparkSession, incidents: DataFrame, output_dir: str, single_file: bool = True, parallel_writes: int = 4
+    spark: SparkSession, incidents: DataFrame, output_dir: str, parallel_writes: int = 4
 ) -> DataFrame:
     """Write the eleven reports as CSV folders under ``output_dir``.
 
-    The incident table is read once: only the columns the reports use are
-    persisted (spilling to disk if needed), and the three shared aggregates are
-    persisted too, so the eleven writes run over small tables.  Returns one
+    Each of the three shared aggregates reads only its own columns of the incident
+    table; they are persisted, the table isn't, so the eleven writes run over small
+    tables.  Reports with a row per site are written in parallel as several files in
+    order, the others as one file.  Returns one
     row per report with the rows and casualties written, read back from the
     files.
     """
-    used = [c for c in schemas.INCIDENT_COLUMNS if c != "motorists"]
-    cached = sites.keyed(incidents).select(*used).persist(StorageLevel.MEMORY_AND_DISK)
-    built, shared = build_reports(cached)
+    built, shared = build_reports(sites.keyed(incidents))
     for frame in shared:
         frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -179,7 +177,7 @@ def run_incident_reports(
 
         def write(name: str) -> None:
             order = REPORT_ORDERS[name][1]
-            files.write_report(built[name], f"{output_dir}/{name}", order(), single_file=single_file)
+            files.write_report(built[name], f"{output_dir}/{name}", order(), single_file="site" not in name)
 
         with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
             for done in [pool.submit(write, name) for name in REPORT_ORDERS]:
@@ -187,7 +185,6 @@ def run_incident_reports(
     finally:
         for frame in shared:
             frame.unpersist()
-        cached.unpersist()
     summaries = []
     for name, (casualty_column, _) in REPORT_ORDERS.items():
         written = spark.read.option("header", True).csv(f"{output_dir}/{name}")

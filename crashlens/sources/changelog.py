@@ -9,6 +9,7 @@ exactly-once in effect.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 from crashlens.sources import snapshots
 
 
-def batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that appends each batch's updated rows."""
+def batch_writer(table_dir: str, checkpoint_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each batch's updated rows.
+
+    Batch numbers belong to the stream with that checkpoint folder, so a table
+    takes batches of one stream only; another one gets an error."""
 
     def write(updates: DataFrame, batch_id: int) -> None:
+        _claim(updates.sparkSession, table_dir, checkpoint_dir)
         batch_dir = f"{table_dir.rstrip('/')}/batch={batch_id}"
         if _committed(updates.sparkSession, batch_dir):
             return
@@ -30,6 +35,18 @@ def batch_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _claim(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> None:
+    """Note the stream's id in the table, or compare it with the one noted there."""
+    stream = json.loads(spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0])["id"]
+    owner = snapshots.read_note(spark, f"{table_dir.rstrip('/')}/_stream")
+    if owner is None:
+        snapshots.write_note(spark, f"{table_dir.rstrip('/')}/_stream", stream)
+    elif owner != stream:
+        raise RuntimeError(
+            f"{table_dir} belongs to a stream with another checkpoint folder; go on with that folder, or write to a new table"
+        )
+
+
 def _committed(spark: SparkSession, batch_dir: str) -> bool:
     fs, root, jvm = snapshots._fs_and_path(spark, batch_dir)
     if not fs.exists(root):
@@ -40,11 +57,8 @@ def _committed(spark: SparkSession, batch_dir: str) -> bool:
     return False
 
 
-_COMPACTED = "compacted-"
-
-
-def _committed_attempts(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
-    """(batch, attempt name, path) of every committed attempt, by batch."""
+def _committed_attempts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of every committed attempt."""
     fs, root, jvm = snapshots._fs_and_path(spark, table_dir)
     found = []
     if not fs.exists(root):
@@ -55,24 +69,13 @@ def _committed_attempts(spark: SparkSession, table_dir: str) -> list[tuple[int,
             continue
         for attempt in fs.listStatus(batch.getPath()):
             if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
-                found.append((int(name[6:]), attempt.getPath().getName(), attempt.getPath().toString()))
+                found.append(attempt.getPath().toString())
     return sorted(found)
 
 
-def _live_paths(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed attempts still needed: the newest compaction and every batch after it."""
-    attempts = _committed_attempts(spark, table_dir)
-    compactions = [batch for batch, name, _ in attempts if name.startswith(f"attempt={_COMPACTED}")]
-    if not compactions:
-        return [path for _, _, path in attempts]
-    base = max(compactions)
-    newest = max(path for batch, name, path in attempts if batch == base and name.startswith(f"attempt={_COMPACTED}"))
-    return [newest] + [path for batch, _, path in attempts if batch > base]
-
-
 def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], schema) -> DataFrame:
     """The current table: per key, the row from the greatest batch."""
-    paths = _live_paths(spark, table_dir)
+    paths = _committed_attempts(spark, table_dir)
     if not paths:
         return spark.createDataFrame([], schema)
     log = spark.read.option("basePath", table_dir).parquet(*paths)
@@ -81,21 +84,6 @@ def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], schema
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], schema) -> int | None:
-    """Write the current table as a committed attempt of the latest batch, so
-    later reads start from it instead of every batch before it.  Nothing is
-    removed; returns the batch the compaction belongs to (None if empty)."""
-    attempts = _committed_attempts(spark, table_dir)
-    if not attempts:
-        return None
-    last = max(batch for batch, _, _ in attempts)
-    current = read_latest(spark, table_dir, keys, schema)
-    current.write.mode("errorifexists").parquet(
-        f"{table_dir.rstrip('/')}/batch={last}/attempt={_COMPACTED}{uuid.uuid4().hex}"
-    )
-    return last
-
-
 def read_reduced(
     spark: SparkSession, table_dir: str, schema, reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

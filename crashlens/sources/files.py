@@ -100,6 +100,15 @@ def write_report(
     ordered.write.mode(mode).option("header", True).csv(path)
 
 
+def read_site_report(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """Load a saved site report, as CSV with a header or parquet, ``street1`` back to ``''``."""
+    if file_format == "csv":
+        report = spark.read.option("header", True).option("enforceSchema", False).schema(schemas.SITES).csv(path)
+    else:
+        report = spark.read.parquet(path).select(*schemas.SITES.fieldNames())
+    return report.withColumn("street1", F.coalesce(F.col("street1"), F.lit("")))
+
+
 def write_geojson(documents: DataFrame, path: str, column: str = "geojson", mode: str = "errorifexists") -> None:
     """Write one JSON document per row as text, e.g. a FeatureCollection.
 

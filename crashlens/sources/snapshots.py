@@ -30,6 +30,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """A short text that ``write_note`` left, or None."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    file = fs.open(hpath)
+    try:
+        return file.readUTF()
+    finally:
+        file.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Leave a short text beside a table's data, where its readers skip it."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    file = fs.create(hpath, True)
+    try:
+        file.writeUTF(text)
+    finally:
+        file.close()
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers of the snapshots whose write committed, ascending."""
     fs, root, jvm = _fs_and_path(spark, table_dir)
@@ -74,19 +96,27 @@ def upsert(
     table_dir: str,
     batch: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    batch_id: str | None = None,
 ) -> int:
     """Merge ``batch`` into the current snapshot and commit the next one.
 
-    ``merge(current, batch)`` must be idempotent for reruns to be safe; with no
+    Reruns are safe if ``merge(current, batch)`` is idempotent, or with a
+    ``batch_id``: a batch whose snapshot committed isn't merged again.  With no
     snapshot yet, the batch is merged into an empty table of its own schema.
     Returns the committed version number.
     """
     versions = committed_versions(spark, table_dir)
+    note = f"{table_dir.rstrip('/')}/_batches/{batch_id}"
+    merged_in = read_note(spark, note) if batch_id else None
+    if merged_in and int(merged_in) in versions:
+        return int(merged_in)
     if versions:
         current = spark.read.parquet(_version_path(table_dir, versions[-1]))
     else:
         current = spark.createDataFrame([], batch.schema)
     version = _next_version(spark, table_dir)
+    if batch_id:
+        write_note(spark, note, str(version))
     merge(current, batch).write.mode("errorifexists").parquet(_version_path(table_dir, version))
     return version
 
@@ -145,8 +175,9 @@ def upsert_partitioned(
     else:
         current = spark.createDataFrame([], batch.schema)
     version = _next_version(spark, table_dir)
-    merged = merge(current, batch)
-    merged.withColumn(_PART, partition).write.mode("errorifexists").partitionBy(_PART).parquet(
+    # One more shuffle by partition, so that each gets one file and not one from every task.
+    merged = merge(current, batch).withColumn(_PART, partition).repartition(_PART)
+    merged.write.mode("errorifexists").partitionBy(_PART).parquet(
         _version_path(table_dir, version)
     )
     return version

@@ -67,7 +67,7 @@ def proximity_alerts(
     """
     probes = feed_stream(spark, probe_folder, schemas.PROBES, file_glob, files_per_batch)
     candidates = proximity.site_candidates(site_report).persist(StorageLevel.MEMORY_AND_DISK)
-    write = changelog.batch_writer(output_dir)
+    write = changelog.batch_writer(output_dir, checkpoint_dir)
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
         alerts = proximity.proximity_alerts(
@@ -106,7 +106,7 @@ def device_danger_windows(
     """
     probes = feed_stream(spark, probe_folder, schemas.PROBES, file_glob, files_per_batch)
     candidates = proximity.site_candidates(site_report).persist(StorageLevel.MEMORY_AND_DISK)
-    write = changelog.batch_writer(table_dir)
+    write = changelog.batch_writer(table_dir, checkpoint_dir)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         alerts = proximity.proximity_alerts(

@@ -73,7 +73,7 @@ def dedupe_collisions(
     records = feed_stream(spark, feed_folder, schemas.COLLISIONS, file_glob, files_per_batch)
     first = feed.first_arrivals(records)
     query = start(
-        first.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(table_dir)),
+        first.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(table_dir, checkpoint_dir)),
         checkpoint_dir,
         until_caught_up,
     )
@@ -94,27 +94,23 @@ def daily_borough_counts(
     checkpoint_dir: str,
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
-    late_days: int = 400,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Running casualties and incidents per crash day and borough, late rows included.
 
-    Rows are cleaned as in the batch job; the state of a day is kept until the
-    watermark passes ``late_days`` (plus a day) beyond it, so a record arriving
-    up to that late still updates its day.
+    Rows are cleaned as in the batch job.  There is one row of state per day and
+    borough and no watermark, so a record counts however late it arrives, and a
+    mistyped future date can't shut others out.
     """
     records = feed_stream(spark, feed_folder, schemas.COLLISIONS, file_glob, files_per_batch)
     clean = cleaning.clean_collisions(records, keep=("crash_date",))
     dated = clean.withColumn("crash_day", feed.crash_day(F.col("crash_date"))).where(F.col("crash_day").isNotNull())
-    watermarked = dated.withColumn("_event_day", F.col("crash_day").cast("timestamp")).withWatermark(
-        "_event_day", f"{late_days + 1} days"
-    )
-    counts = watermarked.groupBy("crash_day", "_event_day", "borough").agg(
+    counts = dated.groupBy("crash_day", "borough").agg(
         F.sum("total").cast("long").alias("casualties"), F.count(F.lit(1)).alias("incidents")
     )
     query = start(
         counts.select(*DAILY_COUNTS.fieldNames()).writeStream.outputMode("update").foreachBatch(
-            changelog.batch_writer(table_dir)
+            changelog.batch_writer(table_dir, checkpoint_dir)
         ),
         checkpoint_dir,
         until_caught_up,

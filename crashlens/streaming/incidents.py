@@ -54,7 +54,7 @@ def site_counts(
         F.sum("longitude").alias("sum_longitude"),
     )
     query = start(
-        sums.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(table_dir)),
+        sums.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(table_dir, checkpoint_dir)),
         checkpoint_dir,
         until_caught_up,
     )
@@ -92,7 +92,7 @@ def borough_severity(
         F.sum("total").cast("long").alias("casualties"), F.count(F.lit(1)).alias("incidents")
     )
     query = start(
-        sums.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(table_dir)),
+        sums.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(table_dir, checkpoint_dir)),
         checkpoint_dir,
         until_caught_up,
     )

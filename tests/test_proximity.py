@@ -10,8 +10,8 @@ from crashlens.sources.tables import read_table
 from tests.conftest import data_dir, spark_rows
 from tests.rows import probes, site, site_report
 
-# A busy crossing with made-up counts.
-SITE_X = site("EAST 14 STREET", "3 AVENUE", 281, 40.73348324092524, -73.98673833487554, casualties=68)
+# A made-up busy crossing.
+SITE_X = site("MILL STREET", "HARBOR AVENUE", 250, 40.7, -73.9, casualties=50)
 
 
 def alerts_for(spark, positions, sites_rows, **kw):
@@ -19,13 +19,13 @@ def alerts_for(spark, positions, sites_rows, **kw):
 
 
 def test_exact_danger_vector(spark):
-    row = alerts_for(spark, [(40.7334832, -73.9867383)], [SITE_X]).first()
+    row = alerts_for(spark, [(40.7003, -73.9004)], [SITE_X]).first()
     assert row.level == "DANGER"
-    assert row.sq_distance == pytest.approx(2.8911783228359393e-15, rel=1e-9)
+    assert row.sq_distance == pytest.approx(0.0003**2 + 0.0004**2, rel=1e-6)
 
 
 def test_nearer_quiet_site_masks_busy_one(spark):
-    position = (40.7339903, -73.9867068)
+    position = (40.7005, -73.9)
     assert alerts_for(spark, [position], [SITE_X]).first().level == "DANGER"
     quiet = site("QUIET ST", "SMALL AVE", 3, position[0], position[1])
     row = alerts_for(spark, [position], [SITE_X, quiet]).first()
@@ -128,13 +128,13 @@ def test_join_plans_have_no_nested_loop_or_python(spark):
 def test_links_round_half_up(spark):
     # 40.00390625 is exact in binary, so both halves round toward +infinity.
     df = spark.createDataFrame(
-        [(1, 40.00390625, -40.00390625), (2, None, 1.0), (3, 40.7334832, -73.9867383)],
+        [(1, 40.00390625, -40.00390625), (2, None, 1.0), (3, 40.7123456, -73.9654321)],
         "probe_id long, latitude double, longitude double",
     )
     rows = {r.probe_id: r.link for r in proximity.probe_position_links(df).collect()}
     assert rows[1] == "https://www.google.com/maps/search/?api=1&query=40.0039063,-40.0039062"
     assert rows[2] is None
-    assert rows[3].endswith("query=40.7334832,-73.9867383")
+    assert rows[3].endswith("query=40.7123456,-73.9654321")
 
 
 def test_split_cells_give_the_same_nearest_sites(spark):
@@ -164,3 +164,19 @@ def test_split_cells_give_the_same_nearest_sites(spark):
                 best = (d, s0, s1 or "")
         brute[pid] = None if best is None else best[1]
     assert {r.probe_id: r.street0 for r in split} == brute
+
+
+def test_splitting_cells_never_changes_the_nearest_site(spark):
+    rng = random.Random(8)
+    for trial in range(3):
+        sites_rows = [site(f"S{i}", "X", 150, 40.7 + rng.uniform(-4e-4, 4e-4), -73.9 + rng.uniform(-4e-4, 4e-4)) for i in range(7)]
+        positions = [(40.7 + rng.uniform(-1e-3, 1e-3), -73.9 + rng.uniform(-1e-3, 1e-3)) for _ in range(60)]
+        probe_df = probes(spark, positions)
+        probe_df = probe_df.unionByName(probe_df.limit(10))  # repeated ids
+        report = site_report(spark, sites_rows)
+        results = [
+            spark_rows(proximity.nearest_site(probe_df, None, candidates=proximity.site_candidates(report, max_candidates=most)))
+            for most in (1, 3, 4096)
+        ]
+        assert results[0] == results[1] == results[2]
+        assert len(results[0]) == 70

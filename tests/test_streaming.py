@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crashlens.operators import cleaning, feed, proximity, sites
@@ -119,20 +121,17 @@ def test_continuous_run_returns_stoppable_queries(spark, scratch_dir):
     assert spark_rows(got) == spark_rows(cleaning.clean_collisions(table))
 
 
-def test_compacted_changelog_reads_the_same(spark, scratch_dir):
-    from crashlens.sources import changelog
-
-    incident_rows = read_table(spark, data_dir("odd"), "incidents")
-    incident_dir = os.path.join(scratch_dir, "incidents_in")
-    chunks = split_into_files(incident_rows, incident_dir, 3, "latitude")
-    for i, chunk in enumerate(chunks[:2]):
-        arrive(chunk, incident_dir, i)
-        incident_jobs.site_counts(spark, incident_dir, f"{scratch_dir}/sites", f"{scratch_dir}/ck")
-    before = spark_rows(incident_jobs.read_site_counts(spark, f"{scratch_dir}/sites"))
-    assert changelog.compact(spark, f"{scratch_dir}/sites", ["street0", "street1"], incident_jobs.SITE_SUMS) == 1
-    assert spark_rows(incident_jobs.read_site_counts(spark, f"{scratch_dir}/sites")) == before
-    arrive(chunks[2], incident_dir, 2)
-    incident_jobs.site_counts(spark, incident_dir, f"{scratch_dir}/sites", f"{scratch_dir}/ck")
-    assert spark_rows(incident_jobs.read_site_counts(spark, f"{scratch_dir}/sites")) == spark_rows(
-        sites.by_site(incident_rows)
-    )
+def test_future_dates_and_backfills_lose_no_rows(spark, scratch_dir):
+    days = ["05/01/2022", "03/19/2202", "05/01/2022", "01/02/2019"]
+    table = read_table(spark, data_dir("sf0.001"), "collisions")
+    row = table.join(cleaning.clean_collisions(table, keep=("collision_id",)), "collision_id", "left_semi").limit(1)
+    row = spark.createDataFrame(row.collect(), row.schema).select(*table.columns)
+    incoming = f"{scratch_dir}/incoming"
+    for i, day in enumerate(days):
+        arrive(row.withColumn("crash_date", F.lit(day)), incoming, i)
+        feed_jobs.daily_borough_counts(spark, incoming, f"{scratch_dir}/daily", f"{scratch_dir}/ck")
+    got = {str(r.crash_day): r.incidents for r in feed_jobs.read_daily_counts(spark, f"{scratch_dir}/daily").collect()}
+    assert got == {"2022-05-01": 2, "2202-03-19": 1, "2019-01-02": 1}
+    # Another checkpoint numbers its batches anew, so it may not write to the same table.
+    with pytest.raises(StreamingQueryException, match="another checkpoint folder"):
+        feed_jobs.daily_borough_counts(spark, incoming, f"{scratch_dir}/daily", f"{scratch_dir}/other")
