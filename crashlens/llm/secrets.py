@@ -70,8 +70,7 @@ def character_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> lis
 
     Learned from about ``documents`` rows, chosen by a hash of the id.  Strings
     that the patterns catch are the random samples; words of letters are the
-    ordinary ones.  Pairs never seen count as a little of each, so with no sample
-    at all the random model is even.  At most one number per pair and label comes
+    ordinary ones.  With no sample at all, a model is even.  At most one number per pair and label comes
     to the driver, whatever the size of the table.
     """
     rows = max(docs.count(), 1)
@@ -91,11 +90,14 @@ def character_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> lis
     for label, pair, times in pairs.groupBy("label", "pair").count().collect():
         counts[label][pair] = times
     table = [0.0] * (_WIDTH * _WIDTH)
+    # A pair seldom seen counts as much as its second character does anywhere.
+    single = {label: {b: sum(seen.get(a + b, 0) for a in ALPHABET) + 0.5 for b in ALPHABET} for label, seen in counts.items()}
     for a in ALPHABET:
         after = {label: sum(seen.get(a + b, 0) for b in ALPHABET) for label, seen in counts.items()}
         for b in ALPHABET:
             chance = {
-                label: (seen.get(a + b, 0) + 0.5) / (after[label] + 0.5 * len(ALPHABET)) for label, seen in counts.items()
+                label: (seen.get(a + b, 0) + 5 * single[label][b] / sum(single[label].values())) / (after[label] + 5)
+                for label, seen in counts.items()
             }
             table[(ord(a) - _FIRST) * _WIDTH + ord(b) - _FIRST] = math.log(chance[1] / chance[0])
     return table
