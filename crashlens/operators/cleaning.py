@@ -165,15 +165,3 @@ def street_key_variants(records: DataFrame) -> DataFrame:
     return spellings.groupBy("street0", "street1").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("rows")
     )
-
-
-def valid_records(records: DataFrame) -> DataFrame:
-    """The raw records that pass every cleaning rule, columns unchanged."""
-    annotated = annotate_records(records)
-    return annotated.where(F.col("reason").isNull()).select(*records.columns)
-
-
-def project_incidents(annotated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The incident columns, in order, from rows annotated by :func:`annotate_records`;
-    ``keep`` carries extra columns (such as the record key) in front."""
-    return annotated.select(*_incident_projection(keep))
