@@ -30,6 +30,7 @@ from crashlens.sources.tables import read_table
 GROUP_DOCUMENTS = 1000
 GROUP_SHINGLES = 250_000
 _RESHUFFLES = 8
+_JUMPS = 2
 
 
 def _size_classes(percent: int) -> list[int]:
@@ -126,7 +127,7 @@ def _open_groups(percent: int):
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         docs = table["doc_id"].to_numpy()
-        second = table["side"].to_numpy().astype(bool)
+        second = table["second"].to_numpy()
         lists = table["shingles"].chunk(0)
         sizes = np.diff(lists.offsets.to_numpy())
         _, tokens = np.unique(lists.flatten().to_numpy(), return_inverse=True)
@@ -168,30 +169,32 @@ def _links(docs: DataFrame, profiles: DataFrame, classes: DataFrame, width: int,
     keys = profiles.select("a", F.explode("keys").alias("key"))
     owners = keys.groupBy("key").agg(F.min("a").alias("leader"), F.max("a").alias("last")).where("leader < last")
     shared = materialize(keys.join(owners.select("key", "leader"), "key").distinct(), "shared_keys")
-    # A set joins the group of the least set that it shares a key with.
-    leaders = shared.groupBy("a").agg(F.min("leader").alias("leader"))
-    members = classes.join(leaders, "a").select("a", "doc_id", "n_shingles", "leader")
+    # A set joins the group of the least set that it shares a key with, and then that one's own group.
+    leaders = materialize(shared.groupBy("a").agg(F.min("leader").alias("leader")), "text_leaders")
+    for _ in range(_JUMPS):
+        heads = leaders.select(F.col("a").alias("leader"), F.col("leader").alias("head"))
+        leaders = leaders.join(heads, "leader").select("a", F.col("head").alias("leader"))
+    members = materialize(classes.join(leaders, "a").select("a", "doc_id", "n_shingles", "leader"), "text_members")
     parts = members.groupBy("leader").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / GROUP_DOCUMENTS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts")
+        F.count(F.lit(1)).alias("texts"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / GROUP_DOCUMENTS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"),
     )
-    members = materialize(
-        members.join(parts, "leader").select("a", "doc_id", F.xxhash64("leader", F.pmod(F.xxhash64("a"), "parts")).alias("group")),
-        "text_groups",
+    group = F.xxhash64("leader", F.pmod(F.xxhash64("a"), "parts")).alias("group")
+    members = materialize(members.join(parts, "leader").select("a", "doc_id", group, "texts"), "text_groups")
+    # The matrix tells which groups have a key.  A text is held against its own group, and against others that have one of its keys.
+    held = materialize(shared.select("a", "key").join(members, "a").select("doc_id", "key", "group"), "group_keys")
+    several = held.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    held = materialize(held.join(several, "key"), "split_keys")
+    others = held.select("key", F.col("group").alias("other")).distinct()
+    across = held.join(others, "key").where("group <> other").select(
+        "doc_id", F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"), (F.col("group") > F.col("other")).alias("second")
     )
-    matrix = materialize(shared.select("a", "key").join(members, "a").select("key", "group").distinct(), "group_keys")
-    others = matrix.select("key", F.col("group").alias("other"))
-    pairs = materialize(matrix.join(others, "key").where("group <= other").select("group", "other").distinct(), "group_pairs")
+    within = members.where("texts > 1").select("doc_id", "group", F.col("group").alias("other"), F.lit(False).alias("second"))
+    compared = materialize(within.unionByName(across.distinct()), "group_pairs")
 
     chosen = docs.join(members.select("doc_id"), "doc_id", "left_semi")
-    sets = chosen.mapInArrow(_shingle_sets(width), "doc_id long, shingles array<long>").join(members.drop("a"), "doc_id")
-    sets = materialize(sets, "shingle_sets")
-    first = pairs.join(sets, "group").select("group", "other", F.lit(0).alias("side"), "doc_id", "shingles")
-    second = (
-        pairs.where("group < other")
-        .join(sets.withColumnRenamed("group", "other"), "other")
-        .select("group", "other", F.lit(1).alias("side"), "doc_id", "shingles")
-    )
-    return first.unionByName(second).groupBy("group", "other").applyInArrow(_open_groups(percent), "x long, y long")
+    sets = chosen.mapInArrow(_shingle_sets(width), "doc_id long, shingles array<long>").join(compared, "doc_id")
+    return sets.groupBy("group", "other").applyInArrow(_open_groups(percent), "x long, y long")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
