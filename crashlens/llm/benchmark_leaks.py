@@ -1,12 +1,12 @@
 """Benchmark items that occur in documents, word for word or paraphrased.
 
-The benchmark's passages, weighted by how rare their words are among all documents,
-span a space that a randomised singular value decomposition cuts to its main
-directions.  Passages of all documents are projected into it, and those close to an
-item's are candidates.  A candidate is a leak if it has most of the item's words in
+The benchmark's passages are weighted by how rare their words are among all documents.
+A randomised singular value decomposition turns so many of them at a time into a space
+that it has a direction for each, so that none is lost.  Passages of all documents are
+projected into these spaces, and those close to an item's are candidates.  A candidate is a leak if it has most of the item's words in
 order, or half of them together with its answer, the item's last words.
 
-The benchmark is taken in blocks.  Each block's space has a bounded size and goes to
+The benchmark is taken in blocks.  Each block's spaces have a bounded size and go to
 where the documents are read, so documents are never shuffled.
 """
 
@@ -23,10 +23,11 @@ from crashlens.llm.words import slices, word_hashes
 from crashlens.session import materialize
 from crashlens.sources.tables import read_table
 
-BLOCK_ITEMS = 500
-DIRECTIONS = 256
+BLOCK_WORDS = 20_000  # words of the items that are searched for in one reading of the documents
+DIRECTIONS = 256  # of a space, and the most passages in it
 PASSAGE = 32  # words of an item that are searched for at once
 WINDOW, STEP = 32, 8  # words of a document's passage, and from one to the next
+AT_ONCE = 1024  # passages of documents that are projected together
 LEAST_COSINE = 0.5
 SAME_ORDER = 0.7  # share of an item's words in order that makes a leak
 WITH_ANSWER = 0.5  # the same where the answer is there too
@@ -60,8 +61,8 @@ def _rare(rarity: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return rarity[(hashes >> np.uint64(64 - _RARITY_BITS)).astype(np.int64)]
 
 
-def passage_space(passages: list[np.ndarray], rarity: np.ndarray, directions: int = DIRECTIONS) -> tuple[np.ndarray, ...]:
-    """The words of ``passages`` (hashes), each word's place in their main directions, and each passage's."""
+def passage_space(passages: list[np.ndarray], rarity: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The words of ``passages`` (hashes), each word's place in a space with as many directions as passages, and each passage's."""
     known = np.unique(np.concatenate(passages))
     matrix = np.zeros((len(passages), len(known)), dtype=np.float32)
     for row, passage in zip(matrix, passages):
@@ -69,7 +70,7 @@ def passage_space(passages: list[np.ndarray], rarity: np.ndarray, directions: in
     matrix *= np.sqrt(_rare(rarity, known))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     # Randomised decomposition: a random image of the rows, sharpened by two more turns through the matrix.
-    image = matrix @ np.random.default_rng(1).normal(size=(len(known), min(directions, len(passages)))).astype(np.float32)
+    image = matrix @ np.random.default_rng(1).normal(size=(len(known), len(passages))).astype(np.float32)
     for _ in range(2):
         image = matrix @ (matrix.T @ np.linalg.qr(image)[0])
     basis = np.linalg.svd(np.linalg.qr(image)[0].T @ matrix, full_matrices=False)[2]
@@ -91,47 +92,57 @@ def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
 
 def _finder(items: list[tuple[int, np.ndarray]], rarity: np.ndarray, least_cosine: float):
     cut = [(i, words[at : at + PASSAGE]) for i, (_, words) in enumerate(items) for at in range(0, max(len(words) - PASSAGE // 2, 1), PASSAGE)]
-    owner = np.array([i for i, _ in cut])
-    known, places, queries = passage_space([passage for _, passage in cut], rarity)
+    spaces = []
+    for first in range(0, len(cut), DIRECTIONS):
+        owner, passages = zip(*cut[first : first + DIRECTIONS])
+        spaces.append((np.array(owner), *passage_space(passages, rarity)))
     maybe = np.zeros(1 << 22, dtype=bool)
-    maybe[known >> np.uint64(42)] = True
-
-    def candidates(words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Starts of passages and the items that they are close to."""
-        at = np.flatnonzero(maybe[words >> np.uint64(42)])
-        row = np.minimum(np.searchsorted(known, words[at]), len(known) - 1)
-        at, row = at[known[row] == words[at]], row[known[row] == words[at]]
+    for _, known, _, _ in spaces:
+        maybe[known >> np.uint64(42)] = True
+
+    def candidates(words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Documents, starts of passages in them, and the items that they are close to."""
+        lengths = np.diff(rows)
+        counts = np.where(lengths > 0, -(-np.maximum(lengths - WINDOW + STEP, 1) // STEP), 0)
+        doc = np.repeat(np.arange(len(counts)), counts)
+        starts = rows[doc] + STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts))
+        ends = np.minimum(starts + WINDOW, rows[doc + 1])
         weight = _rare(rarity, words)
-        shared = np.zeros(len(words))
-        shared[at] = weight[at]
-        starts = np.arange(0, max(len(words) - WINDOW + STEP, 1), STEP)
-        ends = np.minimum(starts + WINDOW, len(words))
         sums = np.concatenate([[0], np.cumsum(weight, dtype=np.float64)])
-        shares = np.concatenate([[0], np.cumsum(shared)])
         length = sums[ends] - sums[starts]
-        # A passage can't be closer to an item than the weight of the words that the benchmark has at all.
-        for i in np.flatnonzero(shares[ends] - shares[starts] >= least_cosine**2 * length):
-            some = row[np.searchsorted(at, starts[i]) : np.searchsorted(at, ends[i])]
-            cosines = queries @ places[some].sum(axis=0) / np.sqrt(length[i])
-            for item in np.unique(owner[cosines >= least_cosine]):
-                yield int(starts[i]), int(item)
+        common = np.flatnonzero(maybe[words >> np.uint64(42)])
+        for owner, known, places, queries in spaces:
+            row = np.minimum(np.searchsorted(known, words[common]), len(known) - 1)
+            hit = known[row] == words[common]
+            at, row = common[hit], row[hit]
+            shares = np.concatenate([[0], np.cumsum(weight[at], dtype=np.float64)])
+            first, last = np.searchsorted(at, starts), np.searchsorted(at, ends)
+            # A passage can't be closer to an item than the weight of the words that the space has at all.
+            close = np.flatnonzero((last > first) & (shares[last] - shares[first] >= least_cosine**2 * length))
+            for some in np.split(close, range(AT_ONCE, len(close), AT_ONCE)):
+                if len(some):
+                    sizes = last[some] - first[some]
+                    begin = np.cumsum(sizes) - sizes
+                    inside = np.arange(sizes.sum()) + np.repeat(first[some] - begin, sizes)
+                    cosines = np.add.reduceat(places[row[inside]], begin) @ queries.T / np.sqrt(length[some])[:, None]
+                    passage, query = np.nonzero(cosines >= least_cosine)
+                    for i, item in sorted(set(zip(some[passage].tolist(), owner[query].tolist()))):
+                        yield int(doc[i]), int(starts[i]), item
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in slices(batch.column(1)):
+            for first, _, data, offsets in slices(batch.column(1)):
                 hashes, rows = word_hashes(data, offsets)
-                found = []
-                for i in range(end - first):
-                    words, best = hashes[rows[i] : rows[i + 1]], {}
-                    for start, item in candidates(words) if len(words) else ():
-                        whole = items[item][1]
-                        near = words[max(0, start - len(whole)) : start + WINDOW + len(whole)]
-                        share = common_in_order(whole, near) / len(whole)
-                        answer = whole[-ANSWER:]
-                        told = common_in_order(answer, near) == len(answer)
-                        if share >= SAME_ORDER or share >= WITH_ANSWER and told:
-                            best[item] = max(best.get(item, (0.0, False)), (share, told))
-                    found += [(first + i, items[item][0], *values) for item, values in sorted(best.items())]
+                best: dict[tuple[int, int], tuple[float, bool]] = {}
+                for doc, start, item in candidates(hashes, rows):
+                    whole = items[item][1]
+                    near = hashes[max(rows[doc], start - len(whole)) : min(rows[doc + 1], start + WINDOW + len(whole))]
+                    share = common_in_order(whole, near) / len(whole)
+                    answer = whole[-ANSWER:]
+                    told = common_in_order(answer, near) == len(answer)
+                    if share >= SAME_ORDER or share >= WITH_ANSWER and told:
+                        best[doc, item] = max(best.get((doc, item), (0.0, False)), (share, told))
+                found = [(first + doc, items[item][0], *values) for (doc, item), values in sorted(best.items())]
                 row, ids, shares, told = zip(*found) if found else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -164,7 +175,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = LEAS
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     items = materialize(items.mapInArrow(_item_words, "item_id long, words binary").where("length(words) > 0"), "benchmark_words")
-    blocks = items.count() // BLOCK_ITEMS + 1
+    blocks = (items.agg(F.sum(F.length("words"))).first()[0] or 0) // (8 * BLOCK_WORDS) + 1
     schema = "doc_id long, item_id long, share double, answer boolean"
     leaks = docs.sparkSession.createDataFrame([], schema)
     rarity = word_rarity(docs)

@@ -99,6 +99,17 @@ def test_benchmark_items_are_found_whole_and_paraphrased(spark):
     assert left.count() == 40
 
 
+@pytest.mark.parametrize("n", [500, 2000])
+def test_every_verbatim_item_of_a_large_benchmark_is_found(spark, n):
+    rng = random.Random(n)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items = [words(rng.randrange(32, 60)) for _ in range(n)]
+    docs = [(i, " ".join(words(rng.randrange(90)) + item + words(50))) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(frame(spark, docs), benchmark).collect()}
+    assert got == {(i, i) for i in range(n)}
+
+
 def test_packing_keeps_every_token_in_few_sequences(spark):
     rng = random.Random(7)
     rows = [(i, "Isn't it, <|endoftext|> é?! " * rng.randrange(60)) for i in range(60)] + ODD[:4]
