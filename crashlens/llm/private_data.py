@@ -3,8 +3,8 @@
 E-mail and network addresses, card and telephone numbers are found by pattern and
 count as protected.  A word near one may reveal it as surely as the value itself: a
 user name, a nickname, a customer number.  How strongly is estimated from the whole
-corpus: of all documents with the word, how many have it next to that value, in
-different lines?  Words that pass a threshold are replaced by a general label too.
+corpus: of all different texts with the word, how many have it next to that value?
+Words that pass a threshold are replaced by a general label too.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ NUMBERS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 NEAR = 8  # words on either side of a value
-LEAST_LINES = 3  # different lines that have a word next to the same value
-LEAST_SHARE = 0.5  # of the documents with the word, those that have it next to that value
+LEAST_TEXTS = 3  # different texts that have a word next to the same value
+LEAST_SHARE = 0.5  # of the different texts with the word, those that have it next to that value
 BLOCK_TERMS = 1_000_000
 _SPANS = "array<struct<rank:int,start:int,end:int>>"
 
@@ -73,10 +73,10 @@ def _hashed(value: str) -> int:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words near protected values: hashes of the value, the word and the line."""
+    """Words near protected values: hashes of the value, the word and the text."""
     for batch in batches:
         rows: set[tuple[int, int, int]] = set()
-        for text in batch.column(0):
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py() or ""
             for _, start, end in known_spans(text):
                 begin, stop = text.rfind("\n", 0, start) + 1, text.find("\n", end)
@@ -85,53 +85,71 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if near:
                     _, _, data, offsets = next(slices(pa.array([" ".join(near)])))
                     words = word_hashes(data, offsets)[0].view(np.int64).tolist()
-                    value, line = _hashed(text[start:end]), _hashed(text[begin:stop])
-                    rows.update((value, word, line) for word in words)
+                    value = _hashed(text[start:end])
+                    rows.update((value, word, key) for word in words)
         columns = zip(*rows) if rows else [[]] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["value", "word", "line"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["value", "word", "key"])
 
 
-def _word_documents(wanted: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts_with(wanted: np.ndarray, most: np.ndarray):
+    """Hashes of the different texts that have each word of ``wanted``.  Of a word in more than ``most`` texts, one more is enough to rule it out."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(wanted), dtype=np.int64)
+        seen: set[int] = set()
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column(0)):
+            keys = batch.column(0).to_numpy()
+            for first, end, data, offsets in slices(batch.column(1)):
+                new = np.zeros(end - first, dtype=bool)
+                for row, key in enumerate(keys[first:end].tolist()):
+                    if key not in seen:
+                        seen.add(key)
+                        new[row] = True
                 hashes, rows = word_hashes(data, offsets)
                 place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-                hit = np.flatnonzero(wanted[place] == hashes)
-                owner = np.searchsorted(rows, hit, side="right")
-                totals += np.bincount(np.unique(np.column_stack([owner, place[hit]]), axis=0)[:, 1], minlength=len(wanted))
-        found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(wanted[found].view(np.int64)), pa.array(totals[found])], ["word", "documents"])
+                hit = np.flatnonzero((wanted[place] == hashes) & np.repeat(new, np.diff(rows)) & (totals[place] <= most[place]))
+                owner = np.searchsorted(rows, hit, side="right") - 1
+                word, owner = np.divmod(np.unique(place[hit] * len(new) + owner), len(new))
+                nth = np.arange(len(word)) - np.searchsorted(word, word)
+                few = totals[word] + nth <= most[word]
+                word, owner = word[few], owner[few]
+                np.add.at(totals, word, 1)
+                yield pa.RecordBatch.from_arrays([pa.array(wanted[word].view(np.int64)), pa.array(keys[first:end][owner])], ["word", "key"])
 
-    return count
+    return find
 
 
-def _blocks(words: DataFrame) -> Iterator[np.ndarray]:
-    """The table's word hashes in sorted arrays of about ``BLOCK_TERMS``."""
+def _blocks(words: DataFrame) -> Iterator[pa.Table]:
+    """The table in parts of about ``BLOCK_TERMS`` rows, each by its words' hashes, which are distinct."""
     blocks = words.count() // BLOCK_TERMS + 1
     for block in range(blocks):
-        rows = words.where(F.pmod("word", F.lit(blocks)) == block).select("word").toArrow()
+        rows = words.where(F.pmod("word", F.lit(blocks)) == block).toArrow()
         if rows.num_rows:
-            yield np.sort(rows["word"].to_numpy().view(np.uint64))
+            yield rows.take(np.argsort(_hashes(rows)))
+
+
+def _hashes(rows: pa.Table) -> np.ndarray:
+    return rows["word"].to_numpy().view(np.uint64)
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
     """``word, bits``: hashes of words that give a protected value away, and by how much.
 
-    ``bits`` is the pointwise information: how much likelier the value is in a document
-    with the word than in any.  Copies of a line count once, so that a much copied text
-    doesn't make all its words look telling.  All documents are counted."""
-    near = materialize(docs.select("text").mapInArrow(_neighbours, "value long, word long, line long").distinct(), "near_values")
-    pairs = near.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= LEAST_LINES)
+    ``bits`` is the pointwise information: how much likelier the value is in a text with
+    the word than in any.  Everything is counted in different texts, so that copies of a
+    document change nothing.  All documents are counted."""
+    texts = docs.select(F.xxhash64("text").alias("key"), "text")
+    near = materialize(texts.mapInArrow(_neighbours, "value long, word long, key long").distinct(), "near_values")
+    pairs = near.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= LEAST_TEXTS)
     pairs = materialize(pairs, "telling_pairs")
-    values = near.groupBy("value").agg(F.count_distinct("line").alias("lines"))
-    counts = docs.sparkSession.createDataFrame([], "word long, documents long")
-    for wanted in _blocks(pairs.select("word").distinct()):
-        counts = counts.unionByName(docs.select("text").mapInArrow(_word_documents(wanted), "word long, documents long"))
-    counts = counts.groupBy("word").agg(F.sum("documents").alias("documents"))
-    share = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
-    bits = F.log2(share * F.lit(max(docs.count(), 1)) / F.col("lines"))
+    values = near.groupBy("value").agg(F.count_distinct("key").alias("with_value"))
+    found = docs.sparkSession.createDataFrame([], "word long, key long")
+    for wanted in _blocks(pairs.groupBy("word").agg(F.max("together").alias("together"))):
+        most = np.floor(wanted["together"].to_numpy() / LEAST_SHARE).astype(np.int64)
+        found = found.unionByName(texts.mapInArrow(_texts_with(_hashes(wanted), most), "word long, key long"))
+    counts = found.distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    share = F.least(F.col("together") / F.col("texts"), F.lit(1.0))
+    bits = F.log2(share * F.lit(max(texts.select("key").distinct().count(), 1)) / F.col("with_value"))
     telling = pairs.join(counts, "word").join(values, "value").where((share >= LEAST_SHARE) & (bits > 0))
     return materialize(telling.groupBy("word").agg(F.max(bits).alias("bits")), "revealing_terms")
 
@@ -167,7 +185,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     end exclusive), by kind and then start; terms don't overlap other spans.  A null text
     has none.  Repeated rows are searched one by one; other columns are ignored."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = list(_blocks(revealing_terms(docs))) or [None]
+    blocks = [_hashes(terms) for terms in _blocks(revealing_terms(docs).select("word"))] or [None]
     schema = f"doc_id long, text string, spans {_SPANS}"
     found = docs.mapInArrow(_span_finder(blocks[0], True), schema)
     for terms in blocks[1:]:

@@ -83,6 +83,18 @@ def test_private_data_and_the_words_that_reveal_it(spark):
     assert scrubbed[12] == rows[7][1]
 
 
+def test_copies_of_documents_change_no_revealing_term(spark):
+    # Made-up people: a nickname in five notes, and a name in the same signature line of five letters.
+    rows = [(i, f"note {i} from zed77 bob@example.org about {i * 7}") for i in range(5)]
+    rows += [(i, f"letter {i} about item {i * 3}\nYours, Quillon ann@example.org") for i in range(10, 15)]
+    rows += [(i, f"a note or letter from item {i} about yours,") for i in range(20, 60)]
+    for copies in (1, 3):
+        scrubbed = {r.doc_id: r.text for r in private_data.scrub(frame(spark, rows * copies)).collect()}
+        assert scrubbed[3] == "note 3 from [term] [email] about 21"
+        assert scrubbed[12] == "letter 12 about item 36\nYours, [term] [email]"
+        assert scrubbed[25] == rows[15][1]
+
+
 def test_benchmark_items_are_found_whole_and_paraphrased(spark):
     rng = random.Random(6)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
