@@ -30,7 +30,7 @@ NUMBERS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-NEAR = 8  # words on either side of a value
+NEAR = 8  # words on either side of a value, also on other lines
 LEAST_TEXTS = 3  # different texts that have a word next to the same value
 LEAST_SHARE = 0.5  # of the different texts with the word, those that have it next to that value
 BLOCK_TERMS = 1_000_000
@@ -72,6 +72,15 @@ def _hashed(value: str) -> int:
     return int.from_bytes(blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def _words_around(text: str, start: int, end: int) -> list[str]:
+    reach = 16 * NEAR  # characters, more if the words don't end within them
+    while True:
+        before, after = text[max(0, start - reach) : start].split(), text[end : end + reach].split()
+        if (len(before) > NEAR or reach >= start) and (len(after) > NEAR or end + reach >= len(text)):
+            return [*before[-NEAR:], *after[:NEAR]]
+        reach *= 2
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words near protected values: hashes of the value, the word and the text."""
     for batch in batches:
@@ -79,9 +88,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py() or ""
             for _, start, end in known_spans(text):
-                begin, stop = text.rfind("\n", 0, start) + 1, text.find("\n", end)
-                stop = len(text) if stop < 0 else stop
-                near = [*text[begin:start].split()[-NEAR:], *text[end:stop].split()[:NEAR]]
+                near = _words_around(text, start, end)
                 if near:
                     _, _, data, offsets = next(slices(pa.array([" ".join(near)])))
                     words = word_hashes(data, offsets)[0].view(np.int64).tolist()

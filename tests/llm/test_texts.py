@@ -95,6 +95,15 @@ def test_copies_of_documents_change_no_revealing_term(spark):
         assert scrubbed[25] == rows[15][1]
 
 
+def test_terms_on_other_lines_than_the_value_are_found(spark):
+    # Made-up contact blocks: the name, the address and the user name each have a line.
+    rows = [(i, f"Report {i} on {i * 3}\nQuillon\n\nann@example.org\r\nzed77") for i in range(5)]
+    rows += [(i, f"Report {i} on {i * 3}") for i in range(10, 40)] + [(50, "Quillon" + " " * 500 + "wrote")]
+    scrubbed = {r.doc_id: r.text for r in private_data.scrub(frame(spark, rows)).collect()}
+    assert scrubbed[3] == "Report 3 on 9\n[term]\n\n[email]\r\n[term]"
+    assert scrubbed[50] == "[term]" + " " * 500 + "wrote"
+
+
 def test_benchmark_items_are_found_whole_and_paraphrased(spark):
     rng = random.Random(6)
     words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
