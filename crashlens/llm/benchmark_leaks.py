@@ -3,7 +3,8 @@
 The benchmark's passages are weighted by how rare their words are among all documents.
 A randomised singular value decomposition turns so many of them at a time into a space
 that it has a direction for each, so that none is lost.  Passages of all documents are
-projected into these spaces, and those close to an item's are candidates.  A candidate is a leak if it has most of the item's words in
+projected into these spaces, and those close to an item's, or with enough of it, are
+candidates.  A candidate is a leak if it has most of the item's words in
 order, or half of them together with its answer, the item's last words.
 
 The benchmark is taken in blocks.  Each block's spaces have a bounded size and go to
@@ -13,6 +14,7 @@ where the documents are read, so documents are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,10 @@ from crashlens.sources.tables import read_table
 BLOCK_WORDS = 20_000  # words of the items that are searched for in one reading of the documents
 DIRECTIONS = 256  # of a space, and the most passages in it
 PASSAGE = 32  # words of an item that are searched for at once
-WINDOW, STEP = 32, 8  # words of a document's passage, and from one to the next
-AT_ONCE = 1024  # passages of documents that are projected together
-LEAST_COSINE = 0.5
+LEAST_WIDTH = 4  # words; passages of documents are as wide as the item's, rounded up to a power of two, and a step
+STEPS = 4  # from one passage of a document to the next, in parts of that width
+AT_ONCE = 64  # passages of documents that are projected together
+LEAST_COSINE = 0.5  # also the least share of an item's passage, by weight, where the words around it are heavier
 SAME_ORDER = 0.7  # share of an item's words in order that makes a leak
 WITH_ANSWER = 0.5  # the same where the answer is there too
 ANSWER = 8  # words
@@ -84,50 +87,74 @@ def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
         where[word] = where.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
     row = full
-    for word in text.tolist():
-        met = row & where.get(word, 0)
+    for places in filter(None, map(where.get, text.tolist())):
+        met = row & places
         row = (row + met | row - met) & full
     return len(item) - row.bit_count()
 
 
+def _width(words: int) -> int:
+    return min(max(1 << (words - 1).bit_length(), LEAST_WIDTH), PASSAGE)
+
+
+def _norm(passage: np.ndarray, rarity: np.ndarray) -> float:
+    words, times = np.unique(passage, return_counts=True)
+    return float(np.sqrt((times.astype(np.float64) ** 2 * _rare(rarity, words)).sum()))
+
+
+def _windows(rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and end of passages that overlap so far that one of them has any ``width`` words in a row."""
+    step = width // STEPS
+    lengths = np.diff(rows)
+    counts = np.where(lengths > 0, -(-np.maximum(lengths - width, 1) // step), 0)
+    doc = np.repeat(np.arange(len(counts)), counts)
+    starts = rows[doc] + step * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts))
+    return doc, starts, np.minimum(starts + width + step, rows[doc + 1])
+
+
 def _finder(items: list[tuple[int, np.ndarray]], rarity: np.ndarray, least_cosine: float):
     cut = [(i, words[at : at + PASSAGE]) for i, (_, words) in enumerate(items) for at in range(0, max(len(words) - PASSAGE // 2, 1), PASSAGE)]
-    spaces = []
-    for first in range(0, len(cut), DIRECTIONS):
-        owner, passages = zip(*cut[first : first + DIRECTIONS])
-        spaces.append((np.array(owner), *passage_space(passages, rarity)))
+    # Passages of like width and weight share a space, so that light ones don't let every document near the others.
+    cut = sorted(((_width(len(passage)), float(_rare(rarity, passage).sum()), i, passage) for i, passage in cut), key=lambda c: c[:3])
+    spaces: dict[int, list[tuple]] = {}
     maybe = np.zeros(1 << 22, dtype=bool)
-    for _, known, _, _ in spaces:
-        maybe[known >> np.uint64(42)] = True
+    for width, same in groupby(cut, key=lambda c: c[0]):
+        same = list(same)
+        for first in range(0, len(same), DIRECTIONS):
+            _, weights, owner, passages = zip(*same[first : first + DIRECTIONS])
+            known, places, queries = passage_space(passages, rarity)
+            maybe[known >> np.uint64(42)] = True
+            norms = np.array([_norm(passage, rarity) for passage in passages])
+            spaces.setdefault(width, []).append((weights[0], norms, np.array(owner), known, places, queries))
 
     def candidates(words: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Documents, starts of passages in them, and the items that they are close to."""
-        lengths = np.diff(rows)
-        counts = np.where(lengths > 0, -(-np.maximum(lengths - WINDOW + STEP, 1) // STEP), 0)
-        doc = np.repeat(np.arange(len(counts)), counts)
-        starts = rows[doc] + STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts))
-        ends = np.minimum(starts + WINDOW, rows[doc + 1])
         weight = _rare(rarity, words)
         sums = np.concatenate([[0], np.cumsum(weight, dtype=np.float64)])
-        length = sums[ends] - sums[starts]
         common = np.flatnonzero(maybe[words >> np.uint64(42)])
-        for owner, known, places, queries in spaces:
+        for width, same in spaces.items():
+            doc, starts, ends = _windows(rows, width)
+            for i, item in close_to(same, words, weight, common, starts, ends, sums[ends] - sums[starts]):
+                yield int(doc[i]), int(starts[i]), item
+
+    def close_to(same, words, weight, common, starts, ends, length) -> Iterator[tuple[int, int]]:
+        for lightest, norms, owner, known, places, queries in same:
             row = np.minimum(np.searchsorted(known, words[common]), len(known) - 1)
             hit = known[row] == words[common]
             at, row = common[hit], row[hit]
             shares = np.concatenate([[0], np.cumsum(weight[at], dtype=np.float64)])
             first, last = np.searchsorted(at, starts), np.searchsorted(at, ends)
             # A passage can't be closer to an item than the weight of the words that the space has at all.
-            close = np.flatnonzero((last > first) & (shares[last] - shares[first] >= least_cosine**2 * length))
+            close = np.flatnonzero((last > first) & (shares[last] - shares[first] >= least_cosine**2 * np.minimum(length, lightest)))
             for some in np.split(close, range(AT_ONCE, len(close), AT_ONCE)):
                 if len(some):
                     sizes = last[some] - first[some]
-                    begin = np.cumsum(sizes) - sizes
-                    inside = np.arange(sizes.sum()) + np.repeat(first[some] - begin, sizes)
-                    cosines = np.add.reduceat(places[row[inside]], begin) @ queries.T / np.sqrt(length[some])[:, None]
-                    passage, query = np.nonzero(cosines >= least_cosine)
-                    for i, item in sorted(set(zip(some[passage].tolist(), owner[query].tolist()))):
-                        yield int(doc[i]), int(starts[i]), item
+                    inside = np.unique(np.arange(sizes.sum()) + np.repeat(first[some] - np.cumsum(sizes) + sizes, sizes))
+                    has = (inside >= first[some][:, None]) & (inside < last[some][:, None])
+                    shared = has.astype(np.float32) @ places[row[inside]] @ queries.T
+                    # Words around a short or light item don't count against it.
+                    passage, query = np.nonzero(shared >= least_cosine * np.minimum(np.sqrt(length[some])[:, None], norms))
+                    yield from sorted(set(zip(some[passage].tolist(), owner[query].tolist())))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,11 +163,13 @@ def _finder(items: list[tuple[int, np.ndarray]], rarity: np.ndarray, least_cosin
                 best: dict[tuple[int, int], tuple[float, bool]] = {}
                 for doc, start, item in candidates(hashes, rows):
                     whole = items[item][1]
-                    near = hashes[max(rows[doc], start - len(whole)) : min(rows[doc + 1], start + WINDOW + len(whole))]
+                    near = hashes[max(rows[doc], start - len(whole)) : min(rows[doc + 1], start + _width(len(whole)) + len(whole))]
                     share = common_in_order(whole, near) / len(whole)
+                    if share < WITH_ANSWER:
+                        continue
                     answer = whole[-ANSWER:]
                     told = common_in_order(answer, near) == len(answer)
-                    if share >= SAME_ORDER or share >= WITH_ANSWER and told:
+                    if share >= SAME_ORDER or told:
                         best[doc, item] = max(best.get((doc, item), (0.0, False)), (share, told))
                 found = [(first + doc, items[item][0], *values) for (doc, item), values in sorted(best.items())]
                 row, ids, shares, told = zip(*found) if found else ([], [], [], [])

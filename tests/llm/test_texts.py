@@ -131,6 +131,16 @@ def test_every_verbatim_item_of_a_large_benchmark_is_found(spark, n):
     assert got == {(i, i) for i in range(n)}
 
 
+def test_short_items_are_found_among_any_words(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items = [words(3 + i % 18) for i in range(90)]
+    docs = [(i, " ".join(words(40 + i % 9) + item + words(50))) for i, item in enumerate(items)] + [(200 + i, " ".join(words(90))) for i in range(50)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(frame(spark, docs), benchmark).collect()}
+    assert got == {(i, i) for i in range(90)}
+
+
 def test_packing_keeps_every_token_in_few_sequences(spark):
     rng = random.Random(7)
     rows = [(i, "Isn't it, <|endoftext|> é?! " * rng.randrange(60)) for i in range(60)] + ODD[:4]
