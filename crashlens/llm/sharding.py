@@ -21,6 +21,8 @@ from crashlens.sources.tables import read_table
 
 BUCKET_BYTES = 64 << 20
 _CHUNK = 1000
+# Beginnings of buckets take 12 bytes each; up to so many are sent to every task, so that records stay where they are.
+_SENT_BUCKETS = 1_000_000
 
 
 def _bytes(docs: DataFrame) -> Column:
@@ -80,6 +82,8 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
     # One row per bucket: where it begins in the whole order.
     lengths = mixed.groupBy("bucket").agg(F.count(F.lit(1)).alias("length"))
     begins = lengths.select("bucket", (F.sum("length").over(Window.orderBy("bucket")) - F.col("length")).alias("begin"))
+    if buckets <= _SENT_BUCKETS:
+        begins = F.broadcast(begins)
     at = F.col("begin") + F.col("place")
     placed = mixed.join(begins, "bucket").withColumn("shard", F.expr(f"(begin + place) * {shards} div {total or 1}").cast("int"))
     first = F.expr(f"(shard * {total or 1}L + {shards - 1}) div {shards}")
