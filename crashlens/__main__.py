@@ -5,6 +5,8 @@ Jobs:
   reports CLEANED OUT [--format csv|parquet]
   alerts PROBES SITES OUT [--sites-format csv|parquet]   (probes and output are parquet)
   map SITES OUT [--sites-format csv|parquet] [--top N]   (GeoJSON of the busiest sites)
+  analyze RAW PROBES OUT [--raw-format csv|parquet] [--incidents DIR | --reports DIR]   (all of the above;
+      with folders saved by an earlier run, RAW isn't read)
 
 Spark's web UI is off unless ``--ui`` is given before the job name.
 """
@@ -16,7 +18,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from crashlens.operators import exports, proximity, sites
-from crashlens.plans import jobs
+from crashlens.plans import analysis, jobs
 from crashlens.sources import files
 
 
@@ -44,6 +46,14 @@ def main(argv: list[str] | None = None) -> None:
     mapped.add_argument("out")
     mapped.add_argument("--sites-format", default="csv", choices=["csv", "parquet"])
     mapped.add_argument("--top", type=int, default=50)
+    ana = sub.add_parser("analyze", help="incident table, reports, chart, map and alerts from one raw feed")
+    ana.add_argument("raw")
+    ana.add_argument("probes")
+    ana.add_argument("out")
+    ana.add_argument("--raw-format", default="csv", choices=["csv", "parquet"])
+    saved = ana.add_mutually_exclusive_group()
+    saved.add_argument("--incidents", help="start from this saved incident table")
+    saved.add_argument("--reports", help="start from these saved reports")
     parser.add_argument("--ui", action="store_true", help="keep Spark's web UI on (off by default)")
     args = parser.parse_args(argv)
 
@@ -66,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "map":
         site_report = files.read_site_report(spark, args.sites, args.sites_format)
         files.write_geojson(exports.feature_collection(site_report, sites.by_incidents(), args.top), args.out)
+    elif args.job == "analyze":
+        analysis.run_analysis(spark, args.raw, args.probes, args.out, args.raw_format, args.incidents, args.reports).show()
 
 
 if __name__ == "__main__":

@@ -18,6 +18,13 @@ def squared_distance(lat0: Column, lon0: Column, lat1: Column, lon1: Column) ->
     return dlat * dlat + dlon * dlon
 
 
+def great_circle_km(lat0: Column, lon0: Column, lat1: Column, lon1: Column) -> Column:
+    """Length of the shortest way between two positions, on a sphere of the earth's mean radius."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), F.lit(2.0))
+    chord = half(lat0, lat1) + F.cos(F.radians(lat0)) * F.cos(F.radians(lat1)) * half(lon0, lon1)
+    return F.lit(2 * 6371.0) * F.asin(F.sqrt(chord))
+
+
 def usable_position(lat: Column, lon: Column) -> Column:
     """True for two finite coordinates; null and NaN positions match nothing."""
     return _finite(lat) & _finite(lon)

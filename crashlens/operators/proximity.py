@@ -14,6 +14,8 @@ splitting when it is too large, so the probe side is never shuffled needlessly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,7 +118,12 @@ def site_candidates(
     return chunked.groupBy("_cy", "_cx", "_chunk", "_chunks").agg(F.collect_list(candidate).alias("_sites"))
 
 
-def _best_in(sites: Column, max_sq_distance: float) -> Column:
+def with_cells(positions: DataFrame, max_sq_distance: float = ALERT_SQ_DISTANCE) -> DataFrame:
+    """Positions with the cell (``_cy``, ``_cx``) to look them up in :func:`site_candidates`."""
+    return _probe_cells(positions, geo.cell_width(max_sq_distance))
+
+
+def _best_in(sites: Column, max_sq_distance: float, only: Callable[[Column], Column] | None) -> Column:
     """The nearest in-range site of an array of candidates, as a struct ordered
     by (sq_distance, street0, street1 as ''); null when none is in range."""
     lat, lon = F.col("latitude"), F.col("longitude")
@@ -129,7 +136,8 @@ def _best_in(sites: Column, max_sq_distance: float) -> Column:
             site.alias("site"),
         )
 
-    scored = F.transform(F.coalesce(sites, F.array()), score)
+    sites = F.coalesce(sites, F.array())
+    scored = F.transform(F.filter(sites, only) if only else sites, score)
     return F.array_min(F.filter(scored, lambda c: c["sq_distance"] < F.lit(max_sq_distance)))
 
 
@@ -138,9 +146,13 @@ def nearest_site(
     sites: DataFrame | None,
     max_sq_distance: float = ALERT_SQ_DISTANCE,
     candidates: DataFrame | None = None,
+    only: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Per probe, the nearest site in range; site columns null when there is none.
 
+    ``only`` may state a further condition on a candidate and the probe's columns:
+    a site that fails it never hides one that doesn't.
+
     Probes are left-joined to their cell's first candidate array (see
     :func:`site_candidates`, or pass a prepared ``candidates`` table built with
     the same radius) and the nearest candidate is taken per row with
@@ -154,7 +166,7 @@ def nearest_site(
     per_cell = candidates if candidates is not None else site_candidates(sites, max_sq_distance)
     first = per_cell.where(F.col("_chunk") == 0).select("_cy", "_cx", "_chunks", "_sites")
     joined = _probe_cells(probes, width).join(first, ["_cy", "_cx"], "left")
-    best = joined.withColumn("_best", _best_in(F.col("_sites"), max_sq_distance))
+    best = joined.withColumn("_best", _best_in(F.col("_sites"), max_sq_distance, only))
     split = per_cell.agg(F.max("_chunks")).first()[0]
     if split is not None and split > 1:
         single = best.where(F.coalesce(F.col("_chunks"), F.lit(1)) <= 1)
@@ -164,7 +176,7 @@ def nearest_site(
             .withColumn("_chunk", F.explode(F.sequence(F.lit(1), F.col("_chunks") - 1)))
             .drop("_sites")
             .join(per_cell.select("_cy", "_cx", "_chunk", "_sites"), ["_cy", "_cx", "_chunk"], "left")
-            .withColumn("_other", _best_in(F.col("_sites"), max_sq_distance))
+            .withColumn("_other", _best_in(F.col("_sites"), max_sq_distance, only))
         )
         merged = others.groupBy("_row").agg(
             F.min(F.least(F.col("_best"), F.col("_other"))).alias("_best"),
@@ -219,6 +231,27 @@ def proximity_alerts(
     return nearest.withColumn("level", level).withColumn("message", alert_message(F.col("level")))
 
 
+def approach_alerts(tracks: DataFrame, sites: DataFrame, max_sq_distance: float = ALERT_SQ_DISTANCE) -> DataFrame:
+    """Nearest-site columns plus ``level`` for every reading of a moving vehicle,
+    where only sites ahead of it count.
+
+    A site is ahead if the way to it points less than a right angle off the
+    ``heading``.  A vehicle that stands, or whose heading or speed is unknown, has no
+    site ahead and is ``SAFE``.
+    """
+    heading = F.radians("heading")
+    moving = (F.col("speed_kmh") > 0) & ~F.isnan("speed_kmh") & ~F.isnan("heading")
+    north = F.when(moving, F.cos(heading)).alias("_north")
+    directed = tracks.select("*", north, F.sin(heading).alias("_east"), F.cos(F.radians("latitude")).alias("_shrink"))
+
+    def ahead(site: Column) -> Column:
+        up, right = site["site_latitude"] - F.col("latitude"), site["site_longitude"] - F.col("longitude")
+        return up * F.col("_north") + right * F.col("_shrink") * F.col("_east") > 0
+
+    nearest = nearest_site(directed, sites, max_sq_distance, only=ahead).drop("_north", "_east", "_shrink")
+    return nearest.withColumn("level", alert_level(F.col("incidents")))
+
+
 def alert_payloads(alerts: DataFrame) -> DataFrame:
     """Message and JSON details per alert; the payload is null for ``SAFE``.
 

@@ -194,6 +194,10 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+# The cleaning rules over each collision's current record only.
+CURRENT_CLEANING_SQL = CLEANING_SQL.replace("FROM collisions)", f"FROM ({COLLISION_UPSERT_MERGE_SQL}) current_records)")
+
+
 def late_collision_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries that reached the feed more than a day after the crash date."""
     return feed.late_arrivals(_collisions(spark, tables_dir))

@@ -10,13 +10,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import measures
 from crashlens.operators import cleaning, profiling, reports, sites
-from crashlens.session import new_work_dir
+from crashlens.session import materialize, new_work_dir
 from crashlens.sources import files
 from crashlens.sources.tables import read_table, table_path
 
@@ -95,104 +94,88 @@ def _ratio(df: DataFrame, numerator: str, denominator: str, name: str) -> DataFr
     return df.withColumn(name, measures.casualty_ratio(F.col(numerator), F.col(denominator)))
 
 
-def build_reports(incidents: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    """The eleven reports from three aggregations over one incident table.
+def _grouped_once(incidents: DataFrame) -> DataFrame:
+    """Sums per borough, per hour and factor, and per site, in one pass over the incidents.
 
-    * per borough: casualties, incidents and vulnerable casualties, which give
-      both borough reports;
-    * per hour and factor: the same plus the vulnerable-only sums, rolled up to
-      the factor and hour reports, sliced for glare and alcohol, and rolled up
-      to the vulnerable-by-factor report;
-    * per site: the site report and its two rankings.
-
-    Returns the reports and the three aggregates, which the caller persists.
-    """
+    ``level`` says which of the three a row belongs to."""
+    keys = [["borough"], ["hour", "factor"], sites.SITE_KEY]
     vulnerable = measures.vulnerable_casualties(F.col("pedestrians"), F.col("cyclists"))
     hurt = (F.col("pedestrians") > 0) | (F.col("cyclists") > 0)
-    boroughs = incidents.groupBy("borough").agg(
+    level = F.when(F.grouping("borough") == 0, "borough").when(F.grouping("hour") == 0, "hour").otherwise("site")
+    return incidents.groupingSets(keys, *[name for key in keys for name in key]).agg(
+        level.alias("level"),
         F.sum("total").cast("long").alias("casualties"),
         F.count(F.lit(1)).alias("incidents"),
         F.sum(vulnerable).cast("long").alias("vulnerable_casualties"),
+        F.sum(F.when(hurt, vulnerable).otherwise(F.lit(0))).cast("long").alias("hurt_casualties"),
+        F.count_if(hurt).alias("hurt_incidents"),
+        F.avg("latitude").alias("latitude"),
+        F.avg("longitude").alias("longitude"),
     )
-    cells = incidents.groupBy("hour", "factor").agg(
-        F.sum("total").cast("long").alias("casualties"),
-        F.count(F.lit(1)).alias("incidents"),
-        F.sum(F.when(hurt, vulnerable).otherwise(F.lit(0))).cast("long").alias("v_casualties"),
-        F.count_if(hurt).alias("v_incidents"),
-    )
-    by_site = sites.by_site(incidents)
 
-    def roll_up(key: str, cas: str = "casualties", inc: str = "incidents") -> DataFrame:
+
+def build_reports(grouped: DataFrame) -> dict[str, DataFrame]:
+    """The eleven reports from the sums of :func:`_grouped_once`.
+
+    The sums per hour and factor are rolled up to the factor and hour reports, and
+    sliced for glare and alcohol."""
+    rated = _ratio(grouped, "casualties", "incidents", "casualties_per_incident")
+    boroughs, cells = grouped.where("level = 'borough'"), grouped.where("level = 'hour'")
+    figures = ["casualties", "incidents", "casualties_per_incident"]
+    by_site = rated.where("level = 'site'").select(*sites.SITE_KEY, "casualties", "incidents", "latitude", "longitude", figures[-1])
+    hour_and_factor = rated.where("level = 'hour'").select("hour", "factor", *figures)
+
+    def roll_up(key: str, casualties: str = "casualties", incidents: str = "incidents") -> DataFrame:
         agg = cells.groupBy(key).agg(
-            F.sum(cas).cast("long").alias("casualties"), F.sum(inc).cast("long").alias("incidents")
+            F.sum(casualties).cast("long").alias("casualties"), F.sum(incidents).cast("long").alias("incidents")
         )
         return _ratio(agg, "casualties", "incidents", "casualties_per_incident")
 
-    hour_and_factor = _ratio(
-        cells.select("hour", "factor", "casualties", "incidents"), "casualties", "incidents", "casualties_per_incident"
-    )
-    built = {
-        "by_borough": _ratio(
-            boroughs.select("borough", "casualties", "incidents"), "casualties", "incidents", "casualties_per_incident"
-        ),
-        "vulnerable_share_by_borough": _ratio(
-            boroughs.select("borough", "vulnerable_casualties", "casualties"),
-            "vulnerable_casualties",
-            "casualties",
-            "vulnerable_share",
-        ),
+    shares = boroughs.select("borough", "vulnerable_casualties", "casualties")
+    return {
+        "by_borough": rated.where("level = 'borough'").select("borough", *figures),
+        "vulnerable_share_by_borough": _ratio(shares, "vulnerable_casualties", "casualties", "vulnerable_share"),
         "by_factor": roll_up("factor"),
-        "vulnerable_by_factor": roll_up("factor", "v_casualties", "v_incidents").where(F.col("incidents") > 0),
+        "vulnerable_by_factor": roll_up("factor", "hurt_casualties", "hurt_incidents").where("incidents > 0"),
         "by_hour": roll_up("hour"),
         "by_hour_and_factor": hour_and_factor,
         "glare_by_hour": reports.factor_by_hour(hour_and_factor, "glare"),
         "alcohol_by_hour": reports.factor_by_hour(hour_and_factor, "alcohol involvement"),
         "by_site": by_site,
-        "busiest_sites": sites.busiest_sites(by_site),
-        "dangerous_sites": sites.dangerous_sites(by_site),
+        "busiest_sites": by_site,
+        "dangerous_sites": by_site.where(F.col("incidents") > sites.DANGER_INCIDENTS),
     }
-    return built, [boroughs, cells, by_site]
 
 
-def run_incident_reports(
-    spark: SparkSession, incidents: DataFrame, output_dir: str, parallel_writes: int = 4
-) -> DataFrame:
+def write_incident_reports(incidents: DataFrame, output_dir: str, parallel_writes: int = 4) -> None:
     """Write the eleven reports as CSV folders under ``output_dir``.
 
-    Each of the three shared aggregates reads only its own columns of the incident
-    table; they are persisted, the table isn't, so the eleven writes run over small
-    tables.  Reports with a row per site are written in parallel as several files in
-    order, the others as one file.  Returns one
-    row per report with the rows and casualties written, read back from the
-    files.
+    The incident table is read once.  Its sums are written to the checkpoint folder,
+    and the reports are made from them in parallel; those with a row per site become
+    several files in order, the others one file.
     """
-    built, shared = build_reports(sites.keyed(incidents))
-    for frame in shared:
-        frame.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Fill the three shared aggregates first (one pass over the input
-        # each), then submit the eleven small writes as concurrent jobs.
-        for frame in shared:
-            frame.count()
-
-        def write(name: str) -> None:
-            order = REPORT_ORDERS[name][1]
-            files.write_report(built[name], f"{output_dir}/{name}", order(), single_file="site" not in name)
-
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            for done in [pool.submit(write, name) for name in REPORT_ORDERS]:
-                done.result()
-    finally:
-        for frame in shared:
-            frame.unpersist()
+    built = build_reports(materialize(_grouped_once(sites.keyed(incidents)), "report_sums"))
+
+    def write(name: str) -> None:
+        order = REPORT_ORDERS[name][1]
+        files.write_report(built[name], f"{output_dir}/{name}", order(), single_file="site" not in name)
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        for done in [pool.submit(write, name) for name in REPORT_ORDERS]:
+            done.result()
+
+
+def run_incident_reports(spark: SparkSession, incidents: DataFrame, output_dir: str) -> DataFrame:
+    """Write the eleven reports; returns one row per report with the rows and
+    casualties written, read back from the files."""
+    write_incident_reports(incidents, output_dir)
     summaries = []
     for name, (casualty_column, _) in REPORT_ORDERS.items():
-        written = spark.read.option("header", True).csv(f"{output_dir}/{name}")
+        written = files.read_report(spark, f"{output_dir}/{name}")
         summaries.append(
-            written.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.sum(F.col(casualty_column).cast("long")).cast("long").alias("casualties"),
-            ).select(F.lit(name).alias("report"), "row_count", "casualties")
+            written.agg(F.count(F.lit(1)).alias("row_count"), F.sum(casualty_column).alias("casualties")).select(
+                F.lit(name).alias("report"), "row_count", "casualties"
+            )
         )
     summary = summaries[0]
     for part in summaries[1:]:

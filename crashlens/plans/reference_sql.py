@@ -8,7 +8,7 @@ must equal.
 
 from __future__ import annotations
 
-from crashlens.plans import alerts, analytics, feed, jobs, reports, sites, streams
+from crashlens.plans import alerts, analysis, analytics, feed, jobs, reports, sites, streams, tracks
 
 CHECKED = {
     "borough_severity": (reports.borough_severity, reports.BOROUGH_SEVERITY_SQL),
@@ -64,6 +64,9 @@ CHECKED = {
     "probe_position_links": (alerts.probe_position_links, alerts.PROBE_POSITION_LINKS_SQL),
     "site_report_from_raw": (alerts.site_report_from_raw, alerts.SITE_REPORT_FROM_RAW_SQL),
     "raw_to_site_alerts": (alerts.raw_to_site_alerts, alerts.RAW_TO_SITE_ALERTS_SQL),
+    "approach_alerts": (tracks.approach_alerts, tracks.APPROACH_ALERTS_SQL),
+    "trip_danger_report": (tracks.trip_danger_report, tracks.TRIP_DANGER_REPORT_SQL),
+    "collision_analysis_run": (analysis.collision_analysis_run, analysis.COLLISION_ANALYSIS_RUN_SQL),
     "collision_etl": (jobs.collision_etl, feed.CLEANED_ROWS_SQL),
     "borough_month_trend": (feed.borough_month_trend, feed.BOROUGH_MONTH_TREND_SQL),
     "site_alert_counts": (alerts.site_alert_counts, alerts.SITE_ALERT_COUNTS_SQL),
@@ -79,6 +82,10 @@ CHECKED = {
         streams.streaming_daily_borough_counts,
         streams.STREAMING_DAILY_BOROUGH_COUNTS_SQL,
     ),
+    "streaming_current_site_report": (
+        streams.streaming_current_site_report,
+        streams.STREAMING_CURRENT_SITE_REPORT_SQL,
+    ),
     "streaming_site_counts": (streams.streaming_site_counts, sites.SITE_SEVERITY_SQL),
     "streaming_borough_severity": (streams.streaming_borough_severity, reports.BOROUGH_SEVERITY_SQL),
     "streaming_proximity_alerts": (streams.streaming_proximity_alerts, alerts.NEARBY_DANGER_ALERTS_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.session import new_work_dir
 from crashlens.sources.tables import read_table
-from crashlens.streaming import alerts, feed, incidents
+from crashlens.streaming import alerts, current_report, feed, incidents
 
 
 def _glob(name: str) -> str:
@@ -47,6 +47,15 @@ def streaming_site_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.read_site_counts(spark, f"{work}/sites")
 
 
+def streaming_current_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the collisions table into a site report that counts each collision once; returns the report."""
+    work = new_work_dir(spark, "stream_current_sites")
+    current_report.current_site_report(
+        spark, tables_dir, f"{work}/records", f"{work}/report", f"{work}/checkpoint", _glob("collisions")
+    )
+    return current_report.read_current_report(spark, f"{work}/report")
+
+
 def streaming_borough_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the incidents table into running borough counts; returns the report."""
     work = new_work_dir(spark, "stream_boroughs")
@@ -87,6 +96,21 @@ GROUP BY ALL
     )
 
 
+def _current_site_report_sql() -> str:
+    from crashlens.plans.feed import CURRENT_CLEANING_SQL
+
+    return (
+        CURRENT_CLEANING_SQL
+        + """
+SELECT st0 AS street0, st1 AS street1, CAST(sum(tot) AS BIGINT) AS casualties, count(*) AS incidents,
+       avg(latitude) AS latitude, avg(longitude) AS longitude,
+       CAST(sum(tot) AS DOUBLE) / count(*) AS casualties_per_incident
+FROM r WHERE reason IS NULL GROUP BY ALL
+"""
+    )
+
+
+STREAMING_CURRENT_SITE_REPORT_SQL = _current_site_report_sql()
 STREAMING_DAILY_BOROUGH_COUNTS_SQL = _daily_counts_sql()
 
 # First arrival per key: least ingested_at, then source_file, then the other

@@ -76,6 +76,19 @@ PROBES = T.StructType(
     ]
 )
 
+# Readings of moving vehicles, a few seconds apart.
+TRACKS = T.StructType(
+    [
+        T.StructField("point_id", T.LongType()),
+        T.StructField("vehicle_id", T.LongType()),
+        T.StructField("observed_at", T.TimestampNTZType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("heading", T.DoubleType()),
+        T.StructField("speed_kmh", T.DoubleType()),
+    ]
+)
+
 # The site report: one row per (street0, street1) site.
 SITES = T.StructType(
     [
@@ -90,10 +103,23 @@ SITES = T.StructType(
 )
 SITE_COLUMNS = [f.name for f in SITES.fields]
 
+# Types of the report columns that aren't text.
+REPORT_TYPES = {
+    "hour": "int",
+    "casualties": "bigint",
+    "incidents": "bigint",
+    "vulnerable_casualties": "bigint",
+    "latitude": "double",
+    "longitude": "double",
+    "casualties_per_incident": "double",
+    "vulnerable_share": "double",
+}
+
 TABLES = {
     "collisions": COLLISIONS,
     "incidents": INCIDENTS,
     "probes": PROBES,
+    "tracks": TRACKS,
     "site_stats": SITES,
 }
 

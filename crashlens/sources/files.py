@@ -100,6 +100,12 @@ def write_report(
     ordered.write.mode(mode).option("header", True).csv(path)
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Load a report saved by :func:`write_report`, columns typed by their names."""
+    raw = spark.read.option("header", True).csv(path)
+    return raw.select([F.col(c).cast(schemas.REPORT_TYPES.get(c, "string")).alias(c) for c in raw.columns])
+
+
 def read_site_report(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Load a saved site report, as CSV with a header or parquet, ``street1`` back to ``''``."""
     if file_format == "csv":

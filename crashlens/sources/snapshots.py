@@ -91,6 +91,12 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(_version_path(table_dir, versions[-1]))
 
 
+def is_merged(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
+    """Whether a snapshot with that batch committed."""
+    version = read_note(spark, f"{table_dir.rstrip('/')}/_batches/{batch_id}")
+    return version is not None and int(version) in committed_versions(spark, table_dir)
+
+
 def upsert(
     spark: SparkSession,
     table_dir: str,
@@ -143,6 +149,20 @@ def current_parts(spark: SparkSession, table_dir: str) -> dict[str, str]:
     return latest
 
 
+def rewritten_parts(spark: SparkSession, table_dir: str, version: int, schema) -> tuple[DataFrame, DataFrame]:
+    """The rows of the partitions that a version rewrote, as they were before and as it left them."""
+    after = _part_folders(spark, _version_path(table_dir, version))
+    before: dict[str, str] = {}
+    for earlier in committed_versions(spark, table_dir):
+        if earlier < version:
+            before.update({k: v for k, v in _part_folders(spark, _version_path(table_dir, earlier)).items() if k in after})
+
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    return read(sorted(before.values())), read(sorted(after.values()))
+
+
 def read_partitioned(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """The current rows of a range-partitioned snapshot table."""
     parts = current_parts(spark, table_dir)

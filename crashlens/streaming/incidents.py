@@ -65,8 +65,12 @@ def site_counts(
 
 def read_site_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current site report: means and ratio from the latest sums."""
-    latest = changelog.read_latest(spark, table_dir, ["street0", "street1"], SITE_SUMS)
-    return latest.select(
+    return with_means(changelog.read_latest(spark, table_dir, ["street0", "street1"], SITE_SUMS))
+
+
+def with_means(sums: DataFrame) -> DataFrame:
+    """A site report from sums per site."""
+    return sums.select(
         "street0",
         "street1",
         "casualties",

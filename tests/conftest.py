@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["collisions", "incidents", "probes", "site_stats"]
+TABLES = ["collisions", "incidents", "probes", "site_stats", "tracks"]
 
 
 def data_dir(name: str) -> str:

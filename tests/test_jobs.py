@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from crashlens import __main__ as command_line
 from crashlens.operators import graph, risk, sites
-from crashlens.plans import alerts, analytics, jobs
+from crashlens.plans import alerts, analysis, analytics, jobs
 from crashlens.sources import snapshots
 from crashlens.sources.tables import read_table
 from tests.conftest import data_dir, spark_rows
+from tests.rows import probes, records
 
 
 def test_risk_model_works_after_the_cleaning_job(spark):
@@ -40,6 +41,40 @@ def test_site_report_comes_back_in_order(spark, scratch_dir):
     assert ratios == sorted(ratios, reverse=True)
 
 
+def test_analysis_starts_from_any_saved_step(spark, scratch_dir):
+    raw = records(
+        spark,
+        {"factor_text": "Glare"},
+        {"factor_text": "Glare", "borough": "Queens", "time_text": "10:00"},
+        {"motorist_killed": 0, "on_street": None, "cross_street": None, "off_street": "1 ELM STREET"},
+        {"borough": None},
+    )
+    raw.write.parquet(f"{scratch_dir}/raw")
+    # At the first site, at the second one (both in one place here), and far away.
+    probes(spark, [(40.701, -73.999), (40.7011, -73.999), (0.0, 0.0)]).write.parquet(f"{scratch_dir}/probes")
+    run = lambda out, **saved: {
+        r.output: (r.row_count, r.incidents)
+        for r in analysis.run_analysis(spark, f"{scratch_dir}/raw", f"{scratch_dir}/probes", f"{scratch_dir}/{out}", "parquet", **saved).collect()
+    }
+    whole = run("first")
+    assert whole == {
+        "incident_table": (3, 3), "by_borough": (2, 3), "vulnerable_share_by_borough": (2, None), "by_factor": (1, 3),
+        "vulnerable_by_factor": (1, 3), "by_hour": (2, 3), "by_hour_and_factor": (2, 3), "glare_by_hour": (2, 3),
+        "alcohol_by_hour": (0, 0), "by_site": (2, 3), "busiest_sites": (2, 3), "dangerous_sites": (0, 0),
+        "chart": (1, 3), "map": (2, 3), "alerts": (0, 0),
+    }
+    later = run("second", incidents_path=f"{scratch_dir}/first/incidents")
+    assert later == {name: counted for name, counted in whole.items() if name != "incident_table"}
+    last = run("third", reports_dir=f"{scratch_dir}/second/reports")
+    assert last == {name: whole[name] for name in ("chart", "map", "alerts")}
+
+
+def test_reports_read_the_incidents_once(spark):
+    grouped = jobs._grouped_once(sites.keyed(read_table(spark, data_dir("sf0.001"), "incidents")))
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
 def test_components_that_have_not_converged_are_an_error(spark):
     chain = spark.range(64).select(F.col("id").alias("x"), (F.col("id") + 1).alias("y"))
     with pytest.raises(RuntimeError, match="converged"):

@@ -179,7 +179,7 @@ def test_shared_report_build_equals_single_reports(spark):
     from crashlens.plans import jobs
 
     df = sites.keyed(read_table(spark, data_dir("odd"), "incidents"))
-    built, _ = jobs.build_reports(df)
+    built = jobs.build_reports(jobs._grouped_once(df))
     singles = {
         "by_borough": reports.by_borough(df),
         "vulnerable_share_by_borough": reports.vulnerable_share_by_borough(df),
