@@ -1,9 +1,9 @@
 """Links between documents whose word shingles overlap, exact and without all pairs.
 
-Similar documents are put into groups, and a matrix says which keys occur in
-each group.  Only groups that share a key are compared, and there a document is
-held against a group's members only if enough of its shingles are in the union of
-the group's shingles.
+Similar documents are put into groups, and the union of each group's shingles is
+stored.  A document that isn't connected to a group yet is held against the unions of
+the groups that it shares a key with.  Only where a union covers enough of its shingles
+is the group opened and its members compared.
 
 The keys make this exact.  Shingles are dealt into more buckets by hash than two
 similar sets can have differences, so the sets agree in a whole bucket; what it
@@ -88,7 +88,7 @@ def _bucket_keys(own_set: np.ndarray, percent: int, lows: list[int], known: dict
 
 def _profiles(width: int, percent: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lows, known = _size_classes(percent), {}
+        lows, known, keyed = _size_classes(percent), {}, set()
         for batch in batches:
             ids = batch.column(0)
             for first, end, data, offsets in slices(batch.column(1)):
@@ -99,7 +99,9 @@ def _profiles(width: int, percent: int):
                     sizes.append(len(own))
                     a.append(mix(own).sum(dtype=np.uint64).astype(np.int64))
                     b.append(mix(~own).sum(dtype=np.uint64).astype(np.int64))
-                    keys.append(_bucket_keys(own, percent, lows, known).view(np.int64) if len(own) else [])
+                    # Copies have the same keys, so a task gives them once.
+                    keys.append(_bucket_keys(own, percent, lows, known).view(np.int64) if len(own) and a[-1] not in keyed else [])
+                    keyed.add(a[-1])
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, end - first), *map(pa.array, (sizes, a, b)), pa.array(keys, pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "a", "b", "keys"],
@@ -121,80 +123,159 @@ def _shingle_sets(width: int):
     return read
 
 
-def _open_groups(percent: int):
-    """Compare the documents of two groups (or of one with itself) and return links that join all similar ones."""
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and set, those whose key several sets have, with the least of these as ``leader``."""
+    last, leader, told = np.zeros((2, 0), dtype=np.int64), 0, False
+    for batch in batches:
+        key, own = np.concatenate([last, np.stack([batch.column(i).to_numpy() for i in (1, 0)])], axis=1)
+        differs = np.ones(len(key), dtype=bool)
+        differs[1:] = (key[1:] != key[:-1]) | (own[1:] != own[:-1])
+        key, own = key[differs], own[differs]
+        if not len(key):
+            continue
+        begins = np.ones(len(key), dtype=bool)
+        begins[1:] = key[1:] != key[:-1]
+        leaders = own[np.flatnonzero(begins)][np.cumsum(begins) - 1]
+        if last.size:
+            leaders[key == last[0, 0]] = leader
+        repeated = ~begins
+        repeated[:-1] |= ~begins[1:]
+        repeated[0] &= not told
+        # Whether the last row's key is repeated may only show in the next batch.
+        first = last.size and key[-1] == last[0, 0]
+        told = bool(not begins[-1] or (first and told))
+        last, leader = np.array([[key[-1]], [own[-1]]]), leaders[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(c[repeated]) for c in (own, key, leaders)], ["a", "key", "leader"])
+
+
+def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all rows in a row, numbered from 0, and where each row's begin."""
+    lists = table["shingles"].combine_chunks()
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.chunk(0)
+    _, tokens = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    return tokens, np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy()))])
+
+
+def _union(table: pa.Table) -> pa.Table:
+    """All shingles that a group's texts have."""
+    union = np.unique(table["shingles"].combine_chunks().flatten().to_numpy())
+    return pa.table({"group": table["group"][:1], "shingles": pa.array([union], pa.list_(pa.int64()))})
+
+
+def _within_bound(percent: int):
+    """Of one group's texts, those that another group's union covers enough to be similar to a text in it."""
+
+    def bound(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending")])  # the union has no id, so it is last
+        tokens, bounds = _sets(table)
+        union = np.zeros(tokens.max() + 1, dtype=bool)
+        union[tokens[bounds[-2] :]] = True
+        covered = np.add.reduceat(union[tokens], bounds[:-1])
+        return table.filter(pa.array((100 * covered >= percent * np.diff(bounds)) & table["doc_id"].is_valid().to_numpy())).drop("shingles")
+
+    return bound
+
+
+def _compare(percent: int):
+    """Links that connect all similar texts of a group, or of two groups (``second`` is true in one of them).
+
+    The text with ``first`` is compared first and is what similar ones are linked to."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        table = table.sort_by([("first", "descending"), ("doc_id", "ascending")])
         docs = table["doc_id"].to_numpy()
         second = table["second"].to_numpy()
-        lists = table["shingles"].chunk(0)
-        sizes = np.diff(lists.offsets.to_numpy())
-        _, tokens = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        tokens, bounds = _sets(table)
+        sizes = np.diff(bounds)
         members = np.flatnonzero(second) if second.any() else np.arange(len(docs))
-        queries = np.flatnonzero(~second)
         held = np.concatenate([tokens[bounds[i] : bounds[i + 1]] for i in members])
         starts = np.concatenate([[0], np.cumsum(sizes[members])[:-1]])
-        union = np.zeros(tokens.max() + 1, dtype=bool)
-        union[held] = True
-        parent = np.arange(len(docs))
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = parent[parent[i]]
-                i = parent[i]
-            return i
-
-        mark = np.zeros(len(union), dtype=np.int32)
-        for q in queries:
-            own = tokens[bounds[q] : bounds[q + 1]]
-            if 100 * np.count_nonzero(union[own]) < percent * len(own):
+        label = np.arange(len(docs))
+        mark = np.zeros(tokens.max() + 1, dtype=np.int32)
+        for q in np.flatnonzero(~second):
+            if np.all(label[members] == label[q]):
                 continue
+            own = tokens[bounds[q] : bounds[q + 1]]
             mark[own] = 1
             common = np.add.reduceat(mark[held], starts)
             mark[own] = 0
-            for m in members[100 * common >= percent * (len(own) + sizes[members] - common)]:
-                x, y = root(q), root(m)
-                parent[max(x, y)] = min(x, y)
-        roots = np.array([root(i) for i in range(len(docs))])
-        linked = roots != np.arange(len(docs))
-        return pa.table({"x": docs[linked], "y": docs[roots[linked]]})
+            similar = members[100 * common >= percent * (len(own) + sizes[members] - common)]
+            joined = np.append(label[similar], label[q])
+            label[np.isin(label, joined)] = joined.min()
+        linked = docs != docs[label]
+        return pa.table({"x": docs[linked], "y": docs[label[linked]]})
 
     return compare
 
 
-def _links(docs: DataFrame, profiles: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``x, y`` between representatives of different sets, enough to connect all similar ones."""
-    keys = profiles.select("a", F.explode("keys").alias("key"))
-    owners = keys.groupBy("key").agg(F.min("a").alias("leader"), F.max("a").alias("last")).where("leader < last")
-    shared = materialize(keys.join(owners.select("key", "leader"), "key").distinct(), "shared_keys")
-    # A set joins the group of the least set that it shares a key with, and then that one's own group.
+def _groups(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Put each text that shares a key into a group of limited size: ``a, doc_id, leader, group``."""
+    # A text joins the group of the least text that it shares a key with, and then that one's own group.
     leaders = materialize(shared.groupBy("a").agg(F.min("leader").alias("leader")), "text_leaders")
     for _ in range(_JUMPS):
         heads = leaders.select(F.col("a").alias("leader"), F.col("leader").alias("head"))
         leaders = leaders.join(heads, "leader").select("a", F.col("head").alias("leader"))
     members = materialize(classes.join(leaders, "a").select("a", "doc_id", "n_shingles", "leader"), "text_members")
     parts = members.groupBy("leader").agg(
-        F.count(F.lit(1)).alias("texts"),
-        F.ceil(F.greatest(F.count(F.lit(1)) / GROUP_DOCUMENTS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / GROUP_DOCUMENTS, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts")
     )
     group = F.xxhash64("leader", F.pmod(F.xxhash64("a"), "parts")).alias("group")
-    members = materialize(members.join(parts, "leader").select("a", "doc_id", group, "texts"), "text_groups")
-    # The matrix tells which groups have a key.  A text is held against its own group, and against others that have one of its keys.
-    held = materialize(shared.select("a", "key").join(members, "a").select("doc_id", "key", "group"), "group_keys")
-    several = held.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    held = materialize(held.join(several, "key"), "split_keys")
-    others = held.select("key", F.col("group").alias("other")).distinct()
-    across = held.join(others, "key").where("group <> other").select(
-        "doc_id", F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"), (F.col("group") > F.col("other")).alias("second")
-    )
-    within = members.where("texts > 1").select("doc_id", "group", F.col("group").alias("other"), F.lit(False).alias("second"))
-    compared = materialize(within.unionByName(across.distinct()), "group_pairs")
+    return materialize(members.join(parts, "leader").select("a", "doc_id", "leader", group), "text_groups")
+
+
+def _meetings(held: DataFrame) -> DataFrame:
+    """Which texts have to be compared across groups, from the ``key`` that each ``doc_id`` has, its ``group`` and its ``component``.
+
+    Only texts that share a key and aren't connected yet meet.  Most texts with a key
+    are usually connected; these meet the others, and not each other."""
+    counts = held.groupBy("key", "component").agg(F.count(F.lit(1)).alias("texts"))
+    main = counts.groupBy("key").agg(F.max_by("component", "texts").alias("main"), F.count(F.lit(1)).alias("components"))
+    main = main.where("components > 1").select("key", "main")
+    held = materialize(held.join(main, "key").withColumn("main", F.col("component") == F.col("main")), "split_keys")
+    others = held.select("key", F.col("group").alias("other"), F.col("component").alias("theirs"), F.col("main").alias("their_main")).distinct()
+    met = held.where("main").join(others.where("NOT their_main"), "key").unionByName(held.where("NOT main").join(others, "key"))
+    low, high = F.least("group", "other"), F.greatest("group", "other")
+    met = met.where("group <> other AND component <> theirs")
+    return materialize(met.select("doc_id", low.alias("group"), high.alias("other"), (F.col("group") > F.col("other")).alias("second")).distinct(), "group_pairs")
 
-    chosen = docs.join(members.select("doc_id"), "doc_id", "left_semi")
-    sets = chosen.mapInArrow(_shingle_sets(width), "doc_id long, shingles array<long>").join(compared, "doc_id")
-    return sets.groupBy("group", "other").applyInArrow(_open_groups(percent), "x long, y long")
+
+def _links(docs: DataFrame, profiles: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``x, y`` between representatives of different sets, enough to connect all similar ones."""
+    keys = profiles.select("a", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "a")
+    shared = materialize(keys.mapInArrow(_repeated, "a long, key long, leader long"), "shared_keys")
+    groups = _groups(shared, classes)
+    chosen = docs.join(groups.select("doc_id"), "doc_id", "left_semi")
+    sets = materialize(chosen.mapInArrow(_shingle_sets(width), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "text_sets")
+    compare, links = _compare(percent), "x long, y long"
+
+    # Within each group.  Its leader is in every part of it, so that near copies of one text are connected through that.
+    leaders = groups.select(F.col("leader").alias("a"), "group").distinct().join(classes.select("a", "doc_id"), "a")
+    own = groups.join(leaders.select("doc_id", "group"), ["doc_id", "group"], "left_anti").select("doc_id", "group", F.lit(False).alias("first"))
+    within = own.unionByName(leaders.select("doc_id", "group", F.lit(True).alias("first"))).withColumn("second", F.lit(False))
+    near = materialize(sets.join(within, "doc_id").groupBy("group").applyInArrow(compare, links), "group_links")
+
+    # Across groups: a text is compared with another group's only if the union of that group's shingles covers it enough.
+    label = near.groupBy(F.col("x").alias("doc_id")).agg(F.min("y").alias("component"))
+    labelled = groups.join(label, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    pairs = _meetings(shared.select("a", "key").join(labelled, "a").select("doc_id", "key", "group", "component"))
+    entered = pairs.where("NOT second").select(F.col("other").alias("group")).distinct()
+    unions = materialize(
+        sets.join(groups.join(entered, "group", "left_semi").select("doc_id", "group"), "doc_id")
+        .groupBy("group")
+        .applyInArrow(_union, "group long, shingles array<long>"),
+        "group_unions",
+    )
+    asked = pairs.where("NOT second").select("doc_id", "group", "other").join(sets, "doc_id")
+    covers = asked.select("group", "other").distinct().join(unions.withColumnRenamed("group", "other"), "other")
+    covers = covers.select(F.lit(None).cast("long").alias("doc_id"), "group", "other", "shingles")
+    passed = materialize(
+        asked.select(*covers.columns).unionByName(covers).groupBy("group", "other").applyInArrow(_within_bound(percent), "doc_id long, group long, other long"),
+        "covered_texts",
+    )
+    opened = pairs.where("second").join(passed.select("group", "other").distinct(), ["group", "other"], "left_semi")
+    opened = opened.unionByName(passed.withColumn("second", F.lit(False))).withColumn("first", F.lit(False))
+    return near.unionByName(sets.join(opened, "doc_id").groupBy("group", "other").applyInArrow(compare, links))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

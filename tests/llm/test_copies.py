@@ -4,9 +4,11 @@ import random
 import re
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from crashlens.llm import exact_copies, repeated_lines, similar_texts
+from crashlens.session import materialize
 
 ODD = [(900, None), (901, ""), (902, " \t\n"), (903, "one"), (904, "one"), (905, "x" * 50_000), (906, "é ñ\nß")]
 
@@ -44,8 +46,9 @@ def test_copy_groups_are_those_of_equal_texts(spark, block_chars):
     assert sorted(r.doc_id for r in left.collect()) == sorted(min(ids) for ids in groups.values())
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_similar_groups_lose_no_link(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "in_group"), [(3, 90, 1000), (5, 80, 1000), (1, 50, 1000), (1, 50, 3), (3, 70, 2)])
+def test_similar_groups_lose_no_link(spark, monkeypatch, width, percent, in_group):
+    monkeypatch.setattr(similar_texts, "GROUP_DOCUMENTS", in_group)
     rows = texts(2, 120) + ODD
     sets = {}
     for doc_id, text in rows:
@@ -64,6 +67,40 @@ def test_similar_groups_lose_no_link(spark, width, percent):
     assert got == sorted((i, len(s), component[i]) for i, s in sets.items())
 
 
+def test_comparisons_grow_in_line_with_a_family_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "GROUP_DOCUMENTS", 20)
+    common = [f"word{i}" for i in range(60)]
+    rows = {}
+
+    def counted(df, name):
+        df = materialize(df, name)
+        rows[name] = df.count()
+        return df
+
+    monkeypatch.setattr(similar_texts, "materialize", counted)
+    compared = []
+    for copies in (100, 200, 400):
+        family = [(i, " ".join([*common, f"end{i}"])) for i in range(copies)]
+        # Made up: one more text that shares most words with the family but isn't similar enough.
+        outside = [(copies, " ".join(common[:45] + [f"other{i}" for i in range(15)]))]
+        got = similar_texts.similar_groups(frame(spark, family + outside), 1, 90).collect()
+        assert {r.doc_id: r.component_id for r in got} == {i: 0 for i in range(copies)} | {copies: copies}
+        compared.append(rows["group_pairs"])
+    assert compared[-1] <= 4 * max(compared[0], 100)
+
+
+def test_repeated_keys_are_found_across_batches():
+    rows = sorted((key, own) for key in range(40) for own in random.Random(key).choices(range(5), k=random.Random(key).randrange(1, 5)))
+    expected = {(a, key, min(b for k, b in rows if k == key)) for key, a in rows if len({b for k, b in rows if k == key}) > 1}
+    for size in (1, 2, 3, 7, 100):
+        batches = [
+            pa.RecordBatch.from_arrays([pa.array([a for _, a in part]), pa.array([key for key, _ in part])], ["a", "key"])
+            for part in (rows[i : i + size] for i in range(0, len(rows), size))
+        ]
+        got = [tuple(r.values()) for batch in similar_texts._repeated(iter(batches)) for r in batch.to_pylist()]
+        assert len(got) == len(set(got)) and set(got) == expected
+
+
 def cleaned(rows):
     holders = {}
     key = lambda line: line.encode().strip(b" \t\n\x0b\x0c\r").lower()
