@@ -24,7 +24,6 @@ from crashlens.session import materialize
 from crashlens.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 10_000
-LEXICON_ENTRIES = 50_000
 PREFIX_BYTES = (4, 5, 6, 8, 64)
 WINDOW = 64
 FIELD_WINDOWS = 5_000
@@ -57,31 +56,43 @@ def word_weights(hashes: np.ndarray, known: np.ndarray, weights: np.ndarray) ->
     return best
 
 
-def chain(weights: np.ndarray, field: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _factors(weights: np.ndarray, field: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """What each word speaks for being toxic, and the gains of staying clean and toxic, as factors."""
+    bias, factor, clean, toxic = field
+    emit = np.exp(np.clip(bias + factor * np.nan_to_num(weights), -30, 30))
+    return emit, np.exp(clean), np.exp(toxic)
+
+
+def _start(field: np.ndarray) -> np.ndarray:
+    """The message into a text's first word: it leaves both states as they are."""
+    clean, toxic = np.exp(field[2:])
+    return np.linalg.lstsq(np.array([[clean, 1], [1, toxic]]), np.ones(2), rcond=None)[0]
+
+
+def chain(
+    weights: np.ndarray, field: np.ndarray, before: np.ndarray | None = None, after: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward over rows of word weights (NaN: no word).
 
     ``field`` holds the toxic state's bias, the factor of a word's weight, and the
-    gains of staying clean and staying toxic.  Returns each word's chance to be
+    gains of staying clean and staying toxic.  ``before`` and ``after`` are the messages
+    from the words around a row (2 x rows); without them a row is a whole text.  Returns each word's chance to be
     toxic, the chance that it and the word before are both toxic, and both clean."""
     rows, steps = weights.shape
-    bias, factor, clean, toxic = field
-    emit = np.exp(np.clip(bias + factor * np.nan_to_num(weights), -30, 30))
-    emit[np.isnan(weights)] = 1e-12
-    stay_clean, stay_toxic = np.exp(clean), np.exp(toxic)
+    word = ~np.isnan(weights)
+    emit, stay_clean, stay_toxic = _factors(weights, field)
     forward = np.empty((steps, 2, rows))
     backward = np.ones((steps, 2, rows))
-    forward[0] = np.stack([np.ones(rows), emit[:, 0]])
-    forward[0] /= forward[0].sum(axis=0)
-    for i in range(1, steps):
-        a, b = forward[i - 1]
-        forward[i, 0] = a * stay_clean + b
-        forward[i, 1] = (a + b * stay_toxic) * emit[:, i]
-        forward[i] /= forward[i].sum(axis=0)
+    if after is not None:
+        backward[-1] = after
+    for i in range(steps):
+        a, b = forward[i - 1] if i else before if before is not None else np.repeat(_start(field)[:, None], rows, axis=1)
+        passed = np.stack([a * stay_clean + b, (a + b * stay_toxic) * emit[:, i]])
+        forward[i] = np.where(word[:, i], passed / passed.sum(axis=0), (a, b))
     both = np.zeros((2, rows, steps))
     for i in range(steps - 1, 0, -1):
         a, b = backward[i, 0], backward[i, 1] * emit[:, i]
-        backward[i - 1, 0] = a * stay_clean + b
-        backward[i - 1, 1] = a + b * stay_toxic
+        backward[i - 1] = np.where(word[:, i], (a * stay_clean + b, a + b * stay_toxic), backward[i])
         total = (forward[i - 1] * backward[i - 1]).sum(axis=0)
         both[0, :, i] = forward[i - 1, 1] * stay_toxic * b / total
         both[1, :, i] = forward[i - 1, 0] * stay_clean * a / total
@@ -90,6 +101,30 @@ def chain(weights: np.ndarray, field: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (joint[:, 1] / joint.sum(axis=1)).T, both[0], both[1]
 
 
+def _messages(rows: np.ndarray, field: np.ndarray, counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The messages into each window from both sides, for texts of ``counts`` windows.
+
+    What a window does to a message is a 2 x 2 matrix, so they are carried from window to window."""
+    emit, stay_clean, stay_toxic = _factors(rows, field)
+    word = ~np.isnan(rows)
+    carried = np.repeat(np.eye(2)[:, :, None], len(rows), axis=2)
+    for i in range(rows.shape[1]):
+        a, b = carried
+        carried = np.where(word[:, i], np.stack([a * stay_clean + b, (a + b * stay_toxic) * emit[:, i]]), carried)
+        carried /= carried.sum(axis=(0, 1))
+    before, after = np.repeat(_start(field)[:, None], len(rows), axis=1), np.ones((2, len(rows)))
+    end = 0
+    for count in counts:
+        first, end = end, end + count
+        for i in range(first + 1, end):
+            message = carried[:, :, i - 1] @ before[:, i - 1]
+            before[:, i] = message / message.sum()
+        for i in range(end - 1, first, -1):
+            message = carried[:, :, i].T @ after[:, i]
+            after[:, i - 1] = message / message.sum()
+    return before, after
+
+
 def windows(weights: np.ndarray) -> np.ndarray:
     """A document's word weights in rows of ``WINDOW``, the last one filled up with NaN."""
     padded = np.full(-(-max(len(weights), 1) // WINDOW) * WINDOW, np.nan, dtype=np.float32)
@@ -122,16 +157,16 @@ def fit_field(rows: np.ndarray, toxic: np.ndarray, turns: int = 200) -> np.ndarr
 
 
 def _chances(documents: list[np.ndarray], field: np.ndarray) -> list[np.ndarray]:
-    """For each document, each word's chance to be toxic.  Windows without a known word hold none."""
+    """For each document, each word's chance to be toxic, given all of its words."""
     if not documents:
         return []
     cut = [windows(weights) for weights in documents]
     rows = np.concatenate(cut)
     chance = np.zeros(rows.shape)
-    busy = np.flatnonzero(np.nan_to_num(rows).max(axis=1) > 0)
-    for at in range(0, len(busy), 4096):
-        some = busy[at : at + 4096]
-        chance[some] = chain(rows[some], field)[0]
+    before, after = _messages(rows, field, [len(c) for c in cut])
+    for at in range(0, len(rows), 4096):
+        some = slice(at, at + 4096)
+        chance[some] = chain(rows[some], field, before[:, some], after[:, some])[0]
     parts = np.split(chance, np.cumsum([len(c) for c in cut])[:-1])
     return [part.ravel()[: len(weights)] for part, weights in zip(parts, documents)]
 
@@ -185,8 +220,8 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS)
 
     Half of them give the word weights, the other half the score and, with at most
     ``FIELD_WINDOWS`` windows of words, the field.
-    The driver gets at most ``LEXICON_ENTRIES`` weights and one number for each word
-    of the second half.  Without toxic or without clean examples, all scores are low."""
+    The driver gets the weights of words that three toxic documents of the first half
+    have, and one number for each word of the second half.  Without toxic or without clean examples, all scores are low."""
     rows = materialize(training_rows(docs, labels, "toxic", documents), "toxicity_examples")
     half = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(2))
     first, second = rows.where(half == 0), rows.where(half == 1)
@@ -200,8 +235,6 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS)
         .where("toxic >= 3")
         .select("hash", weight.alias("weight"))
         .where("weight > 1")
-        .orderBy(F.desc("weight"), "hash")
-        .limit(LEXICON_ENTRIES)
         .collect()
     )
     hashes = np.array([r.hash for r in lexicon], dtype=np.int64).view(np.uint64)
@@ -274,7 +307,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more."""
+    """``docs`` without the documents that score ``threshold`` or more.
+
+    Rows that share an id stay or go together; a row without an id stays."""
     gone = score_toxicity(docs, fit(docs, labels)).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_gone"))
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
