@@ -31,8 +31,8 @@ def squeezed(text: Column) -> Column:
 
 def _blocks(text: Column, size: int) -> Column:
     """The text cut into pieces of ``size`` characters, the last one shorter; one empty piece for an empty text."""
-    last = F.floor(F.greatest(F.char_length(text) - 1, F.lit(0)) / size).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(text, i * size + 1, F.lit(size)))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+    return F.when(F.char_length(text) > size, pieces).otherwise(F.array(text))
 
 
 def _digest(block: Column, seed: int) -> Column:

@@ -307,7 +307,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each group of similar ones."""
+    """``docs`` with one document, that of the smallest id, for each group of similar ones.
+
+    Rows that share an id stay or go together; a row without an id stays."""
     gone = similar_groups(docs, width, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_gone"))
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
