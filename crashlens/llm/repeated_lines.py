@@ -25,6 +25,7 @@ LEAST_CHARACTERS = 10
 SHARD_KEYS = 150_000
 BUCKETS = 1 << 16  # of four places each
 SENT_FILTER_BYTES = 32 << 20
+FILTER_COPIES = 16
 _WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -159,6 +160,8 @@ def references_of(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(filters: np.ndarray | None):
+    """Lines that the filters let through; without filters, all lines."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -170,12 +173,44 @@ def _candidates(filters: np.ndarray | None):
                 kept = np.arange(len(keys)) if filters is None else np.flatnonzero(maybe_repeated(filters, keys))
                 a, b = keys[kept].view(np.int64).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a), pa.array(b), some.column(0).take(pa.array(ids[kept])), pa.array(places[kept])], ["a", "b", "doc_id", "place"]
+                    [pa.array(a), pa.array(b), *(some.column(i).take(pa.array(ids[kept])) for i in (0, 2)), pa.array(places[kept])],
+                    ["a", "b", "doc_id", "version", "place"],
                 )
 
     return find
 
 
+def _through_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come by shard, each one's filter first (``cells``), then the lines to look up in it."""
+    filters: dict[int, np.ndarray] = {}
+    for batch in batches:
+        cells, shards = batch.column("cells"), batch.column("shard").to_numpy()
+        lines = batch.drop_columns(["cells"])
+        for i in np.flatnonzero(cells.is_valid().to_numpy(zero_copy_only=False)):
+            filters = {s: f for s, f in filters.items() if s in shards}
+            filters[shards[i]] = np.frombuffer(cells[i].as_py(), dtype=np.uint16).reshape(1, BUCKETS, 4)
+        is_line = batch.column("place").is_valid().to_numpy(zero_copy_only=False)
+        for shard in np.unique(shards[is_line]):
+            if shard in filters:
+                rows = np.flatnonzero(is_line & (shards == shard))
+                asked = lines.take(pa.array(rows))
+                keys = np.column_stack([asked.column(c).to_numpy().view(np.uint64) for c in ("a", "b")])
+                yield asked.filter(pa.array(maybe_repeated(filters[shard], keys))).drop_columns(["shard", "salt"])
+
+
+def _looked_up(lines: DataFrame, index: LineIndex) -> DataFrame:
+    """Send lines to their shard's filter, where the filters are too large to send to the lines.
+
+    Each filter has several copies, so that one frequent line isn't left to one task."""
+    shard = F.shiftrightunsigned("a", 16) % index.shards
+    names = [f.name for f in lines.schema]
+    asked = lines.withColumns({"shard": shard, "salt": F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_COPIES)), "cells": F.lit(None).cast("binary")})
+    none = [F.lit(None).cast(f.dataType).alias(f.name) for f in lines.schema]
+    held = index.filters.select(*none, "shard", F.explode(F.expr(f"sequence(0L, {FILTER_COPIES - 1}L)")).alias("salt"), "cells")
+    ordered = asked.unionByName(held).repartition("shard", "salt").sortWithinPartitions("shard", "salt", F.col("cells").isNull())
+    return ordered.mapInArrow(_through_filters, lines.schema).select(*names)
+
+
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, lines, dropped = [], [], []
@@ -192,18 +227,21 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """``doc_id, text, n_lines, n_dropped``: each row of ``docs`` without lines that a document of a smaller id holds.
 
     Only lines of 10 characters or more are compared, with white space at the ends and
-    A-Z case ignored.  A null or empty text is one empty line, which stays.  Filters
-    beyond ``SENT_FILTER_BYTES`` aren't sent to the readers; then all lines are looked up."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    A-Z case ignored.  A null or empty text is one empty line, which stays.  Rows that
+    share an id are cleaned one by one.  Filters of up to ``SENT_FILTER_BYTES`` are sent to
+    where texts are read; beyond, lines are sent to the filters."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     filters = None
     if index.shards * BUCKETS * 8 <= SENT_FILTER_BYTES:
         filters = np.zeros((index.shards, BUCKETS, 4), dtype=np.uint16)
         for row in index.filters.collect():
             filters[row.shard] = np.frombuffer(row.cells, dtype=np.uint16).reshape(BUCKETS, 4)
-    lines = docs.mapInArrow(_candidates(filters), "a long, b long, doc_id long, place int")
+    lines = docs.mapInArrow(_candidates(filters), "a long, b long, doc_id long, version long, place int")
+    if filters is None:
+        lines = _looked_up(lines, index)
     repeated = materialize(index.repeated().select("a", "b", "first"), "repeated_lines")
-    gone = lines.join(repeated, ["a", "b"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    return docs.join(gone, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
+    gone = lines.join(repeated, ["a", "b"]).where("doc_id > first").groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
+    return docs.join(gone, ["doc_id", "version"], "left").select("doc_id", "text", "places").mapInArrow(
         _without_lines, "doc_id long, text string, n_lines long, n_dropped long"
     )
 
