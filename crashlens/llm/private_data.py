@@ -45,7 +45,7 @@ def passes_luhn(digits: str) -> bool:
 
 def _holds(kind: str, value: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in value.split("."))
+        return all(len(part) <= 3 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in value.split(".")))
     digits = re.sub(r"[^0-9]", "", value)
     return 16 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
