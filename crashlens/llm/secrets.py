@@ -26,9 +26,12 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+ORDINARY = r"[A-Za-z0-9+/_=-]{4,}"
+MIXED = r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{20,}"
 ALPHABET = "+-/0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"
 TRAINING_DOCUMENTS = 10_000
 LEAST_RATIO = 15.0
+BACK_OFF = 50  # pairs' worth of trust in how frequent single characters are
 
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 _FIRST, _WIDTH = 32, 96  # printable ASCII, for the table of character pairs
@@ -69,8 +72,9 @@ def character_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> lis
     """Log-likelihood ratio of random strings to ordinary identifiers for each pair of characters.
 
     Learned from about ``documents`` rows, chosen by a hash of the id.  Strings
-    that the patterns catch are the random samples; words of letters are the
-    ordinary ones.  With no sample at all, a model is even.  At most one number per pair and label comes
+    that the patterns catch are the random samples; all other words, numbers, paths
+    and names, with their separators, are the ordinary ones.  Long mixes of letters and
+    digits, which may be either, are not learned from.  With no sample at all, a model is even.  At most one number per pair and label comes
     to the driver, whatever the size of the table.
     """
     rows = max(docs.count(), 1)
@@ -79,9 +83,11 @@ def character_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> lis
     secret = sample.select(*_known(F.col("text"))).select(
         F.lit(1).alias("label"), F.explode(F.expr(f"transform(concat({', '.join(PATTERNS)}), m -> m.value)")).alias("string")
     )
-    ordinary = sample.select(
-        F.lit(0).alias("label"), F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z]{4,}"), F.lit(0))).alias("string")
-    )
+    rest = F.col("text")
+    for pattern, _, _ in PATTERNS.values():
+        rest = F.regexp_replace(rest, pattern, " ")
+    ordinary = sample.select(F.lit(0).alias("label"), F.explode(F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0))).alias("string"))
+    ordinary = ordinary.where(~F.col("string").rlike(MIXED))
     strings = secret.unionByName(ordinary.groupBy("label", "string").agg(F.count(F.lit(1))).select("label", "string"))
     pairs = strings.select(
         "label", F.explode(F.expr("transform(sequence(1, length(string) - 1), i -> substring(string, i, 2))")).alias("pair")
@@ -96,7 +102,7 @@ def character_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> lis
         after = {label: sum(seen.get(a + b, 0) for b in ALPHABET) for label, seen in counts.items()}
         for b in ALPHABET:
             chance = {
-                label: (seen.get(a + b, 0) + 5 * single[label][b] / sum(single[label].values())) / (after[label] + 5)
+                label: (seen.get(a + b, 0) + BACK_OFF * single[label][b] / sum(single[label].values())) / (after[label] + BACK_OFF)
                 for label, seen in counts.items()
             }
             table[(ord(a) - _FIRST) * _WIDTH + ord(b) - _FIRST] = math.log(chance[1] / chance[0])

@@ -124,6 +124,22 @@ def test_repeated_lines_can_be_added_and_taken_back(spark):
     assert said(grown.delete(second), first) == said(index, first) == cleaned(rows[:20])
 
 
+@pytest.mark.parametrize("sent", [repeated_lines.SENT_FILTER_BYTES, 0])
+def test_filters_of_many_shards_and_repeated_ids(spark, monkeypatch, sent):
+    monkeypatch.setattr(repeated_lines, "SENT_FILTER_BYTES", sent)
+    monkeypatch.setattr(repeated_lines, "SHARD_KEYS", 10)
+    monkeypatch.setattr(repeated_lines, "BUCKETS", 64)
+    rng = random.Random(5)
+    rows = [(i, "\n".join(f"a line with the number {rng.randrange(90)}" for _ in range(6))) for i in range(60)] + ODD
+    index = repeated_lines.LineIndex.build(frame(spark, rows))
+    assert index.shards > 5
+    assert sorted((r.doc_id, r.text) for r in repeated_lines.drop_repeated_lines(frame(spark, rows), index).collect()) == cleaned(rows)
+    # Two rows of one id: each loses what others have, and nothing else.
+    shared = [(1, "this line is shared"), (2, "this line is shared\nunique in the first"), (2, "unique in the second\nthis line is shared")]
+    got = repeated_lines.drop_repeated_lines(frame(spark, shared), repeated_lines.LineIndex.build(frame(spark, shared)))
+    assert sorted(r.text for r in got.collect()) == ["this line is shared", "unique in the first", "unique in the second"]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [(1, "x")]).limit(0)
     assert exact_copies.copy_groups(none).isEmpty()

@@ -57,6 +57,34 @@ def test_forward_backward_equals_all_paths():
     assert toxicity.chain(weights, field)[0][0] == pytest.approx(toxic / total)
 
 
+def test_long_texts_are_one_chain():
+    rng = np.random.default_rng(5)
+    for field in (np.array([-1.0, 0.7, 0.4, 0.9]), np.array([-4.0, 1.0, 2.5, 3.0]), np.array([-1.0, 1.0, -0.3, 0.2])):
+        documents = [rng.choice([0.0, 1.0, 4.0], size=n).astype(np.float32) for n in (300, 1, 64, 65, 130)]
+        for weights, chances in zip(documents, toxicity._chances(documents, field)):
+            assert chances == pytest.approx(toxicity.chain(weights[None, :], field)[0][0], abs=1e-6)
+
+
+def test_random_keys_are_told_from_harmless_identifiers(spark):
+    # Made-up keys, and paths, dates and names as logs and code have them.
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choices(secrets.ALPHABET[3:], k=36))
+    harmless = [
+        lambda i: f"/data/20{10 + i % 15}/{1 + i % 12:02}/{1 + i % 28:02}/part-{i:05}-of-00064",
+        lambda i: f"build_2023_{1 + i % 12:02}_{1 + i % 28:02}_release_v{i % 9}_final",
+        lambda i: f"customer_order_history_table_{i}",
+        lambda i: "-" * (24 + i % 30),
+        lambda i: f"com/example/service/internal/Handler{i}Factory",
+    ]
+    rows = [(i, f"token={key()} then {harmless[i % 5](i)} and plain words") for i in range(400)]
+    docs = frame(spark, rows)
+    model = secrets.character_model(docs)
+    tested = frame(spark, [(i, f"see {key()} here") for i in range(200)] + [(200 + i, f"see {harmless[i % 5](i + 400)} here") for i in range(200)])
+    found = [r.doc_id for r in secrets.find_secrets(tested, model).collect() if r.spans]
+    assert sum(i < 200 for i in found) >= 190
+    assert sum(i >= 200 for i in found) <= 4
+
+
 def test_secrets_are_found_by_pattern_and_by_model(spark):
     # Made-up credentials.
     key = "Zq7Xw9Kp2Vt5Rb8Nd3Mf6Hj1Lc4Gs0"
@@ -83,6 +111,12 @@ def test_private_data_and_the_words_that_reveal_it(spark):
     assert scrubbed[12] == rows[7][1]
 
 
+def test_numbers_of_any_length_are_read():
+    zeros = "0" * 5000
+    assert private_data.known_spans(f"{zeros}.1.1.1") == [(1, 0, 5006)]
+    assert private_data.known_spans(f"{'1' * 5000}.1.1.1") == []
+
+
 def test_copies_of_documents_change_no_revealing_term(spark):
     # Made-up people: a nickname in five notes, and a name in the same signature line of five letters.
     rows = [(i, f"note {i} from zed77 bob@example.org about {i * 7}") for i in range(5)]
