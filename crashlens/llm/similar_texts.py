@@ -86,43 +86,72 @@ def _bucket_keys(own_set: np.ndarray, percent: int, lows: list[int], known: dict
     return np.concatenate(keys) if keys else own_set[:0]
 
 
-def _profiles(width: int, percent: int):
+def _profiles(width: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lows, known, keyed = _size_classes(percent), {}, set()
         for batch in batches:
-            ids = batch.column(0)
             for first, end, data, offsets in slices(batch.column(1)):
                 hashes, rows = word_hashes(data, offsets)
-                sizes, a, b, keys = [], [], [], []
-                for i in range(end - first):
-                    own = shingles(hashes[rows[i] : rows[i + 1]], width)
-                    sizes.append(len(own))
-                    a.append(mix(own).sum(dtype=np.uint64).astype(np.int64))
-                    b.append(mix(~own).sum(dtype=np.uint64).astype(np.int64))
-                    # Copies have the same keys, so a task gives them once.
-                    keys.append(_bucket_keys(own, percent, lows, known).view(np.int64) if len(own) and a[-1] not in keyed else [])
-                    keyed.add(a[-1])
+                sets = [shingles(hashes[rows[i] : rows[i + 1]], width) for i in range(end - first)]
+                a, b = ([_name(x) for x in side] for side in (sets, (~x for x in sets)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, end - first), *map(pa.array, (sizes, a, b)), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "a", "b", "keys"],
+                    [batch.column(0).slice(first, end - first), *map(pa.array, (list(map(len, sets)), a, b))], ["doc_id", "n_shingles", "a", "b"]
                 )
 
     return profile
 
 
-def _shingle_sets(width: int):
+def _name(own_set: np.ndarray) -> int:
+    """A number that equal sets share."""
+    return int(mix(own_set).sum(dtype=np.uint64).astype(np.int64))
+
+
+def _keys(width: int, percent: int, bits: int):
+    """``a, key`` for each set, keys of ``bits`` bits; copies have the same keys, so a task gives them once."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lows, known, done = _size_classes(percent), {}, set()
+        for batch in batches:
+            for first, end, data, offsets in slices(batch.column(0)):
+                hashes, rows = word_hashes(data, offsets)
+                names, keys = [], []
+                for i in np.flatnonzero(np.diff(rows)):
+                    own = shingles(hashes[rows[i] : rows[i + 1]], width)
+                    name = _name(own)
+                    if name not in done:
+                        done.add(name)
+                        names.append(name)
+                        keys.append((_bucket_keys(own, percent, lows, known) >> np.uint64(64 - bits)).view(np.int64))
+                if names:
+                    sets = np.repeat(np.array(names), [len(k) for k in keys])
+                    yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(np.concatenate(keys))], ["a", "key"])
+
+    return find
+
+
+def _shingle_sets(width: int, short: bool):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = np.int32 if short else np.int64
         for batch in batches:
             for first, end, data, offsets in slices(batch.column(1)):
                 hashes, rows = word_hashes(data, offsets)
-                sets = [shingles(hashes[rows[i] : rows[i + 1]], width).view(np.int64) for i in range(end - first)]
+                sets = [shingles(hashes[rows[i] : rows[i + 1]], width).astype(kind) for i in range(end - first)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
+                    [batch.column(0).slice(first, end - first), pa.array(sets, pa.list_(pa.from_numpy_dtype(kind)))], ["doc_id", "shingles"]
                 )
 
     return read
 
 
+def _with_sets(docs: DataFrame, rows: DataFrame, width: int, short: bool = False) -> DataFrame:
+    """Rows with the shingles of their ``doc_id``, read from the texts again; ``short`` ones have 32 bits.
+
+    The rows are written first, so Spark sees when they are few enough to be sent to the texts."""
+    rows = materialize(rows, "compared_texts")
+    chosen = docs.join(rows.select("doc_id"), "doc_id", "left_semi")
+    kind = "int" if short else "long"
+    return chosen.mapInArrow(_shingle_sets(width, short), f"doc_id long, shingles array<{kind}>").join(rows, "doc_id")
+
+
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by key and set, those whose key several sets have, with the least of these as ``leader``."""
     last, leader, told = np.zeros((2, 0), dtype=np.int64), 0, False
@@ -160,11 +189,11 @@ def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _union(table: pa.Table) -> pa.Table:
     """All shingles that a group's texts have."""
     union = np.unique(table["shingles"].combine_chunks().flatten().to_numpy())
-    return pa.table({"group": table["group"][:1], "shingles": pa.array([union], pa.list_(pa.int64()))})
+    return pa.table({"group": table["group"][:1], "shingles": pa.array([union], pa.list_(pa.int32()))})
 
 
 def _within_bound(percent: int):
-    """Of one group's texts, those that another group's union covers enough to be similar to a text in it."""
+    """Of the texts held against a group, those that its union covers enough to be similar to a text in it."""
 
     def bound(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending")])  # the union has no id, so it is last
@@ -172,7 +201,7 @@ def _within_bound(percent: int):
         union = np.zeros(tokens.max() + 1, dtype=bool)
         union[tokens[bounds[-2] :]] = True
         covered = np.add.reduceat(union[tokens], bounds[:-1])
-        return table.filter(pa.array((100 * covered >= percent * np.diff(bounds)) & table["doc_id"].is_valid().to_numpy())).drop("shingles")
+        return table.filter(pa.array((100 * covered >= percent * np.diff(bounds)) & table["doc_id"].is_valid().to_numpy())).select(["doc_id", "group", "other"])
 
     return bound
 
@@ -231,29 +260,29 @@ def _meetings(held: DataFrame) -> DataFrame:
     are usually connected; these meet the others, and not each other."""
     counts = held.groupBy("key", "component").agg(F.count(F.lit(1)).alias("texts"))
     main = counts.groupBy("key").agg(F.max_by("component", "texts").alias("main"), F.count(F.lit(1)).alias("components"))
-    main = main.where("components > 1").select("key", "main")
-    held = materialize(held.join(main, "key").withColumn("main", F.col("component") == F.col("main")), "split_keys")
-    others = held.select("key", F.col("group").alias("other"), F.col("component").alias("theirs"), F.col("main").alias("their_main")).distinct()
-    met = held.where("main").join(others.where("NOT their_main"), "key").unionByName(held.where("NOT main").join(others, "key"))
-    low, high = F.least("group", "other"), F.greatest("group", "other")
-    met = met.where("group <> other AND component <> theirs")
-    return materialize(met.select("doc_id", low.alias("group"), high.alias("other"), (F.col("group") > F.col("other")).alias("second")).distinct(), "group_pairs")
+    held = materialize(held.join(main.where("components > 1").select("key", "main"), "key"), "split_keys")
+    others = held.groupBy("key", "main", F.col("group").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = others.where("low <> main OR high <> main").drop("main")
+    met = held.where("component = main").join(mixed, "key").unionByName(held.where("component <> main").join(others.drop("main"), "key"))
+    met = met.where("group <> other AND (low <> component OR high <> component)")
+    group, other = F.least("group", "other"), F.greatest("group", "other")
+    return materialize(met.select("doc_id", group.alias("group"), other.alias("other"), (F.col("group") > F.col("other")).alias("second")).distinct(), "group_pairs")
 
 
-def _links(docs: DataFrame, profiles: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, shingle_count: int, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``x, y`` between representatives of different sets, enough to connect all similar ones."""
-    keys = profiles.select("a", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "a")
+    # Short keys take less room.  With 12 bits more than it takes to number them all, few are equal by chance.
+    bits = min(64, shingle_count.bit_length() + 12)
+    keys = docs.select("text").mapInArrow(_keys(width, percent, bits), "a long, key long").repartition("key").sortWithinPartitions("key", "a")
     shared = materialize(keys.mapInArrow(_repeated, "a long, key long, leader long"), "shared_keys")
     groups = _groups(shared, classes)
-    chosen = docs.join(groups.select("doc_id"), "doc_id", "left_semi")
-    sets = materialize(chosen.mapInArrow(_shingle_sets(width), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "text_sets")
     compare, links = _compare(percent), "x long, y long"
 
     # Within each group.  Its leader is in every part of it, so that near copies of one text are connected through that.
     leaders = groups.select(F.col("leader").alias("a"), "group").distinct().join(classes.select("a", "doc_id"), "a")
     own = groups.join(leaders.select("doc_id", "group"), ["doc_id", "group"], "left_anti").select("doc_id", "group", F.lit(False).alias("first"))
     within = own.unionByName(leaders.select("doc_id", "group", F.lit(True).alias("first"))).withColumn("second", F.lit(False))
-    near = materialize(sets.join(within, "doc_id").groupBy("group").applyInArrow(compare, links), "group_links")
+    near = materialize(_with_sets(docs, within, width).groupBy("group").applyInArrow(compare, links), "group_links")
 
     # Across groups: a text is compared with another group's only if the union of that group's shingles covers it enough.
     label = near.groupBy(F.col("x").alias("doc_id")).agg(F.min("y").alias("component"))
@@ -261,21 +290,24 @@ def _links(docs: DataFrame, profiles: DataFrame, classes: DataFrame, width: int,
     pairs = _meetings(shared.select("a", "key").join(labelled, "a").select("doc_id", "key", "group", "component"))
     entered = pairs.where("NOT second").select(F.col("other").alias("group")).distinct()
     unions = materialize(
-        sets.join(groups.join(entered, "group", "left_semi").select("doc_id", "group"), "doc_id")
+        _with_sets(docs, groups.join(entered, "group", "left_semi").select("doc_id", "group"), width, short=True)
         .groupBy("group")
-        .applyInArrow(_union, "group long, shingles array<long>"),
+        .applyInArrow(_union, "group long, shingles array<int>"),
         "group_unions",
     )
-    asked = pairs.where("NOT second").select("doc_id", "group", "other").join(sets, "doc_id")
-    covers = asked.select("group", "other").distinct().join(unions.withColumnRenamed("group", "other"), "other")
-    covers = covers.select(F.lit(None).cast("long").alias("doc_id"), "group", "other", "shingles")
-    passed = materialize(
-        asked.select(*covers.columns).unionByName(covers).groupBy("group", "other").applyInArrow(_within_bound(percent), "doc_id long, group long, other long"),
-        "covered_texts",
+    # A union is sent once for every thousand texts that are held against it.
+    asked = pairs.where("NOT second").select("doc_id", "group", "other")
+    parts = asked.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / GROUP_DOCUMENTS).alias("parts"))
+    covers = unions.withColumnRenamed("group", "other").join(parts, "other").select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("group"), "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "shingles"
     )
+    asked = asked.join(parts, "other").select("doc_id", "group", "other", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
+    asked = _with_sets(docs, asked, width, short=True).select(*covers.columns)
+    bound = asked.unionByName(covers).groupBy("other", "part").applyInArrow(_within_bound(percent), "doc_id long, group long, other long")
+    passed = materialize(bound, "covered_texts")
     opened = pairs.where("second").join(passed.select("group", "other").distinct(), ["group", "other"], "left_semi")
     opened = opened.unionByName(passed.withColumn("second", F.lit(False))).withColumn("first", F.lit(False))
-    return near.unionByName(sets.join(opened, "doc_id").groupBy("group", "other").applyInArrow(compare, links))
+    return near.unionByName(_with_sets(docs, opened, width).groupBy("group", "other").applyInArrow(compare, links))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -289,13 +321,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, a long, b long, keys array<long>"
-    profiles = materialize(docs.mapInArrow(_profiles(width, percent), schema), "text_profiles")
+    profiles = materialize(docs.mapInArrow(_profiles(width), "doc_id long, n_shingles long, a long, b long"), "text_profiles")
     filled = profiles.where("n_shingles > 0")
     classes = materialize(
         filled.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "equal_sets"
     )
-    links = _links(docs, filled, classes, width, percent)
+    shingle_count = profiles.agg(F.sum("n_shingles")).first()[0] or 1
+    links = _links(docs, shingle_count, classes, width, percent)
     labels = connected_components(materialize(links, "text_links"))
     named = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "a", "b", F.coalesce("component", "doc_id").alias("component_id")
