@@ -30,6 +30,11 @@ def _valid_coordinate(value: Column, limit: float) -> Column:
     )
 
 
+def valid_position() -> Column:
+    """Whether a record's position can be on the map: both coordinates known, not zero and within range."""
+    return F.coalesce(_valid_coordinate(F.col("latitude"), 90.0) & _valid_coordinate(F.col("longitude"), 180.0), F.lit(False))
+
+
 def annotate_records(records: DataFrame) -> DataFrame:
     """Add the cleaned incident columns and ``reason`` (null for a valid row).
 

@@ -8,7 +8,7 @@ must equal.
 
 from __future__ import annotations
 
-from crashlens.plans import alerts, analysis, analytics, feed, jobs, reports, sites, streams, tracks
+from crashlens.plans import alerts, analysis, analytics, feed, history, jobs, reports, sites, streams, tracks
 
 CHECKED = {
     "borough_severity": (reports.borough_severity, reports.BOROUGH_SEVERITY_SQL),
@@ -64,6 +64,11 @@ CHECKED = {
     "probe_position_links": (alerts.probe_position_links, alerts.PROBE_POSITION_LINKS_SQL),
     "site_report_from_raw": (alerts.site_report_from_raw, alerts.SITE_REPORT_FROM_RAW_SQL),
     "raw_to_site_alerts": (alerts.raw_to_site_alerts, alerts.RAW_TO_SITE_ALERTS_SQL),
+    "secondary_collisions": (history.secondary_collisions, history.SECONDARY_COLLISIONS_SQL),
+    "collision_location_repair": (history.collision_location_repair, history.COLLISION_LOCATION_REPAIR_SQL),
+    "casualty_hotspot_grid": (history.casualty_hotspot_grid, history.CASUALTY_HOTSPOT_GRID_SQL),
+    "borough_day_anomalies": (history.borough_day_anomalies, history.BOROUGH_DAY_ANOMALIES_SQL),
+    "emerging_sites": (history.emerging_sites, history.EMERGING_SITES_SQL),
     "approach_alerts": (tracks.approach_alerts, tracks.APPROACH_ALERTS_SQL),
     "trip_danger_report": (tracks.trip_danger_report, tracks.TRIP_DANGER_REPORT_SQL),
     "collision_analysis_run": (analysis.collision_analysis_run, analysis.COLLISION_ANALYSIS_RUN_SQL),
