@@ -242,6 +242,7 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS)
     hashes, weights = hashes[order], np.array([r.weight for r in lexicon], dtype=np.float32)[order]
 
     examples = second.select("text", "label").mapInArrow(_weigher(hashes, weights), "label int, weights binary").collect()
+    examples.sort(key=lambda r: (r.weights, r.label))  # so that the order of files changes nothing
     if not examples:
         return ToxicityModel(hashes, weights, np.array([-4.0, 1.0, 0.5, 0.5]), np.array([-3.0, 2.0, 0.0]))
     values = [np.frombuffer(r.weights, dtype=np.float32) for r in examples]
