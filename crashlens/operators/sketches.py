@@ -40,14 +40,24 @@ def approx_site_incident_quantiles(
     )
 
 
-def heavy_hitter_sites(incidents: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Sites holding at least ``min_share`` of all incidents, with their share.
+def heavy_hitter_sites(incidents: DataFrame, min_share: float = 0.01, tracked: int = 65536) -> DataFrame:
+    """Sites holding at least ``min_share`` of all incidents, with their estimated share.
 
-    One pass: per-site counts are combined map-side (bounded per task, spilling
-    if needed), and the table's row count arrives as a scalar subquery in the
-    same plan, so no site list ever reaches the driver.
+    One pass with bounded memory: each task keeps counts of at most ``tracked`` sites in
+    a mergeable frequent-items sketch and counts its rows beside it.  Shares are exact
+    while there are fewer sites than that, and too high by at most 3.5 / ``tracked`` beyond.
     """
-    counts = site_ops.keyed(incidents).groupBy("street0", "street1").agg(F.count(F.lit(1)).alias("n"))
-    total = incidents.select(F.count(F.lit(1))).scalar()
-    share = F.col("n") / total
-    return counts.where(share >= F.lit(min_share)).select("street0", "street1", share.alias("share_estimate"))
+    street0, street1 = F.coalesce("street0", F.lit("")), text.site_street1(F.col("street1"))
+    # One text for both names; the length in front tells where the second begins.
+    site = F.concat(F.length(street0).cast("string"), F.lit(":"), street0, street1)
+    most = int(1.1 / min_share) + 1
+    found = incidents.select(site.alias("site")).agg(
+        F.expr(f"approx_top_k(site, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    length, names = F.substring_index("item", ":", 1), F.expr("substring(item, instr(item, ':') + 1)")
+    share = F.col("count") / F.col("total")
+    return found.select("total", F.inline("top")).where(share >= min_share).select(
+        F.substring(names, F.lit(1), length.cast("int")).alias("street0"),
+        F.substring(names, length.cast("int") + 1, F.length(names)).alias("street1"),
+        share.alias("share_estimate"),
+    )

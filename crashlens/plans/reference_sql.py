@@ -43,6 +43,8 @@ CHECKED = {
     "vulnerable_site_hotspots": (sites.vulnerable_site_hotspots, sites.VULNERABLE_SITE_HOTSPOTS_SQL),
     "borough_top_sites": (sites.borough_top_sites, sites.BOROUGH_TOP_SITES_SQL),
     "dangerous_site_hourly_series": (sites.dangerous_site_hourly_series, sites.DANGEROUS_SITE_HOURLY_SERIES_SQL),
+    "patrol_site_selection": (sites.patrol_site_selection, sites.PATROL_SITE_SELECTION_SQL),
+    "factor_adjusted_risk": (reports.factor_adjusted_risk, reports.FACTOR_ADJUSTED_RISK_SQL),
     "site_labels": (sites.site_labels, sites.SITE_LABELS_SQL),
     "raw_to_borough_severity": (feed.raw_to_borough_severity, feed.RAW_TO_BOROUGH_SEVERITY_SQL),
     "rejected_collisions": (feed.rejected_collisions, feed.REJECTED_COLLISIONS_SQL),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.operators import exports, profiling, reports, sites
+from crashlens.operators import exports, odds, profiling, reports, sites
 from crashlens.sources.tables import read_table
 
 
@@ -237,3 +237,24 @@ LEFT JOIN (SELECT factor AS f2, hour, CAST(sum(total) AS BIGINT) AS n FROM incid
   ON c.f2 = f.factor AND c.hour = r.h
 GROUP BY factor
 """
+
+
+def factor_adjusted_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each factor's incidents are to hurt someone, compared at equal hour and borough."""
+    return odds.factor_odds(_incidents(spark, tables_dir))
+
+
+FACTOR_ADJUSTED_RISK_SQL = """
+WITH i AS (SELECT factor, hour, upper(borough) AS borough, coalesce(total > 0, false) AS hurt FROM incidents),
+g AS (SELECT hour, borough, count(*) AS n, count(*) FILTER (WHERE hurt) AS h FROM i GROUP BY ALL),
+f AS (SELECT factor, hour, borough, count(*) FILTER (WHERE hurt) AS a, count(*) FILTER (WHERE NOT hurt) AS b FROM i GROUP BY ALL),
+t AS (
+  SELECT factor, sum(a + b) AS incidents, sum(a) AS hurt, sum(b) AS unhurt,
+         sum(a * (n - h - b) / n) AS more, sum(b * (h - a) / n) AS less
+  FROM f JOIN g ON f.hour IS NOT DISTINCT FROM g.hour AND f.borough IS NOT DISTINCT FROM g.borough GROUP BY factor),
+w AS (SELECT sum(n) AS n, sum(h) AS h FROM g)
+SELECT factor, CAST(incidents AS BIGINT) AS incidents, CAST(hurt AS BIGINT) AS hurt,
+       CASE WHEN less > 0 THEN more / less END AS adjusted_odds,
+       CASE WHEN unhurt * (h - hurt) > 0 THEN hurt * (n - h - unhurt) / (unhurt * (h - hurt)) END AS crude_odds
+FROM t, w
+"""

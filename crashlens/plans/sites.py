@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import exports, sites
+from crashlens.operators import coverage, exports, sites
 from crashlens.session import new_work_dir
 from crashlens.sources import files
 from crashlens.sources.tables import read_table
@@ -275,3 +275,29 @@ FROM site_stats
 def site_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One GeoJSON feature per row of the site report."""
     return exports.site_features(exports.keyed_sites(_site_report(spark, tables_dir)))
+
+
+def patrol_site_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 sites where patrols would cover the most casualties, each adding to the ones before."""
+    return coverage.patrol_sites(sites.by_site(_incidents(spark, tables_dir)))
+
+
+PATROL_SITE_SELECTION_SQL = """
+WITH RECURSIVE s AS MATERIALIZED (
+  SELECT street0, coalesce(street1, '') AS street1, CAST(sum(total) AS BIGINT) AS casualties,
+         avg(latitude) AS y, avg(longitude) AS x, row_number() OVER (ORDER BY street0, coalesce(street1, '')) AS id
+  FROM incidents GROUP BY street0, coalesce(street1, '')),
+p AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b, b.casualties AS c
+  FROM s a JOIN s b ON (a.y - b.y) * (a.y - b.y) + (a.x - b.x) * (a.x - b.x) < 2e-5),
+r AS (
+  SELECT 0 AS rank, CAST(0 AS BIGINT) AS id, CAST(0 AS BIGINT) AS new_sites, CAST(0 AS HUGEINT) AS new_casualties, CAST([] AS BIGINT[]) AS covered
+  UNION ALL
+  SELECT * FROM (
+    SELECT rank + 1, a, count(*), sum(c), any_value(covered) || list(b)
+    FROM r, p WHERE rank < 20 AND NOT list_contains(covered, b)
+    GROUP BY rank, a HAVING sum(c) > 0 ORDER BY sum(c) DESC, a LIMIT 1))
+SELECT rank, street0, street1, new_sites, CAST(new_casualties AS BIGINT) AS new_casualties,
+       sum(new_casualties) OVER (ORDER BY rank) / (SELECT sum(casualties) FROM s) AS covered_share
+FROM r JOIN s USING (id)
+"""
