@@ -79,18 +79,22 @@ def casualty_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.score_incidents(fitted.model, incidents)
 
 
-def site_report_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+def site_report_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Fold the ``incidents`` table, as a batch of new rows, into the existing
     ``site_stats`` report, kept as a snapshot table; returns the new snapshot.
 
-    A batch is known by its rows' hashes, so a rerun doesn't count it twice."""
+    A batch is known by its ``batch_id``, such as the name of a delivery, so a rerun
+    doesn't count it twice.  Without one its rows' hashes stand in, and a later
+    delivery of exactly the same rows is taken for a rerun."""
     table = table_dir or new_work_dir(spark, "site_report")
     report = read_table(spark, tables_dir, "site_stats")
     if not snapshots.committed_versions(spark, table):
         snapshots.upsert(spark, table, report, lambda current, batch: batch)
     batch = _incidents(spark, tables_dir)
-    rows = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
-    snapshots.upsert(spark, table, batch, sites.merge_site_report, batch_id=f"{rows[0]}_{rows[1]}")
+    if batch_id is None:
+        rows = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+        batch_id = f"{rows[0]}_{rows[1]}"
+    snapshots.upsert(spark, table, batch, sites.merge_site_report, batch_id=batch_id)
     return snapshots.read_current(spark, table)
 
 

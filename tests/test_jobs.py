@@ -91,3 +91,11 @@ def test_command_line_from_raw_feed_to_alerts_and_map(spark, scratch_dir):
     document = json.loads(spark.read.text(f"{scratch_dir}/map").first()[0])
     busiest = sites.by_site(jobs.files.read_incidents(spark, f"{scratch_dir}/cleaned", "csv")).orderBy(*sites.by_incidents()).limit(5)
     assert [f["properties"]["total incidents"] for f in document["features"]] == [r.incidents for r in busiest.collect()]
+
+
+def test_equal_deliveries_count_once_per_batch_id(spark, scratch_dir):
+    tables, table = data_dir("sf0.001"), f"{scratch_dir}/report"
+    before, new = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("site_stats", "incidents"))
+    incidents_after = lambda batch: analytics.site_report_upsert(spark, tables, table, batch).agg({"incidents": "sum"}).first()[0]
+    old = before.agg({"incidents": "sum"}).first()[0]
+    assert [incidents_after(batch) - old for batch in ("monday", "monday", "tuesday")] == [new.count(), new.count(), 2 * new.count()]
