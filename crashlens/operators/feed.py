@@ -7,10 +7,11 @@ whole row); keys are near-unique, so the shuffles are evenly spread.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import schemas
+from crashlens.operators import cleaning
 
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
@@ -81,6 +82,40 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_revisions(current.unionByName(batch.select(*current.columns)))
 
 
+def extract_changes(current: DataFrame, extracts: DataFrame) -> DataFrame:
+    """What each extract changes when they are merged into ``current`` one after the other, by ``source_file``.
+
+    ``current`` has one row per record key.  Per extract: its rows and how many of them
+    are exact copies, keys seen for the first time, known keys whose current row comes
+    from it now, rejected rows, and by how much the number of valid current rows changes.
+    """
+    columns = extracts.columns
+    versions = extracts.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_new", F.lit(True))
+    stored = current.select(*columns, F.lit(0).cast("long").alias("_n"), F.lit(False).alias("_new"))
+    valid = F.col("reason").isNull()
+    rows = cleaning.annotate_records(versions.unionByName(stored)).select(
+        "collision_id", "_new", "source_file", "_n", valid.alias("_valid"), _ranked_row(extracts, ["ingested_at", "source_file"]).alias("_row")
+    )
+    # Partitioned by key once, for the aggregate and the window.
+    best = rows.repartition("collision_id").groupBy("collision_id", "_new", "source_file").agg(
+        F.max(F.struct("_row", F.col("_valid").cast("int").alias("valid"))).alias("best"),
+        F.sum("_n").alias("row_count"),
+        F.count(F.lit(1)).alias("versions"),
+        F.sum(F.when(~F.col("_valid"), F.col("_n")).otherwise(0)).alias("rejected"),
+    )
+    earlier = Window.partitionBy("collision_id").orderBy("_new", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    steps = best.withColumn("before", F.max("best").over(earlier)).where("_new")
+    known = F.col("before").isNotNull()
+    return steps.groupBy("source_file").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.col("row_count") - F.col("versions")).alias("copies"),
+        F.count_if(~known).alias("new_collisions"),
+        F.count_if(known & (F.col("best") > F.col("before"))).alias("revised_collisions"),
+        F.sum("rejected").alias("rejected"),
+        F.sum(F.greatest("best", "before")["valid"] - F.coalesce("before.valid", F.lit(0))).alias("valid_change"),
+    )
+
+
 def key_range(width: int = 1_000_000) -> F.Column:
     """Range of record keys a row falls in, for partitioning the merged table:
     new records take new keys and revisions trail by weeks, so a day's feed

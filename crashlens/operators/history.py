@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,3 +112,86 @@ def emerging_sites(records: DataFrame, days: int = 365) -> DataFrame:
     n = F.col("recent") + F.col("before")
     score = _score(F.col("recent"), n * share, n * share * (1 - share))
     return counts.withColumn("score", score).orderBy(F.desc_nulls_last("score"), *SITE_KEY)
+
+
+def late_report_estimate(records: DataFrame, last_month: dt.date | None = None) -> DataFrame:
+    """Collisions per crash month: reported by the end of ``last_month``, expected in the end, and arrived so far.
+
+    How much a month's count still grows is learned from earlier months: for each
+    delay, the factor by which counts grew from the month before to that delay.
+    ``last_month`` is the latest crash month if not given.  Each collision counts from
+    its first arrival; records with an unknown day or one after their arrival don't count.
+    """
+    dated = records.select("collision_id", "ingested_at", feed.crash_day(F.col("crash_date")).alias("day")).where(F.col("day") <= F.to_date("ingested_at"))
+    first = dated.groupBy("collision_id").agg(F.min(F.struct("ingested_at", "day")).alias("first"))
+    number = lambda day: F.year(day) * 12 + F.month(day) - 1
+    month = number(F.col("first.day"))
+    # From here on there is a row for each month and delay, however many collisions there are.
+    arrivals = materialize(
+        first.groupBy(month.alias("month"), (number(F.col("first.ingested_at")) - month).alias("delay")).agg(F.count(F.lit(1)).alias("n")), "report_delays"
+    )
+    months = arrivals.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    last = months.last if last_month is None else last_month.year * 12 + last_month.month - 1
+    known = arrivals.where(F.col("month") <= last)
+    longest = max(last - (months.first if months.first is not None else last or 0), 0) if last is not None else 0
+
+    age = F.lit(last) - F.col("month")  # the longest delay that the month could show by now
+    counted = known.where(F.col("delay") <= age).withColumn("by", F.explode(F.sequence("delay", age)))
+    # A collision with a delay counts at all later ones; a count also is the one before for the next delay.
+    sums = counted.select("n", F.col("by").alias("k"), F.lit(1).alias("now")).unionByName(
+        counted.where(F.col("by") < age).select("n", (F.col("by") + 1).alias("k"), F.lit(0).alias("now"))
+    )
+    totals = sums.groupBy("k").agg(F.sum(F.when(F.col("now") == 1, F.col("n"))).alias("after"), F.sum(F.when(F.col("now") == 0, F.col("n"))).alias("before"))
+    growth = {r.k: r.after / r.before for r in totals.where("k > 0 AND before > 0").collect()}  # one number for each month of delay
+    factors = [1.0]  # by how many delays are still to come
+    for k in range(longest, 0, -1):
+        factors.append(factors[-1] * growth.get(k, 1.0))
+    to_come = F.element_at(F.array(*map(F.lit, factors)), (F.lit(longest + 1) - age).cast("int"))
+    per_month = known.groupBy("month").agg(
+        F.sum(F.when(F.col("delay") <= age, F.col("n")).otherwise(0)).alias("reported"), F.sum("n").alias("arrived")
+    )
+    day = F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1))
+    return per_month.select(day.alias("crash_month"), "reported", (F.col("reported") * to_come).alias("estimate"), "arrived")
+
+
+PATTERN_ATTRIBUTES = ["hour", "weekday", "borough", "factor", "vehicle"]
+
+
+def casualty_patterns(records: DataFrame, least_incidents: int = 30) -> DataFrame:
+    """Circumstances that together make a casualty likelier than with any one of them left open; the surest first.
+
+    A pattern sets at least two of hour, weekday, borough, factor and vehicle type, the
+    others are null.  ``part_share`` is the greatest share of incidents with a casualty
+    among the patterns with one attribute fewer, and ``score`` how many standard
+    deviations the pattern's casualties lie above what that share would give.
+    """
+    clean = cleaning.clean_collisions(feed.latest_revisions(records), keep=("crash_date", "vehicle_type_1"))
+    day = feed.crash_day(F.col("crash_date"))
+    incidents = clean.where(day.isNotNull()).select(
+        "hour",
+        (F.weekday(day) + 1).alias("weekday"),
+        F.upper("borough").alias("borough"),
+        "factor",
+        F.upper(text.squeeze_spaces(F.col("vehicle_type_1"))).alias("vehicle"),
+        (F.col("total") > 0).cast("long").alias("hurt"),
+    )
+    # Equal incidents are added up before each is counted in its 32 patterns.
+    combined = incidents.groupBy(*PATTERN_ATTRIBUTES).agg(F.count(F.lit(1)).alias("incidents"), F.sum("hurt").alias("hurt"))
+    patterns = combined.cube(*PATTERN_ATTRIBUTES).agg(F.sum("incidents").alias("incidents"), F.sum("hurt").alias("hurt"))
+    patterns = patterns.where(F.col("incidents") >= least_incidents).withColumn("share", F.col("hurt") / F.col("incidents"))
+    patterns = materialize(patterns, "casualty_patterns")
+
+    attributes_set = sum(F.col(a).isNotNull().cast("int") for a in PATTERN_ATTRIBUTES)
+    whole = patterns.where(attributes_set >= 2)
+    opened = F.array(*[F.when(F.col(a).isNotNull(), F.lit(a)) for a in PATTERN_ATTRIBUTES])
+    parts = whole.withColumn("opened", F.explode(F.array_compact(opened))).select(
+        F.struct(*PATTERN_ATTRIBUTES, "incidents", "hurt", "share").alias("whole"),
+        *[F.when(F.col("opened") != a, F.col(a)).alias(f"part_{a}") for a in PATTERN_ATTRIBUTES],
+    )
+    same = [F.col(f"part_{a}").eqNullSafe(F.col(a)) for a in PATTERN_ATTRIBUTES]
+    best = parts.join(patterns, same).groupBy("whole").agg(F.max("share").alias("part_share"))
+    expected = F.col("incidents") * F.col("part_share")
+    found = best.select("whole.*", "part_share").where(F.col("share") > F.col("part_share"))
+    return found.select(
+        *PATTERN_ATTRIBUTES, "incidents", "hurt", "share", "part_share", ((F.col("hurt") - expected) / F.sqrt(expected * (1 - F.col("part_share")))).alias("score")
+    ).orderBy(F.desc("score"))

@@ -204,6 +204,17 @@ def alert_level(incidents: Column, warn: int = WARN_INCIDENTS, danger: int = DAN
     )
 
 
+def level_changes(old: DataFrame, new: DataFrame, warn: int = WARN_INCIDENTS, danger: int = DANGER_INCIDENTS) -> DataFrame:
+    """Sites whose alert level differs between two site reports; one that a report lacks has no incidents there."""
+    key1, none = text.site_street1(F.col("street1")).alias("street1"), F.lit(0).cast("long")
+    both = old.select("street0", key1, F.col("incidents").alias("old_incidents"), none.alias("new_incidents")).unionByName(
+        new.select("street0", key1, none.alias("old_incidents"), F.col("incidents").alias("new_incidents"))
+    )
+    counts = both.groupBy("street0", "street1").agg(*[F.sum(c).alias(c) for c in ("old_incidents", "new_incidents")])
+    levels = {f"{report}_level": alert_level(F.col(f"{report}_incidents"), warn, danger) for report in ("old", "new")}
+    return counts.withColumns(levels).where("old_level <> new_level")
+
+
 def alert_message(level: Column) -> Column:
     """The fixed message shown for each alert level."""
     return (

@@ -79,3 +79,17 @@ def score_incidents(model: PipelineModel, incidents: DataFrame) -> DataFrame:
         F.col("hurt").cast("boolean").alias("hurt"),
         vector_to_array(F.col("probability"))[1].alias("risk"),
     )
+
+
+def site_risk(scored: DataFrame) -> DataFrame:
+    """Per site, the mean predicted chance of a casualty next to the share of incidents that had one; riskiest first."""
+    site = [F.col("street0"), text.site_street1(F.col("street1")).alias("street1")]
+    return (
+        scored.groupBy(*site)
+        .agg(
+            F.count(F.lit(1)).alias("incidents"),
+            F.avg("risk").alias("predicted_risk"),
+            F.avg(F.col("hurt").cast("double")).alias("observed_share"),
+        )
+        .orderBy(F.desc("predicted_risk"), "street0", "street1")
+    )

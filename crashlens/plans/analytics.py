@@ -79,6 +79,11 @@ def casualty_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.score_incidents(fitted.model, incidents)
 
 
+def site_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites by the casualty-risk model's mean prediction, next to the observed share of incidents with casualties."""
+    return risk.site_risk(casualty_risk_model(spark, tables_dir))
+
+
 def site_report_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Fold the ``incidents`` table, as a batch of new rows, into the existing
     ``site_stats`` report, kept as a snapshot table; returns the new snapshot.

@@ -139,3 +139,61 @@ SELECT collision_id, hr AS hour, CASE WHEN lost THEN gb ELSE b END AS borough,
 FROM m WHERE places = 1
 """
 )
+
+
+def late_report_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many collisions each month will have once late reports are in."""
+    return history.late_report_estimate(read_table(spark, tables_dir, "collisions"))
+
+
+LATE_REPORT_ESTIMATE_SQL = """
+WITH d AS (SELECT collision_id, ingested_at, CAST(try_strptime(crash_date, '%m/%d/%Y') AS DATE) AS day FROM collisions),
+f AS (
+  SELECT * FROM d WHERE day <= CAST(ingested_at AS DATE)
+  QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY ingested_at, day) = 1),
+n AS (SELECT year(day) * 12 + month(day) - 1 AS m, year(ingested_at) * 12 + month(ingested_at) - 1 AS arrived FROM f),
+s AS (SELECT max(m) AS a, min(m) AS f FROM n),
+k AS (SELECT unnest(generate_series(1, a - f)) AS k FROM s),
+g AS (
+  SELECT k, count(*) FILTER (WHERE arrived - m <= k) AS after, count(*) FILTER (WHERE arrived - m <= k - 1) AS before
+  FROM k, n, s WHERE m + k <= a GROUP BY k),
+p AS (SELECT m, a - m AS age, count(*) FILTER (WHERE arrived <= a) AS reported, count(*) AS arrived FROM n, s GROUP BY ALL)
+SELECT make_date(CAST(m // 12 AS INT), CAST(m % 12 + 1 AS INT), 1) AS crash_month, reported,
+       reported * coalesce((SELECT product(CASE WHEN before = 0 THEN 1 ELSE after / before END) FROM g WHERE k > age), 1) AS estimate, arrived
+FROM p
+"""
+
+
+def casualty_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circumstances that together make a casualty likelier than any part of them does."""
+    return history.casualty_patterns(read_table(spark, tables_dir, "collisions"))
+
+
+CASUALTY_PATTERNS_SQL = (
+    CURRENT_CLEANING_SQL
+    + """,
+i AS (
+  SELECT hr AS hour, CAST(isodow(try_strptime(crash_date, '%m/%d/%Y')) AS INT) AS weekday, upper(b) AS borough, fac_n AS factor,
+         upper(trim(regexp_replace(coalesce(vehicle_type_1, ''), '[\t\n\v\f\r ]+', ' ', 'g'), ' ')) AS vehicle, tot
+  FROM r WHERE reason IS NULL AND try_strptime(crash_date, '%m/%d/%Y') IS NOT NULL),
+p AS (
+  SELECT hour, weekday, borough, factor, vehicle, count(*) AS incidents, count(*) FILTER (WHERE tot > 0) AS hurt,
+         count(*) FILTER (WHERE tot > 0) / count(*) AS share
+  FROM i GROUP BY CUBE (hour, weekday, borough, factor, vehicle)),
+o AS (SELECT *, unnest(['hour', 'weekday', 'borough', 'factor', 'vehicle']) AS opened FROM p WHERE incidents >= 30),
+w AS (
+  SELECT o.hour, o.weekday, o.borough, o.factor, o.vehicle, o.incidents, o.hurt, o.share, max(p.share) AS part_share
+  FROM o JOIN p
+    ON p.hour IS NOT DISTINCT FROM CASE WHEN opened <> 'hour' THEN o.hour END
+   AND p.weekday IS NOT DISTINCT FROM CASE WHEN opened <> 'weekday' THEN o.weekday END
+   AND p.borough IS NOT DISTINCT FROM CASE WHEN opened <> 'borough' THEN o.borough END
+   AND p.factor IS NOT DISTINCT FROM CASE WHEN opened <> 'factor' THEN o.factor END
+   AND p.vehicle IS NOT DISTINCT FROM CASE WHEN opened <> 'vehicle' THEN o.vehicle END
+  WHERE CASE opened WHEN 'hour' THEN o.hour IS NOT NULL WHEN 'weekday' THEN o.weekday IS NOT NULL WHEN 'borough' THEN o.borough IS NOT NULL
+        WHEN 'factor' THEN o.factor IS NOT NULL ELSE o.vehicle IS NOT NULL END
+    AND (o.hour IS NOT NULL)::INT + (o.weekday IS NOT NULL)::INT + (o.borough IS NOT NULL)::INT + (o.factor IS NOT NULL)::INT
+        + (o.vehicle IS NOT NULL)::INT >= 2
+  GROUP BY ALL)
+SELECT *, (hurt - incidents * part_share) / sqrt(incidents * part_share * (1 - part_share)) AS score FROM w WHERE share > part_share
+"""
+)

@@ -8,9 +8,15 @@ must equal.
 
 from __future__ import annotations
 
-from crashlens.plans import alerts, analysis, analytics, feed, history, jobs, reports, sites, streams, tracks
+from crashlens.plans import alerts, analysis, analytics, feed, history, jobs, loads, reports, sites, streams, tracks
 
 CHECKED = {
+    "late_report_estimate": (history.late_report_estimate, history.LATE_REPORT_ESTIMATE_SQL),
+    "casualty_patterns": (history.casualty_patterns, history.CASUALTY_PATTERNS_SQL),
+    "site_crash_rates": (tracks.site_crash_rates, tracks.SITE_CRASH_RATES_SQL),
+    "hard_braking_sites": (tracks.hard_braking_sites, tracks.HARD_BRAKING_SITES_SQL),
+    "nightly_extract_load": (loads.nightly_extract_load, loads.NIGHTLY_EXTRACT_LOAD_SQL),
+    "site_report_release": (loads.site_report_release, loads.SITE_REPORT_RELEASE_SQL),
     "borough_severity": (reports.borough_severity, reports.BOROUGH_SEVERITY_SQL),
     "borough_vulnerable_share": (reports.borough_vulnerable_share, reports.BOROUGH_VULNERABLE_SHARE_SQL),
     "factor_severity": (reports.factor_severity, reports.FACTOR_SEVERITY_SQL),

@@ -65,3 +65,58 @@ SELECT vehicle_id, started_at, ended_at, distance_km, count(d.street0) AS danger
        CAST(coalesce(sum(d.incidents), 0) AS BIGINT) AS danger_incidents
 FROM t LEFT JOIN d USING (vehicle_id, trip) GROUP BY vehicle_id, trip, started_at, ended_at, distance_km
 """
+
+
+def site_crash_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's incidents relative to the trips that pass it."""
+    return trips.site_crash_rates(read_table(spark, tables_dir, "tracks"), read_table(spark, tables_dir, "site_stats"))
+
+
+SITE_CRASH_RATES_SQL = """
+WITH p AS (
+  SELECT *, lag(observed_at) OVER w AS before FROM tracks WHERE NOT isnan(latitude) AND NOT isnan(longitude)
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY observed_at, point_id)),
+q AS (
+  SELECT *, sum((NOT coalesce(observed_at <= before + INTERVAL 10 MINUTES, false))::INT)
+              OVER (PARTITION BY vehicle_id ORDER BY observed_at, point_id) AS trip
+  FROM p),
+d AS (
+  SELECT DISTINCT vehicle_id, trip, s.street0, s.street1
+  FROM q JOIN site_stats s
+    ON (q.latitude - s.latitude) * (q.latitude - s.latitude) + (q.longitude - s.longitude) * (q.longitude - s.longitude) < 5e-7),
+c AS (SELECT street0, street1, count(*) AS n FROM d GROUP BY ALL),
+s AS (
+  SELECT s.street0, s.street1, coalesce(n, 0) AS passes, incidents
+  FROM site_stats s LEFT JOIN c ON s.street0 = c.street0 AND s.street1 IS NOT DISTINCT FROM c.street1),
+e AS (
+  SELECT *, CASE WHEN passes > 0 THEN passes * (SELECT CAST(sum(incidents) AS DOUBLE) / sum(passes) FROM s WHERE passes > 0) END AS expected
+  FROM s)
+SELECT *, incidents - expected AS excess, CASE WHEN expected > 0 THEN incidents / expected END AS relative_rate FROM e
+"""
+
+
+def hard_braking_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites by how often vehicles brake hard near them."""
+    return trips.hard_braking_sites(read_table(spark, tables_dir, "tracks"), read_table(spark, tables_dir, "site_stats"))
+
+
+HARD_BRAKING_SITES_SQL = """
+WITH t AS (
+  SELECT * FROM tracks WHERE NOT isnan(latitude) AND NOT isnan(longitude) AND NOT isnan(speed_kmh)
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, observed_at ORDER BY point_id) = 1),
+b AS (
+  SELECT *, lag(speed_kmh) OVER w - speed_kmh AS fell, date_diff('microsecond', lag(observed_at) OVER w, observed_at) / 1e6 AS seconds
+  FROM t WINDOW w AS (PARTITION BY vehicle_id ORDER BY observed_at)),
+n AS (
+  SELECT b.*, s.street0, s.street1, s.incidents
+  FROM b JOIN site_stats s
+    ON (b.latitude - s.latitude) * (b.latitude - s.latitude) + (b.longitude - s.longitude) * (b.longitude - s.longitude) < 5e-7
+  QUALIFY row_number() OVER (
+    PARTITION BY point_id
+    ORDER BY (s.latitude - b.latitude) * (s.latitude - b.latitude) + (s.longitude - b.longitude) * (s.longitude - b.longitude),
+             street0, coalesce(street1, '')) = 1),
+h AS (SELECT *, coalesce(seconds <= 10 AND fell / seconds >= 7.061, false) AS hard FROM n)
+SELECT street0, street1, count(*) AS readings, count(*) FILTER (WHERE hard) AS hard_brakings,
+       count(DISTINCT vehicle_id) FILTER (WHERE hard) AS vehicles, incidents
+FROM h GROUP BY street0, street1, incidents
+"""

@@ -86,9 +86,12 @@ def _version_path(table_dir: str, version: int) -> str:
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest committed snapshot, or None before the first one."""
     versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(_version_path(table_dir, versions[-1]))
+    return read_version(spark, table_dir, versions[-1]) if versions else None
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    """A committed snapshot by its number."""
+    return spark.read.parquet(_version_path(table_dir, version))
 
 
 def is_merged(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
@@ -149,12 +152,17 @@ def current_parts(spark: SparkSession, table_dir: str) -> dict[str, str]:
     return latest
 
 
-def rewritten_parts(spark: SparkSession, table_dir: str, version: int, schema) -> tuple[DataFrame, DataFrame]:
-    """The rows of the partitions that a version rewrote, as they were before and as it left them."""
+def rewritten_parts(
+    spark: SparkSession, table_dir: str, version: int, schema, since: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the partitions that a version rewrote, as they were before and as it left them.
+
+    Before means just before, or after version ``since`` (0: no version yet)."""
+    since = version - 1 if since is None else since
     after = _part_folders(spark, _version_path(table_dir, version))
     before: dict[str, str] = {}
     for earlier in committed_versions(spark, table_dir):
-        if earlier < version:
+        if earlier <= since:
             before.update({k: v for k, v in _part_folders(spark, _version_path(table_dir, earlier)).items() if k in after})
 
     def read(paths: list[str]) -> DataFrame:

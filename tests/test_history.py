@@ -82,3 +82,34 @@ def test_sites_that_grow_more_than_the_city(spark):
     score = lambda recent, n: pytest.approx((recent - n * share) / (n * share * (1 - share)) ** 0.5)
     assert got == {"A": (3, 1, score(3, 4)), "B": (1, 2, score(1, 3))}
     assert history.emerging_sites(records(spark, *rows).limit(0)).isEmpty()
+
+
+def test_late_reports_are_expected_as_in_earlier_months(spark):
+    def reported(month, *delays):
+        first = {"crash_date": f"{month:02}/15/2022"}
+        return [first | {"ingested_at": dt.datetime(2022, month + delay, 20)} for delay in delays]
+
+    rows = reported(1, 0, 0, 1, 2) + reported(2, 0, 0, 1, 1) + reported(3, 0, 0, 0) + reported(5, 0)
+    rows += [{"crash_date": "2022-03-01"}, {"crash_date": "03/20/2022", "ingested_at": dt.datetime(2022, 3, 19)}]
+    table = records(spark, *rows)
+    table = table.unionByName(records(spark, {"crash_date": "01/15/2022", "ingested_at": dt.datetime(2022, 6, 1)}))  # a later version
+    got = {r.crash_month.month: (r.reported, r.estimate, r.arrived) for r in history.late_report_estimate(table, dt.date(2022, 3, 31)).collect()}
+    # Known by the end of March: counts grew from 4 to 7 in the first month after, and from 3 to 4 in the second.
+    assert got == {1: (4, 4.0, 4), 2: (4, pytest.approx(4 * 4 / 3), 4), 3: (3, pytest.approx(3 * 7 / 4 * 4 / 3), 3)}
+    assert {r.crash_month.month for r in history.late_report_estimate(table).collect()} == {1, 2, 3, 5}
+    assert history.late_report_estimate(table.limit(0)).isEmpty()
+
+
+def test_patterns_beat_each_of_their_parts(spark):
+    # Of glare and of Mondays, half the incidents hurt someone, but of glare on Mondays all do.
+    monday, tuesday = "03/21/2022", "03/22/2022"
+    kinds = [(monday, "Glare", 40, 40), (monday, "Fatigue", 40, 0), (tuesday, "Glare", 40, 0), (tuesday, "Fatigue", 29, 29)]
+    rows = [
+        {"crash_date": day, "factor_text": factor, "vehicle_type_1": " sedan ", "motorist_injured": int(i < hurt), "pedestrians_injured": 0, "motorist_killed": 0}
+        for day, factor, n, hurt in kinds for i in range(n)
+    ]
+    got = history.casualty_patterns(records(spark, *rows, *[{"crash_date": "?"}] * 50)).collect()
+    assert [(r.hour, r.weekday, r.borough, r.factor, r.vehicle, r.incidents, r.hurt, r.share, r.part_share) for r in got] == [
+        (None, 1, None, "glare", None, 40, 40, 1.0, 0.5)
+    ]
+    assert got[0].score == pytest.approx(20 / 10**0.5)
