@@ -1,6 +1,6 @@
 """The streaming jobs run over a folder of tables, as functions of (spark, tables_dir).
 
-Each streams one table file of ``tables_dir`` through its job until caught up,
+Each streams one table of ``tables_dir`` through its job until caught up,
 with fresh output and checkpoint folders, and returns the resulting table.
 """
 
@@ -8,50 +8,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens import schemas
 from crashlens.session import new_work_dir
-from crashlens.sources.tables import read_table
+from crashlens.sources.tables import read_table, table_files
 from crashlens.streaming import alerts, current_report, feed, incidents
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
-
-
 def streaming_collision_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the collisions table through cleaning; returns the appended incident table."""
     work = new_work_dir(spark, "stream_ingest")
+    folder, files = table_files(spark, tables_dir, "collisions")
     feed.ingest_collisions(
-        spark, tables_dir, f"{work}/incidents", f"{work}/quarantine", f"{work}/checkpoint", _glob("collisions")
+        spark, folder, f"{work}/incidents", f"{work}/quarantine", f"{work}/checkpoint", files
     )
-    return spark.read.parquet(f"{work}/incidents")
+    return spark.read.schema(schemas.CLEANED).parquet(f"{work}/incidents")
 
 
 def streaming_collision_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the collisions table through first-arrival dedupe; returns the deduped table."""
     work = new_work_dir(spark, "stream_dedupe")
-    feed.dedupe_collisions(spark, tables_dir, f"{work}/first", f"{work}/checkpoint", _glob("collisions"))
+    folder, files = table_files(spark, tables_dir, "collisions")
+    feed.dedupe_collisions(spark, folder, f"{work}/first", f"{work}/checkpoint", files)
     return feed.read_deduped(spark, f"{work}/first")
 
 
 def streaming_daily_borough_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the collisions table into daily borough counts; returns the final counts."""
     work = new_work_dir(spark, "stream_daily")
-    feed.daily_borough_counts(spark, tables_dir, f"{work}/counts", f"{work}/checkpoint", _glob("collisions"))
+    folder, files = table_files(spark, tables_dir, "collisions")
+    feed.daily_borough_counts(spark, folder, f"{work}/counts", f"{work}/checkpoint", files)
     return feed.read_daily_counts(spark, f"{work}/counts")
 
 
 def streaming_site_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the incidents table into running site counts; returns the site report."""
     work = new_work_dir(spark, "stream_sites")
-    incidents.site_counts(spark, tables_dir, f"{work}/sites", f"{work}/checkpoint", _glob("incidents"))
+    folder, files = table_files(spark, tables_dir, "incidents")
+    incidents.site_counts(spark, folder, f"{work}/sites", f"{work}/checkpoint", files)
     return incidents.read_site_counts(spark, f"{work}/sites")
 
 
 def streaming_current_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the collisions table into a site report that counts each collision once; returns the report."""
     work = new_work_dir(spark, "stream_current_sites")
+    folder, files = table_files(spark, tables_dir, "collisions")
     current_report.current_site_report(
-        spark, tables_dir, f"{work}/records", f"{work}/report", f"{work}/checkpoint", _glob("collisions")
+        spark, folder, f"{work}/records", f"{work}/report", f"{work}/checkpoint", files
     )
     return current_report.read_current_report(spark, f"{work}/report")
 
@@ -59,24 +61,27 @@ def streaming_current_site_report(spark: SparkSession, tables_dir: str) -> DataF
 def streaming_borough_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the incidents table into running borough counts; returns the report."""
     work = new_work_dir(spark, "stream_boroughs")
-    incidents.borough_severity(spark, tables_dir, f"{work}/boroughs", f"{work}/checkpoint", _glob("incidents"))
+    folder, files = table_files(spark, tables_dir, "incidents")
+    incidents.borough_severity(spark, folder, f"{work}/boroughs", f"{work}/checkpoint", files)
     return incidents.read_borough_severity(spark, f"{work}/boroughs")
 
 
 def streaming_proximity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the probes table through the alert job; returns the alerts written."""
     work = new_work_dir(spark, "stream_alerts")
+    folder, files = table_files(spark, tables_dir, "probes")
     site_report = read_table(spark, tables_dir, "site_stats")
-    alerts.proximity_alerts(spark, tables_dir, site_report, f"{work}/alerts", f"{work}/checkpoint", _glob("probes"))
+    alerts.proximity_alerts(spark, folder, site_report, f"{work}/alerts", f"{work}/checkpoint", files)
     return alerts.read_alerts(spark, f"{work}/alerts")
 
 
 def streaming_device_danger_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the probes table into hourly device alert counts; returns the counts."""
     work = new_work_dir(spark, "stream_windows")
+    folder, files = table_files(spark, tables_dir, "probes")
     site_report = read_table(spark, tables_dir, "site_stats")
     alerts.device_danger_windows(
-        spark, tables_dir, site_report, f"{work}/windows", f"{work}/checkpoint", _glob("probes")
+        spark, folder, site_report, f"{work}/windows", f"{work}/checkpoint", files
     )
     return alerts.read_danger_windows(spark, f"{work}/windows")
 

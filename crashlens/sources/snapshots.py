@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop-compatible file system."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """A short text that ``write_note`` left, or None."""
     fs, hpath, _ = _fs_and_path(spark, path)

@@ -1,17 +1,24 @@
-"""Named tables stored as parquet in one folder: ``<folder>/<name>.parquet``."""
+"""Named tables stored as parquet in one folder: ``<folder>/<name>.parquet``, a file or a folder of files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens import schemas
+from crashlens.sources import snapshots
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Path of a named table's parquet file in a tables folder."""
+    """Path of a named table's parquet file or folder in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """The folder that holds a table's files and a pattern of their names, as streams need them."""
+    path = table_path(tables_dir, name)
+    return (path, "*") if snapshots.is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table, selecting its declared columns by name.
 

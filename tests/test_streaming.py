@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crashlens.operators import cleaning, feed, proximity, sites
+from crashlens.plans import streams
 from crashlens.sources.tables import read_table
 from crashlens.streaming import alerts, feed as feed_jobs, incidents as incident_jobs
 from tests.conftest import data_dir, spark_rows
@@ -58,6 +59,24 @@ def test_ingest_and_dedupe_survive_restarts(spark, scratch_dir):
     assert spark_rows(feed_jobs.read_deduped(spark, f"{scratch_dir}/first")) == spark_rows(feed.first_arrivals(table))
 
 
+def test_tables_of_many_files_are_streamed_whole(spark, scratch_dir):
+    names = {"collisions": 3, "incidents": 2, "probes": 3, "site_stats": 1}
+    for name, files in names.items():
+        read_table(spark, data_dir("odd"), name).repartition(files).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for query in (
+        streams.streaming_collision_ingest, streams.streaming_collision_dedupe, streams.streaming_daily_borough_counts,
+        streams.streaming_site_counts, streams.streaming_current_site_report, streams.streaming_borough_severity,
+        streams.streaming_proximity_alerts, streams.streaming_device_danger_windows,
+    ):
+        got = spark_rows(query(spark, scratch_dir))
+        assert got and got == spark_rows(query(spark, data_dir("odd"))), query.__name__
+
+
+def test_an_empty_feed_gives_an_empty_incident_table(spark, scratch_dir):
+    read_table(spark, data_dir("odd"), "collisions").limit(0).write.parquet(f"{scratch_dir}/collisions.parquet")
+    assert streams.streaming_collision_ingest(spark, scratch_dir).isEmpty()
+
+
 def test_running_counts_survive_restarts(spark, scratch_dir):
     tables = data_dir("odd")
     collisions = read_table(spark, tables, "collisions")
