@@ -5,21 +5,19 @@ stored.  A document that isn't connected to a group yet is held against the unio
 the groups that it shares a key with.  Only where a union covers enough of its shingles
 is the group opened and its members compared.
 
-The keys make this exact.  Shingles are dealt into more buckets by hash than two
-similar sets can have differences, so the sets agree in a whole bucket; what it
-holds is hashed to a key.  A passage that many documents share seldom fills a
-bucket, so it gives no common keys.
+The keys make this exact.  A document's keys are its rarest shingles, one more than a
+similar document can lack.  Shingles that no other document has come first and lead
+nowhere, so a text that is mostly its own has no keys to be compared by, whatever
+phrases or passages it shares.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.words import mix, shingles, slices, word_hashes
@@ -29,72 +27,33 @@ from crashlens.sources.tables import read_table
 
 GROUP_DOCUMENTS = 1000
 GROUP_SHINGLES = 250_000
-_RESHUFFLES = 8
 _JUMPS = 2
 
 
-def _size_classes(percent: int) -> list[int]:
-    """Smallest set size of each class; similar sets are in one class or two neighbouring ones."""
-    lows = [1]
-    while lows[-1] < 1 << 40:
-        lows.append(lows[-1] * 100 // percent + 1)
-    return lows
+def _offered(own_set: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The hashes that a set's keys are chosen from, and how many of the commonest can be left out.
 
+    The lower half of all hashes is enough if the set has more of them than a similar
+    one can lack.  A set that is too small for that offers all, and none is left out."""
+    hashes = mix(own_set)
+    if len(own_set) * (100 - percent) < percent:
+        return hashes[:0], 0  # only equal sets are similar
+    needed = len(own_set) - -(-len(own_set) * percent // 100) + 1
+    low = hashes[hashes < np.uint64(1 << 63)]
+    # One less is left out, should two shingles of a set have the same key.
+    return (low, len(low) - needed) if len(low) > needed else (hashes, 0)
 
-def _buckets(lows: list[int], size_class: int, percent: int) -> tuple[int, int]:
-    """How many buckets a size class has, and the most differences that two similar sets of it have.
 
-    The spare buckets are for those that hold nothing in both sets."""
-    differences = 2 * (lows[size_class + 1] - 1) * (100 - percent) // (100 + percent)
-    smallest = max(1, math.ceil(lows[size_class] * percent / 100))
-    spare = 0
-    while spare <= differences:
-        empty = (differences + 1 + spare) * math.exp(-smallest / (differences + 1 + spare))
-        if spare >= empty + 3 * math.sqrt(empty) - 1:
-            break
-        spare += 1
-    return differences + 1 + spare, differences
-
-
-def _bucket_keys(own_set: np.ndarray, percent: int, lows: list[int], known: dict[int, tuple[int, int]]) -> np.ndarray:
-    """Keys of one set: any set that is similar and not equal has at least one of them."""
-    own = bisect_right(lows, len(own_set)) - 1
-    keys = []
-    for size_class in (own, own + 1):
-        if size_class > own and 100 * len(own_set) < percent * lows[size_class]:
-            continue
-        if size_class not in known:
-            known[size_class] = _buckets(lows, size_class, percent)
-        buckets, differences = known[size_class]
-        if differences == 0:
-            continue  # only equal sets are similar
-        for turn in range(_RESHUFFLES + 1):
-            seed = np.uint64((size_class * 64 + turn + 1) * 0x9E3779B97F4A7C15 % 2**64)
-            scrambled = mix(own_set + seed)
-            place = ((scrambled >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            held = np.bincount(place, minlength=buckets)
-            sums = np.zeros(buckets, dtype=np.uint64)
-            np.add.at(sums, place, mix(scrambled))
-            named = mix(sums + np.arange(buckets, dtype=np.uint64) + (seed ^ np.uint64(1)))
-            keys.append(named[held > 0])
-            # Two similar sets agree in buckets - differences places at least.  If
-            # all of those can be empty, the set is dealt out again by another hash.
-            if np.count_nonzero(held == 0) < buckets - differences:
-                break
-        else:
-            keys.append(named[held == 0])
-    return np.concatenate(keys) if keys else own_set[:0]
-
-
-def _profiles(width: int):
+def _profiles(width: int, percent: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in slices(batch.column(1)):
                 hashes, rows = word_hashes(data, offsets)
                 sets = [shingles(hashes[rows[i] : rows[i + 1]], width) for i in range(end - first)]
                 a, b = ([_name(x) for x in side] for side in (sets, (~x for x in sets)))
+                spare = [_offered(x, percent)[1] for x in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), *map(pa.array, (list(map(len, sets)), a, b))], ["doc_id", "n_shingles", "a", "b"]
+                    [batch.column(0).slice(first, end - first), *map(pa.array, (list(map(len, sets)), a, b, spare))], ["doc_id", "n_shingles", "a", "b", "spare"]
                 )
 
     return profile
@@ -106,10 +65,10 @@ def _name(own_set: np.ndarray) -> int:
 
 
 def _keys(width: int, percent: int, bits: int):
-    """``a, key`` for each set, keys of ``bits`` bits; copies have the same keys, so a task gives them once."""
+    """``a, key`` for all that a set's keys are chosen from, keys of ``bits`` bits; copies have the same keys, so a task gives them once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lows, known, done = _size_classes(percent), {}, set()
+        done = set()
         for batch in batches:
             for first, end, data, offsets in slices(batch.column(0)):
                 hashes, rows = word_hashes(data, offsets)
@@ -120,7 +79,7 @@ def _keys(width: int, percent: int, bits: int):
                     if name not in done:
                         done.add(name)
                         names.append(name)
-                        keys.append((_bucket_keys(own, percent, lows, known) >> np.uint64(64 - bits)).view(np.int64))
+                        keys.append((_offered(own, percent)[0] >> np.uint64(64 - bits)).view(np.int64))
                 if names:
                     sets = np.repeat(np.array(names), [len(k) for k in keys])
                     yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(np.concatenate(keys))], ["a", "key"])
@@ -128,6 +87,19 @@ def _keys(width: int, percent: int, bits: int):
     return find
 
 
+def _rarest(keys: DataFrame, classes: DataFrame) -> DataFrame:
+    """Of all ``a, key``, enough for any two similar sets to have one in common.
+
+    Let a set's keys be sorted by how often they occur, after those that no other set has.
+    Before the first one that it shares with a similar set are only keys that the other
+    lacks, which are few.  So the commonest ones, counted from the end, are left out."""
+    everywhere = Window.partitionBy("key")
+    held = keys.select("a", "key", F.count(F.lit(1)).over(everywhere).alias("times"), F.min("a").over(everywhere).alias("low"), F.max("a").over(everywhere).alias("high"))
+    place = F.dense_rank().over(Window.partitionBy("a").orderBy(F.desc("times"), F.desc("key")))
+    placed = held.where("low <> high").select("a", "key", "times").join(classes.select("a", "spare"), "a").withColumn("place", place)
+    return placed.where("place >= spare").select("a", "key")
+
+
 def _shingle_sets(width: int, short: bool):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = np.int32 if short else np.int64
@@ -273,7 +245,8 @@ def _links(docs: DataFrame, shingle_count: int, classes: DataFrame, width: int,
     """Links ``x, y`` between representatives of different sets, enough to connect all similar ones."""
     # Short keys take less room.  With 12 bits more than it takes to number them all, few are equal by chance.
     bits = min(64, shingle_count.bit_length() + 12)
-    keys = docs.select("text").mapInArrow(_keys(width, percent, bits), "a long, key long").repartition("key").sortWithinPartitions("key", "a")
+    keys = _rarest(docs.select("text").mapInArrow(_keys(width, percent, bits), "a long, key long"), classes)
+    keys = keys.repartition("key").sortWithinPartitions("key", "a")
     shared = materialize(keys.mapInArrow(_repeated, "a long, key long, leader long"), "shared_keys")
     groups = _groups(shared, classes)
     compare, links = _compare(percent), "x long, y long"
@@ -321,10 +294,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = materialize(docs.mapInArrow(_profiles(width), "doc_id long, n_shingles long, a long, b long"), "text_profiles")
+    profiles = materialize(docs.mapInArrow(_profiles(width, percent), "doc_id long, n_shingles long, a long, b long, spare long"), "text_profiles")
     filled = profiles.where("n_shingles > 0")
     classes = materialize(
-        filled.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "equal_sets"
+        filled.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("spare").alias("spare")), "equal_sets"
     )
     shingle_count = profiles.agg(F.sum("n_shingles")).first()[0] or 1
     links = _links(docs, shingle_count, classes, width, percent)

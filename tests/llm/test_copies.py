@@ -67,6 +67,32 @@ def test_similar_groups_lose_no_link(spark, monkeypatch, width, percent, in_grou
     assert got == sorted((i, len(s), component[i]) for i, s in sets.items())
 
 
+def test_short_texts_that_differ_in_a_word_are_linked(spark):
+    # Made up: pairs of 16 words, so 12 shingles, of which 11 are common to both.
+    first = [[f"w{i}x{j}" for j in range(16)] for i in range(300)]
+    rows = [(2 * i, " ".join(words)) for i, words in enumerate(first)]
+    rows += [(2 * i + 1, " ".join([*words[:-1], "other"])) for i, words in enumerate(first)]
+    got = similar_texts.similar_groups(frame(spark, rows), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(600)}
+
+
+def test_phrases_that_many_texts_share_lead_to_no_comparisons(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, name):
+        df = materialize(df, name)
+        rows[name] = df.count()
+        return df
+
+    monkeypatch.setattr(similar_texts, "materialize", counted)
+    # Made up: a third of each text is common to all.
+    common = [f"word{i}" for i in range(30)]
+    docs = [(i, " ".join([*common, *(f"own{i}x{j}" for j in range(60))])) for i in range(100)]
+    got = similar_texts.similar_groups(frame(spark, docs), 1, 80).collect()
+    assert all(r.doc_id == r.component_id for r in got)
+    assert rows["shared_keys"] == 0
+
+
 def test_comparisons_grow_in_line_with_a_family_of_near_copies(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "GROUP_DOCUMENTS", 20)
     common = [f"word{i}" for i in range(60)]
