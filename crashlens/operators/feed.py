@@ -90,14 +90,14 @@ def extract_changes(current: DataFrame, extracts: DataFrame) -> DataFrame:
     from it now, rejected rows, and by how much the number of valid current rows changes.
     """
     columns = extracts.columns
-    versions = extracts.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_new", F.lit(True))
-    stored = current.select(*columns, F.lit(0).cast("long").alias("_n"), F.lit(False).alias("_new"))
+    both = extracts.withColumn("_new", F.lit(True)).unionByName(current.select(*columns, F.lit(False).alias("_new")))
+    # Whole rows are shuffled once: partitioned by key, both aggregates and the window find theirs together.
+    versions = both.repartition("collision_id").groupBy(*columns, "_new").agg(F.count(F.lit(1)).alias("_n"))
     valid = F.col("reason").isNull()
-    rows = cleaning.annotate_records(versions.unionByName(stored)).select(
+    rows = cleaning.annotate_records(versions).select(
         "collision_id", "_new", "source_file", "_n", valid.alias("_valid"), _ranked_row(extracts, ["ingested_at", "source_file"]).alias("_row")
     )
-    # Partitioned by key once, for the aggregate and the window.
-    best = rows.repartition("collision_id").groupBy("collision_id", "_new", "source_file").agg(
+    best = rows.groupBy("collision_id", "_new", "source_file").agg(
         F.max(F.struct("_row", F.col("_valid").cast("int").alias("valid"))).alias("best"),
         F.sum("_n").alias("row_count"),
         F.count(F.lit(1)).alias("versions"),

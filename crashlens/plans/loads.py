@@ -25,6 +25,11 @@ def _log(spark: SparkSession, out: str) -> DataFrame:
     return log if log is not None else spark.createDataFrame([], _LOG)
 
 
+def _waiting(records: DataFrame, log: DataFrame) -> DataFrame:
+    """The records of extracts that aren't in the log.  It has one row per extract, so it is sent to the records."""
+    return records.join(F.broadcast(log.select("source_file")), "source_file", "left_anti").select(*schemas.COLLISION_COLUMNS)
+
+
 def load_extracts(records: DataFrame, out: str) -> None:
     """Take the extracts among ``records`` that weren't loaded before into the tables under ``out``.
 
@@ -36,7 +41,7 @@ def load_extracts(records: DataFrame, out: str) -> None:
     """
     spark = records.sparkSession
     log = _log(spark, out)
-    waiting = records.join(log.select("source_file"), "source_file", "left_anti").select(*schemas.COLLISION_COLUMNS)
+    waiting = _waiting(records, log)
     if waiting.isEmpty():
         return
     last = log.agg(F.max("version").alias("version"), F.max_by("valid_collisions", F.struct("version", "source_file")).alias("valid")).first()

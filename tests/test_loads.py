@@ -61,6 +61,11 @@ def test_loaded_tables_agree_with_each_other(spark, scratch_dir):
     assert log.orderBy("source_file").tail(1)[0].valid_collisions == report.agg({"incidents": "sum"}).first()[0]
 
 
+def test_records_stay_in_place_while_new_extracts_are_found(spark, scratch_dir):
+    waiting = loads._waiting(records(spark, *EXTRACTS), loads._log(spark, scratch_dir))
+    assert "hashpartitioning" not in waiting._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nothing_to_load_leaves_nothing(spark, scratch_dir):
     loads.load_extracts(records(spark, {}).limit(0), scratch_dir)
     assert loads.read_load_log(spark, scratch_dir).isEmpty()
