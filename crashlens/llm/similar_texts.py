@@ -8,7 +8,8 @@ is the group opened and its members compared.
 The keys make this exact.  A document's keys are its rarest shingles, one more than a
 similar document can lack.  Shingles that no other document has come first and lead
 nowhere, so a text that is mostly its own has no keys to be compared by, whatever
-phrases or passages it shares.
+phrases or passages it shares.  A small part of all shingles is enough to find most of
+these texts, and they are left out before the keys of the others are chosen.
 """
 
 from __future__ import annotations
@@ -27,19 +28,26 @@ from crashlens.sources.tables import read_table
 
 GROUP_DOCUMENTS = 1000
 GROUP_SHINGLES = 250_000
+HALF = 1 << 63  # of all hashes
+MOST_BITS = 1 << 28
 _JUMPS = 2
 
 
-def _offered(own_set: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+def _few(percent: int) -> int:
+    """Where hashes end of which a set has about twice as many as a similar one can lack, or half of them if that is less."""
+    return min(HALF, (1 << 64) * (100 - percent) // 50)
+
+
+def _offered(own_set: np.ndarray, percent: int, end: int) -> tuple[np.ndarray, int]:
     """The hashes that a set's keys are chosen from, and how many of the commonest can be left out.
 
-    The lower half of all hashes is enough if the set has more of them than a similar
-    one can lack.  A set that is too small for that offers all, and none is left out."""
+    Those below ``end`` are enough if the set has more of them than a similar one can
+    lack.  A set that is too small for that offers all, and none is left out."""
     hashes = mix(own_set)
     if len(own_set) * (100 - percent) < percent:
         return hashes[:0], 0  # only equal sets are similar
     needed = len(own_set) - -(-len(own_set) * percent // 100) + 1
-    low = hashes[hashes < np.uint64(1 << 63)]
+    low = hashes[hashes < np.uint64(end)]
     # One less is left out, should two shingles of a set have the same key.
     return (low, len(low) - needed) if len(low) > needed else (hashes, 0)
 
@@ -51,9 +59,10 @@ def _profiles(width: int, percent: int):
                 hashes, rows = word_hashes(data, offsets)
                 sets = [shingles(hashes[rows[i] : rows[i + 1]], width) for i in range(end - first)]
                 a, b = ([_name(x) for x in side] for side in (sets, (~x for x in sets)))
-                spare = [_offered(x, percent)[1] for x in sets]
+                few, spare = ([_offered(x, percent, end_hash)[1] for x in sets] for end_hash in (_few(percent), HALF))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), *map(pa.array, (list(map(len, sets)), a, b, spare))], ["doc_id", "n_shingles", "a", "b", "spare"]
+                    [batch.column(0).slice(first, end - first), *map(pa.array, (list(map(len, sets)), a, b, few, spare))],
+                    ["doc_id", "n_shingles", "a", "b", "spare_of_few", "spare"],
                 )
 
     return profile
@@ -64,8 +73,8 @@ def _name(own_set: np.ndarray) -> int:
     return int(mix(own_set).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _keys(width: int, percent: int, bits: int):
-    """``a, key`` for all that a set's keys are chosen from, keys of ``bits`` bits; copies have the same keys, so a task gives them once."""
+def _keys(width: int, percent: int, end_hash: int, bits: int):
+    """``a, key`` for all that a set's keys are chosen from below ``end_hash``, keys of ``bits`` bits; copies have the same keys, so a task gives them once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = set()
@@ -79,7 +88,7 @@ def _keys(width: int, percent: int, bits: int):
                     if name not in done:
                         done.add(name)
                         names.append(name)
-                        keys.append((_offered(own, percent)[0] >> np.uint64(64 - bits)).view(np.int64))
+                        keys.append((_offered(own, percent, end_hash)[0] >> np.uint64(64 - bits)).view(np.int64))
                 if names:
                     sets = np.repeat(np.array(names), [len(k) for k in keys])
                     yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(np.concatenate(keys))], ["a", "key"])
@@ -87,6 +96,27 @@ def _keys(width: int, percent: int, bits: int):
     return find
 
 
+def _with_company(keys: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``classes`` that can have a similar one, from few of their keys.
+
+    A set with more keys of its own than a similar one can lack has none."""
+    shared = _shared(keys).groupBy("a").agg(F.count(F.lit(1)).alias("shared"))
+    return classes.join(shared, "a").where("shared >= spare_of_few").drop("shared")
+
+
+def _picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few more, without a shuffle of the texts.
+
+    A bitmap of hashed ids is sent to the texts, two bytes for each id and 32 MB at most."""
+    size = min(MOST_BITS, 16 * ids.count() + 1)
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    maps = ids.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
+    bit = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.join(F.broadcast(maps), (F.bitmap_bucket_number(spot) == F.col("part")) & is_set, "left_semi")
+
+
 def _rarest(keys: DataFrame, classes: DataFrame) -> DataFrame:
     """Of all ``a, key``, enough for any two similar sets to have one in common.
 
@@ -100,28 +130,29 @@ def _rarest(keys: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.where("place >= spare").select("a", "key")
 
 
-def _shingle_sets(width: int, short: bool):
+def _short_sets(width: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = np.int32 if short else np.int64
         for batch in batches:
             for first, end, data, offsets in slices(batch.column(1)):
                 hashes, rows = word_hashes(data, offsets)
-                sets = [shingles(hashes[rows[i] : rows[i + 1]], width).astype(kind) for i in range(end - first)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(sets, pa.list_(pa.from_numpy_dtype(kind)))], ["doc_id", "shingles"]
-                )
+                sets = [shingles(hashes[rows[i] : rows[i + 1]], width).astype(np.int32) for i in range(end - first)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(sets, pa.list_(pa.int32()))], ["doc_id", "shingles"])
 
     return read
 
 
-def _with_sets(docs: DataFrame, rows: DataFrame, width: int, short: bool = False) -> DataFrame:
-    """Rows with the shingles of their ``doc_id``, read from the texts again; ``short`` ones have 32 bits.
+def _with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows with the text of their ``doc_id``, which takes less room than its shingles.
 
     The rows are written first, so Spark sees when they are few enough to be sent to the texts."""
+    return docs.join(materialize(rows, "compared_texts"), "doc_id")
+
+
+def _with_short_sets(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """Rows with the shingles of their ``doc_id``, 32 bits of each."""
     rows = materialize(rows, "compared_texts")
     chosen = docs.join(rows.select("doc_id"), "doc_id", "left_semi")
-    kind = "int" if short else "long"
-    return chosen.mapInArrow(_shingle_sets(width, short), f"doc_id long, shingles array<{kind}>").join(rows, "doc_id")
+    return chosen.mapInArrow(_short_sets(width), "doc_id long, shingles array<int>").join(rows, "doc_id")
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +180,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[repeated]) for c in (own, key, leaders)], ["a", "key", "leader"])
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """``a, key, leader`` for the keys that several sets have, each once for a set."""
+    return keys.repartition("key").sortWithinPartitions("key", "a").mapInArrow(_repeated, "a long, key long, leader long")
+
+
 def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of all rows in a row, numbered from 0, and where each row's begin."""
     lists = table["shingles"].combine_chunks()
@@ -158,6 +194,16 @@ def _sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy()))])
 
 
+def _sets_of_texts(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_sets``, from the rows' texts."""
+    sets = []
+    for first, end, data, offsets in slices(table["text"]):
+        hashes, rows = word_hashes(data, offsets)
+        sets += [shingles(hashes[rows[i] : rows[i + 1]], width) for i in range(end - first)]
+    _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+    return tokens, np.cumsum([0, *map(len, sets)])
+
+
 def _union(table: pa.Table) -> pa.Table:
     """All shingles that a group's texts have."""
     union = np.unique(table["shingles"].combine_chunks().flatten().to_numpy())
@@ -178,7 +224,7 @@ def _within_bound(percent: int):
     return bound
 
 
-def _compare(percent: int):
+def _compare(width: int, percent: int):
     """Links that connect all similar texts of a group, or of two groups (``second`` is true in one of them).
 
     The text with ``first`` is compared first and is what similar ones are linked to."""
@@ -187,7 +233,7 @@ def _compare(percent: int):
         table = table.sort_by([("first", "descending"), ("doc_id", "ascending")])
         docs = table["doc_id"].to_numpy()
         second = table["second"].to_numpy()
-        tokens, bounds = _sets(table)
+        tokens, bounds = _sets_of_texts(table, width)
         sizes = np.diff(bounds)
         members = np.flatnonzero(second) if second.any() else np.arange(len(docs))
         held = np.concatenate([tokens[bounds[i] : bounds[i + 1]] for i in members])
@@ -245,17 +291,20 @@ def _links(docs: DataFrame, shingle_count: int, classes: DataFrame, width: int,
     """Links ``x, y`` between representatives of different sets, enough to connect all similar ones."""
     # Short keys take less room.  With 12 bits more than it takes to number them all, few are equal by chance.
     bits = min(64, shingle_count.bit_length() + 12)
-    keys = _rarest(docs.select("text").mapInArrow(_keys(width, percent, bits), "a long, key long"), classes)
-    keys = keys.repartition("key").sortWithinPartitions("key", "a")
-    shared = materialize(keys.mapInArrow(_repeated, "a long, key long, leader long"), "shared_keys")
+    keys = lambda end_hash: docs.select("text").mapInArrow(_keys(width, percent, end_hash, bits), "a long, key long")
+
+    # Most texts have nothing similar, which few keys show.  Only the others are read and compared from here on.
+    classes = materialize(_with_company(keys(_few(percent)), classes), "sets_with_company")
+    docs = materialize(_picked(docs, classes.select("doc_id")), "texts_with_company")
+    shared = materialize(_shared(_rarest(keys(HALF), classes)), "shared_keys")
     groups = _groups(shared, classes)
-    compare, links = _compare(percent), "x long, y long"
+    compare, links = _compare(width, percent), "x long, y long"
 
     # Within each group.  Its leader is in every part of it, so that near copies of one text are connected through that.
     leaders = groups.select(F.col("leader").alias("a"), "group").distinct().join(classes.select("a", "doc_id"), "a")
     own = groups.join(leaders.select("doc_id", "group"), ["doc_id", "group"], "left_anti").select("doc_id", "group", F.lit(False).alias("first"))
     within = own.unionByName(leaders.select("doc_id", "group", F.lit(True).alias("first"))).withColumn("second", F.lit(False))
-    near = materialize(_with_sets(docs, within, width).groupBy("group").applyInArrow(compare, links), "group_links")
+    near = materialize(_with_texts(docs, within).groupBy("group").applyInArrow(compare, links), "group_links")
 
     # Across groups: a text is compared with another group's only if the union of that group's shingles covers it enough.
     label = near.groupBy(F.col("x").alias("doc_id")).agg(F.min("y").alias("component"))
@@ -263,7 +312,7 @@ def _links(docs: DataFrame, shingle_count: int, classes: DataFrame, width: int,
     pairs = _meetings(shared.select("a", "key").join(labelled, "a").select("doc_id", "key", "group", "component"))
     entered = pairs.where("NOT second").select(F.col("other").alias("group")).distinct()
     unions = materialize(
-        _with_sets(docs, groups.join(entered, "group", "left_semi").select("doc_id", "group"), width, short=True)
+        _with_short_sets(docs, groups.join(entered, "group", "left_semi").select("doc_id", "group"), width)
         .groupBy("group")
         .applyInArrow(_union, "group long, shingles array<int>"),
         "group_unions",
@@ -275,12 +324,12 @@ def _links(docs: DataFrame, shingle_count: int, classes: DataFrame, width: int,
         F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("group"), "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "shingles"
     )
     asked = asked.join(parts, "other").select("doc_id", "group", "other", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
-    asked = _with_sets(docs, asked, width, short=True).select(*covers.columns)
+    asked = _with_short_sets(docs, asked, width).select(*covers.columns)
     bound = asked.unionByName(covers).groupBy("other", "part").applyInArrow(_within_bound(percent), "doc_id long, group long, other long")
     passed = materialize(bound, "covered_texts")
     opened = pairs.where("second").join(passed.select("group", "other").distinct(), ["group", "other"], "left_semi")
     opened = opened.unionByName(passed.withColumn("second", F.lit(False))).withColumn("first", F.lit(False))
-    return near.unionByName(_with_sets(docs, opened, width).groupBy("group", "other").applyInArrow(compare, links))
+    return near.unionByName(_with_texts(docs, opened).groupBy("group", "other").applyInArrow(compare, links))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -294,10 +343,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiles = materialize(docs.mapInArrow(_profiles(width, percent), "doc_id long, n_shingles long, a long, b long, spare long"), "text_profiles")
+    profiles = materialize(docs.mapInArrow(_profiles(width, percent), "doc_id long, n_shingles long, a long, b long, spare_of_few long, spare long"), "text_profiles")
     filled = profiles.where("n_shingles > 0")
     classes = materialize(
-        filled.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("spare").alias("spare")), "equal_sets"
+        filled.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), *(F.max(c).alias(c) for c in ("n_shingles", "spare_of_few", "spare"))),
+        "equal_sets",
     )
     shingle_count = profiles.agg(F.sum("n_shingles")).first()[0] or 1
     links = _links(docs, shingle_count, classes, width, percent)

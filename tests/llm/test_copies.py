@@ -93,6 +93,34 @@ def test_phrases_that_many_texts_share_lead_to_no_comparisons(spark, monkeypatch
     assert rows["shared_keys"] == 0
 
 
+def test_texts_of_their_own_are_left_out_before_keys_are_chosen(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, name):
+        df = materialize(df, name)
+        rows[name] = df.count()
+        return df
+
+    monkeypatch.setattr(similar_texts, "materialize", counted)
+    # Made up: a quarter of each text is common to all, and only the last ten texts have a near copy.
+    common = [f"word{i}" for i in range(50)]
+    docs = [(i, " ".join([*common, *(f"own{i}x{j}" for j in range(150))])) for i in range(300)]
+    docs += [(i + 10, text + " end") for i, text in docs[-10:]]
+    got = similar_texts.similar_groups(frame(spark, docs), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - 10 if i >= 300 else i for i in range(310)}
+    assert 20 <= rows.get("texts_with_company", len(docs)) < 100
+
+
+@pytest.mark.parametrize("most_bits", [similar_texts.MOST_BITS, 100_000, 7])
+def test_picked_texts_include_all_that_were_asked_for(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(similar_texts, "MOST_BITS", most_bits)
+    docs = spark.range(-20_000, 20_000).withColumnRenamed("id", "doc_id")
+    ids = docs.where("doc_id % 4 = 0")
+    got = {r.doc_id for r in similar_texts._picked(docs, ids).collect()}
+    assert got >= {r.doc_id for r in ids.collect()}
+    assert most_bits == 7 or len(got) < 20_000
+
+
 def test_comparisons_grow_in_line_with_a_family_of_near_copies(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "GROUP_DOCUMENTS", 20)
     common = [f"word{i}" for i in range(60)]
