secondary_collisions: collisions are sent to fewer cells to find their pairs

Symptom: secondary_collisions shuffled 749 MB for 0.07 GB of records, most of it for the join that pairs collisions.
Evidence: grid cells were hardly wider than the search radius, so each collision went to the join eleven times: 17.2 million rows for 1.6 million collisions.
Fix: cells are three times as wide, and each side is copied only into cells that its radius reaches, one side by rows and the other by columns. The pairs found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 840 s, shuffle 9.18 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.41 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 7935 -> 5353 s, shuffle 56.90 -> 31.88 GB, spill 60.53 -> 48.97 GB, read 9.96 -> 8.56 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 2080 -> 1443 MB; with hot keys, at 1 GB of input CPU 1047 -> 743 s, shuffle 9.17 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.41 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -14,6 +14,7 @@ from crashlens.operators.sites import SITE_KEY
 from crashlens.session import materialize
 
 _CLOCK = r"^([0-9]{1,2}):([0-5][0-9])(:[0-5][0-9])?$"
+REACHES_PER_CELL = 3
 
 
 def current_incidents(records: DataFrame) -> DataFrame:
@@ -27,6 +28,31 @@ def _dated(records: DataFrame) -> DataFrame:
     return current_incidents(records).where(F.col("crash_day") <= F.to_date("ingested_at"))
 
 
+def _meeting_places(timed: DataFrame, minutes: int, max_sq_distance: float) -> tuple[DataFrame, DataFrame]:
+    """Collisions as followers and as those before them, both with the cells ``cy, cx, span`` where they meet.
+
+    A follower is in the one row of cells that it lies in and all columns in its reach,
+    an earlier one in the one column that it lies in and all rows in its reach.  So each
+    pair meets once, and as cells are wider than a reach, most collisions are in few of them.
+    """
+    reach = geo.cell_width(max_sq_distance)
+    cell = lambda coordinate: geo.grid_cell(coordinate, REACHES_PER_CELL * reach)
+    cells_in_reach = lambda name: F.explode(F.sequence(cell(F.col(name) - reach), cell(F.col(name) + reach)))
+    span = lambda minute: F.floor(minute / minutes)
+    later = timed.select("*", cell(F.col("latitude")).alias("cy"), cells_in_reach("longitude").alias("cx"))
+    later = later.withColumn("span", F.explode(F.sequence(span(F.col("minute") - minutes), span(F.col("minute") - 1))))
+    earlier = timed.select(
+        F.col("collision_id").alias("primary_id"),
+        F.col("latitude").alias("y"),
+        F.col("longitude").alias("x"),
+        F.col("minute").alias("before"),
+        cells_in_reach("latitude").alias("cy"),
+        cell(F.col("longitude")).alias("cx"),
+        span(F.col("minute")).alias("span"),
+    )
+    return later, earlier
+
+
 def secondary_collisions(records: DataFrame, minutes: int = 60, max_sq_distance: float = ALERT_SQ_DISTANCE) -> DataFrame:
     """Collisions that another one preceded by 1 to ``minutes`` minutes close by, with the latest of these.
 
@@ -36,36 +62,15 @@ def secondary_collisions(records: DataFrame, minutes: int = 60, max_sq_distance:
     clock = F.btrim("time_text", F.lit(text.ASCII_SPACES))
     part = lambda i: F.regexp_extract(clock, _CLOCK, i).cast("int")
     timed = current_incidents(records).where(clock.rlike(_CLOCK) & F.col("crash_day").isNotNull())
-    width = geo.cell_width(max_sq_distance)
-    timed = timed.select(
-        "collision_id",
-        "latitude",
-        "longitude",
-        "crash_day",
-        (F.unix_date("crash_day") * 1440 + part(1) * 60 + part(2)).alias("minute"),
-        geo.grid_cell(F.col("latitude"), width).alias("cy"),
-        geo.grid_cell(F.col("longitude"), width).alias("cx"),
-    )
-    timed = materialize(timed.withColumn("span", F.floor(F.col("minute") / minutes)), "timed_collisions")
-    around = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    earlier = timed.select(
-        F.col("collision_id").alias("primary_id"),
-        F.col("latitude").alias("y"),
-        F.col("longitude").alias("x"),
-        F.col("minute").alias("before"),
-        "span",
-        "cy",
-        "cx",
-        F.explode(around).alias("off"),
-    ).withColumns({"cy": F.col("cy") + F.col("off.dy"), "cx": F.col("cx") + F.col("off.dx")})
-    later = timed.withColumn("span", F.explode(F.array("span", F.col("span") - 1)))
+    minute = F.unix_date("crash_day") * 1440 + part(1) * 60 + part(2)
+    timed = materialize(timed.select("collision_id", "latitude", "longitude", minute.alias("minute")), "timed_collisions")
+    later, earlier = _meeting_places(timed, minutes, max_sq_distance)
     after = F.col("minute") - F.col("before")
     sq_distance = geo.squared_distance(F.col("latitude"), F.col("longitude"), F.col("y"), F.col("x"))
     pairs = later.join(earlier, ["cy", "cx", "span"]).where(after.between(1, minutes) & (sq_distance < max_sq_distance))
     primary = F.struct(after.alias("minutes_after"), sq_distance.alias("sq_distance"), "primary_id")
-    found = pairs.groupBy("collision_id", "crash_day", "minute").agg(F.min(primary).alias("first"))
-    of_day = F.col("minute") - F.unix_date("crash_day") * 1440
-    crash_at = F.col("crash_day").cast("timestamp_ntz") + F.make_dt_interval(mins=of_day)
+    found = pairs.groupBy("collision_id", "minute").agg(F.min(primary).alias("first"))
+    crash_at = F.lit(dt.date(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(mins="minute")
     return found.select(
         "collision_id", "first.primary_id", crash_at.alias("crash_at"), F.col("first.minutes_after").cast("int").alias("minutes_after"), "first.sq_distance"
     )

@@ -1,6 +1,7 @@
 """Collisions in time and place on hand-written rows: followers, repairs, clusters, unusual days and growing sites."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -25,6 +26,42 @@ def test_followers_name_the_latest_collision_before_them(spark):
     assert got == {2: (1, 30, dt.datetime(2022, 3, 19, 23, 40)), 3: (2, 60, past_midnight), 4: (2, 60, past_midnight)}
 
 
+def test_followers_are_those_of_all_pairs(spark):
+    draw = random.Random(5)
+    rows = [
+        {
+            "collision_id": draw.choice([None, i, i, i, i // 2]),  # some ids are delivered twice
+            "crash_date": draw.choice(["03/19/2022", "03/20/2022"]),
+            "time_text": draw.choice(["23:", "22:", "0:"]) + f"{draw.randrange(60):02}",
+            "latitude": draw.choice([-0.0021, 0.0014, 0.0021]) + draw.randrange(-9, 9) / 10000,
+            "longitude": draw.choice([-0.0021, 0.0014, 0.0021]) + draw.randrange(-9, 9) / 10000,
+            "ingested_at": dt.datetime(2022, 3, 21, 0, 0, i % 60, i),
+        }
+        for i in range(400)
+    ]
+    current = {r["collision_id"]: r for r in sorted(rows, key=lambda r: r["ingested_at"])}.values()
+    current = [r | {"at": dt.datetime.strptime(f"{r['crash_date']} {r['time_text']}", "%m/%d/%Y %H:%M")} for r in current if r["latitude"] and r["longitude"]]
+    expected = {}
+    for b in current:
+        before = [
+            (round((b["at"] - a["at"]).total_seconds() / 60), distance, -1 if a["collision_id"] is None else a["collision_id"])
+            for a in current
+            if dt.timedelta(0) < b["at"] - a["at"] <= dt.timedelta(hours=1)
+            and (distance := (b["latitude"] - a["latitude"]) ** 2 + (b["longitude"] - a["longitude"]) ** 2) < 5e-7
+        ]
+        if before:
+            expected[b["collision_id"]] = (b["at"], *min(before))
+    got = history.secondary_collisions(records(spark, *rows)).collect()
+    assert len(got) == len(expected) > 100
+    assert {r.collision_id: (r.crash_at, r.minutes_after, pytest.approx(r.sq_distance), -1 if r.primary_id is None else r.primary_id) for r in got} == expected
+
+
+def test_collisions_are_sent_to_few_cells(spark):
+    spread = spark.range(10_000).selectExpr("id AS collision_id", "id % 100 / 7001 AS latitude", "id / 700001 AS longitude", "CAST(id * 7 AS INT) AS minute")
+    later, earlier = history._meeting_places(spread, 60, 5e-7)
+    assert later.count() + earlier.count() < 5.5 * spread.count()
+
+
 def test_only_places_without_doubt_are_filled_in(spark):
     at = lambda cross, **change: {"cross_street": cross, **change}
     rows = records(
