secondary_collisions: current records are found without two unused columns

Symptom: of the 495 MB that secondary_collisions shuffled, 221 MB were whole records, sent to find each collision's latest revision.
Evidence: revisions are compared column by column, so all columns were sent. The second factor and the vehicle type are compared last and never used afterwards, so they can't change the columns that are.
Fix: current_incidents leaves these two out before it looks for the latest revision. borough_day_anomalies and emerging_sites use it too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 840 s, shuffle 9.18 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.41 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 7935 -> 5353 s, shuffle 56.90 -> 31.88 GB, spill 60.53 -> 48.97 GB, read 9.96 -> 8.56 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 2080 -> 1443 MB; with hot keys, at 1 GB of input CPU 1047 -> 743 s, shuffle 9.17 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.41 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -19,7 +19,9 @@ REACHES_PER_CELL = 3
 
 def current_incidents(records: DataFrame) -> DataFrame:
     """Each collision's current record, cleaned, with its ``crash_day``, ``time_text`` and ``ingested_at``; invalid ones are left out."""
-    clean = cleaning.clean_collisions(feed.latest_revisions(records), keep=("collision_id", "crash_date", "time_text", "ingested_at"))
+    # Revisions are compared column by column.  These two come last and aren't used, so they can't change what is.
+    current = feed.latest_revisions(records.drop("factor_text_2", "vehicle_type_1"))
+    clean = cleaning.clean_collisions(current, keep=("collision_id", "crash_date", "time_text", "ingested_at"))
     return clean.withColumn("crash_day", feed.crash_day(F.col("crash_date")))
 
 

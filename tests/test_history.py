@@ -56,6 +56,14 @@ def test_followers_are_those_of_all_pairs(spark):
     assert {r.collision_id: (r.crash_at, r.minutes_after, pytest.approx(r.sq_distance), -1 if r.primary_id is None else r.primary_id) for r in got} == expected
 
 
+def test_current_incidents_shuffle_no_unused_last_columns(spark):
+    tied = [{"collision_id": 7, "factor_text": factor, "vehicle_type_1": vehicle} for factor, vehicle in (("Glare", "VAN"), ("Fatigue", "TAXI"), (None, None))]
+    current = history.current_incidents(records(spark, *tied, {"collision_id": None, "vehicle_type_1": None}))
+    assert sorted(r.factor for r in current.where("collision_id = 7 OR collision_id IS NULL").collect()) == ["glare", "glare"]
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(" in plan and "vehicle_type_1" not in plan[: plan.index("LogicalRDD")]
+
+
 def test_collisions_are_sent_to_few_cells(spark):
     spread = spark.range(10_000).selectExpr("id AS collision_id", "id % 100 / 7001 AS latitude", "id / 700001 AS longitude", "CAST(id * 7 AS INT) AS minute")
     later, earlier = history._meeting_places(spread, 60, 5e-7)
