@@ -87,10 +87,14 @@ def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], schema
 def read_reduced(
     spark: SparkSession, table_dir: str, schema, reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The log's rows in the table schema, passed through ``reduce``."""
+    """The log's rows in the table schema, passed through ``reduce``.
+
+    A batch has each key once and its own folder, so a log of one folder is reduced already."""
     if not snapshots.exists(spark, table_dir):
         return spark.createDataFrame([], schema)
-    return reduce(spark.read.parquet(table_dir).select(*schema.fieldNames()))
+    rows = spark.read.parquet(table_dir).select(*schema.fieldNames())
+    folders = {file.rpartition("/")[0] for file in rows.inputFiles()}
+    return reduce(rows) if len(folders) > 1 else rows
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:

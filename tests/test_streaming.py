@@ -1,5 +1,6 @@
 """Streaming jobs stopped and restarted between arriving files equal the batch result."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from crashlens.plans import streams
 from crashlens.sources.tables import read_table
 from crashlens.streaming import alerts, feed as feed_jobs, incidents as incident_jobs
 from tests.conftest import data_dir, spark_rows
+from tests.rows import records
 
 
 def split_into_files(df, folder, parts, order):
@@ -59,6 +61,21 @@ def test_ingest_and_dedupe_survive_restarts(spark, scratch_dir):
     assert spark_rows(feed_jobs.read_deduped(spark, f"{scratch_dir}/first")) == spark_rows(feed.first_arrivals(table))
 
 
+def test_first_arrivals_of_one_batch_are_read_without_a_shuffle(spark, scratch_dir):
+    at = lambda day, **change: {"ingested_at": dt.datetime(2022, 3, day), **change}
+    batches = [
+        records(spark, at(5, collision_id=1), at(4, collision_id=1, borough=None), at(4, collision_id=1), at(6, collision_id=None), at(7, collision_id=None)),
+        records(spark, at(3, collision_id=1, borough="BRONX"), at(8, collision_id=2), at(9, collision_id=None)),
+    ]
+    for i, batch in enumerate(batches):
+        arrive(batch, f"{scratch_dir}/feed", i)
+        feed_jobs.dedupe_collisions(spark, f"{scratch_dir}/feed", f"{scratch_dir}/first", f"{scratch_dir}/checkpoint")
+        got = feed_jobs.read_deduped(spark, f"{scratch_dir}/first")
+        arrived = batches[0] if i == 0 else batches[0].unionByName(batches[1])
+        assert spark_rows(got) == spark_rows(feed.first_arrivals(arrived))
+        assert ("Exchange" in got._jdf.queryExecution().executedPlan().toString()) == (i > 0)
+
+
 def test_tables_of_many_files_are_streamed_whole(spark, scratch_dir):
     names = {"collisions": 3, "incidents": 2, "probes": 3, "site_stats": 1}
     for name, files in names.items():
