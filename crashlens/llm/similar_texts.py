@@ -144,15 +144,16 @@ def _short_sets(width: int):
 def _with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows with the text of their ``doc_id``, which takes less room than its shingles.
 
-    The rows are written first, so Spark sees when they are few enough to be sent to the texts."""
-    return docs.join(materialize(rows, "compared_texts"), "doc_id")
+    The rows are written first, so Spark sees when they are few enough to be sent to the texts.
+    If they aren't, only the texts that have a row are shuffled."""
+    rows = materialize(rows, "compared_texts")
+    return _picked(docs, rows).join(rows, "doc_id")
 
 
 def _with_short_sets(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     """Rows with the shingles of their ``doc_id``, 32 bits of each."""
     rows = materialize(rows, "compared_texts")
-    chosen = docs.join(rows.select("doc_id"), "doc_id", "left_semi")
-    return chosen.mapInArrow(_short_sets(width), "doc_id long, shingles array<int>").join(rows, "doc_id")
+    return _picked(docs, rows).mapInArrow(_short_sets(width), "doc_id long, shingles array<int>").join(rows, "doc_id")
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

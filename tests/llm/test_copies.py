@@ -111,6 +111,34 @@ def test_texts_of_their_own_are_left_out_before_keys_are_chosen(spark, monkeypat
     assert 20 <= rows.get("texts_with_company", len(docs)) < 100
 
 
+def shuffled_rows(node):
+    """How many rows the exchanges of a plan that has run have written."""
+    name = node.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if name == "ShuffleQueryStageExec":
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_only_texts_that_are_compared_are_shuffled(spark):
+    docs = frame(spark, [(i, f"text {i}") for i in range(2000)] + [(None, "no id"), (3, "id of another"), (6, None)])
+    rows = spark.createDataFrame([(3, 1), (3, 2), (6, 1), (None, 1), (5000, 1)], "doc_id long, group long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = similar_texts._with_texts(docs, rows)
+        got = sorted((r.doc_id, r.group, r.text or "") for r in texts.collect())
+        sets = similar_texts._with_short_sets(docs, rows, 1)
+        counts = sorted((r.doc_id, r.group, len(r.shingles)) for r in sets.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == [(3, 1, "id of another"), (3, 1, "text 3"), (3, 2, "id of another"), (3, 2, "text 3"), (6, 1, ""), (6, 1, "text 6")]
+    assert counts == [(3, 1, 2), (3, 1, 3), (3, 2, 2), (3, 2, 3), (6, 1, 0), (6, 1, 2)]
+    assert all(shuffled_rows(df._jdf.queryExecution().executedPlan()) < 500 for df in (texts, sets))
+
+
 @pytest.mark.parametrize("most_bits", [similar_texts.MOST_BITS, 100_000, 7])
 def test_picked_texts_include_all_that_were_asked_for(spark, monkeypatch, most_bits):
     monkeypatch.setattr(similar_texts, "MOST_BITS", most_bits)
